@@ -31,6 +31,13 @@ def row_per_struct(rows: DataFrame, aggregates: Iterable[Column]) -> DataFrame:
     return rows.agg(F.array(*aggregates).alias("results")).select(F.inline("results"))
 
 
+def count_each(*frames: DataFrame) -> tuple[int, ...]:
+    """The number of rows of several DataFrames, from a single query."""
+    stacked = union_all(frame.selectExpr(f"{at} AS frame") for at, frame in enumerate(frames))
+    counts = (f"count_if(frame = {at})" for at in range(len(frames)))
+    return tuple(stacked.selectExpr(*counts).first())
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

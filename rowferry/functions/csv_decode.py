@@ -27,7 +27,6 @@ _RECORD = r'\G(?!\z)((?:[^"\r]++|"[^"]*+"?+|\r(?!\n))*+)(?:\r\n|\z)'
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 _WELL_QUOTED = rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
 
-_INTEGER = r"\A-?[0-9]++\z"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DATE = rf"\A{_DAY}\z"
 _TIMESTAMP = rf"\A{_DAY} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\z"
@@ -53,7 +52,9 @@ def try_parse(text: Column, data_type: T.DataType) -> Column:
         case T.BinaryType():
             return F.when(text.rlike(_BYTES), F.unhex(F.substr(text, F.lit(len(BYTES_PREFIX) + 1))))
         case T.IntegralType():
-            return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+            # The cast alone would also take a plus sign and outer white space.
+            is_bare = text.between("-", ":") & F.substring(text, -1, 1).between("0", "9")
+            return F.when(is_bare, text.try_cast(data_type))
         case T.DateType():
             return F.when(text.rlike(_DATE), text.try_cast(data_type))
         case T.TimestampNTZType():

@@ -64,15 +64,9 @@ def render(value: Column, data_type: T.DataType) -> Column:
     raise UnsupportedType(f"{data_type.simpleString()} has no CSV form")
 
 
-def quote_if_needed(text: Column) -> Column:
-    """Text as a CSV field: quoted, with inner quotes doubled, only where it has to be."""
-    doubled = F.replace(text, F.lit(QUOTE), F.lit(QUOTE * 2))
-    needs_quotes = reduce(or_, (text.contains(mark) for mark in NEEDS_QUOTES))
-    return F.when(needs_quotes, F.concat(F.lit(QUOTE), doubled, F.lit(QUOTE))).otherwise(text)
-
-
-def join_fields(fields: Sequence[Column]) -> Column:
-    """Encoded fields as one record without its line end; null is written as nothing."""
+def csv_record(schema: T.StructType) -> Column:
+    """A row with this schema as one record without its line end; null is written as nothing."""
+    fields = [_encoded(field, is_first=at == 0) for at, field in enumerate(schema)]
     if len(fields) == 1:
         # An empty line would be skipped by readers, and the row lost.
         return F.coalesce(fields[0], F.lit(QUOTE * 2))
@@ -80,27 +74,30 @@ def join_fields(fields: Sequence[Column]) -> Column:
     return F.concat_ws(FIELD_SEPARATOR, *(F.coalesce(field, nothing) for field in fields))
 
 
-def csv_record(schema: T.StructType) -> Column:
-    """A row with this schema as one record without its line end."""
-    return join_fields([_encoded(field) for field in schema])
-
-
 def csv_record_bytes(schema: T.StructType) -> Column:
     """The UTF-8 size of `csv_record` with its line end, found without assembling the record."""
     if len(schema) == 1:
         return F.octet_length(csv_record(schema)).cast("bigint") + len(RECORD_END)
+    widths = (_width(field, is_first=at == 0) for at, field in enumerate(schema))
     framing = F.lit(len(schema) - 1 + len(RECORD_END)).cast("bigint")
-    return reduce(add, (F.coalesce(_width(field), F.lit(0)) for field in schema), framing)
+    return reduce(add, (F.coalesce(width, F.lit(0)) for width in widths), framing)
 
 
-def _encoded(field: T.StructField) -> Column:
+def _encoded(field: T.StructField, is_first: bool) -> Column:
+    """A value as a field: quoted, with inner quotes doubled, only where it has to be."""
     value = column(field.name)
-    if isinstance(field.dataType, T.StringType):
-        return F.when(value != "", quote_if_needed(value))
-    return render(value, field.dataType)
-
-
-def _width(field: T.StructField) -> Column:
+    if not isinstance(field.dataType, T.StringType):
+        return render(value, field.dataType)
+    needs_quotes = reduce(or_, (value.contains(mark) for mark in NEEDS_QUOTES))
+    if is_first:
+        # Readers strip a byte order mark that opens a file.
+        needs_quotes |= value.startswith("\N{BYTE ORDER MARK}")
+    doubled = F.replace(value, F.lit(QUOTE), F.lit(QUOTE * 2))
+    quoted = F.concat(F.lit(QUOTE), doubled, F.lit(QUOTE))
+    return F.when(needs_quotes, quoted).when(value != "", value)
+
+
+def _width(field: T.StructField, is_first: bool) -> Column:
     if isinstance(field.dataType, TIMESTAMP_TYPES):
         return F.when(column(field.name).isNotNull(), TIMESTAMP_WIDTH)
-    return F.octet_length(_encoded(field))
+    return F.octet_length(_encoded(field, is_first))

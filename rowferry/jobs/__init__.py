@@ -5,7 +5,23 @@ returns a DataFrame. A job that writes does so in a new folder under the shared
 returns what it reads back from there. `sql/` states the expected results in plain SQL for DuckDB.
 """
 
-from importlib import resources
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job in this package, by name."""
+    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+    }
 
 
 def expected_sql() -> dict[str, str]:

@@ -1,14 +1,16 @@
 """Copies that replace a target's rows in one go, counted before anyone relies on them."""
 
 import logging
+from collections import Counter
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.errors import CountMismatch, reconcile
+from rowferry.functions.digests import row_hash
 from rowferry.functions.names import column
 from rowferry.functions.values import calendar_month
 from rowferry.operators.chunks import CHUNK_ROWS, chunks_as_scanned
@@ -97,7 +99,11 @@ def copy_by_value_ranges(rows: DataFrame, target: ParquetTable, key: str, ranges
     """
     upper_keys = [tile.max_id for tile in balanced_ranges(rows, key, ranges)]
     numbered = rows.select("*", range_number(key, upper_keys).alias(SLICE_LABEL))
-    target.commit(_stage_partitions(numbered, target, SLICE_LABEL), upper_keys=upper_keys)
+    # A hot key's range swallows the tiles after it, so it gets a writer for each of them.
+    tiles = Counter(upper_keys)
+    writers = F.get(F.lit([tiles[upper] for upper in upper_keys] or [ranges]), F.col(SLICE_LABEL) - 1)
+    salt = F.pmod(row_hash(rows.columns), writers)
+    target.commit(_stage_partitions(numbered, target, SLICE_LABEL, salt), upper_keys=upper_keys)
     return upper_keys
 
 
@@ -137,11 +143,12 @@ def copy_without_orphans(
 
 def _stage_months(rows: DataFrame, target: ParquetTable, moment: str) -> Contents:
     labelled = normalise(rows).select("*", calendar_month(column(moment)).alias(MONTH_LABEL))
-    return _stage_partitions(labelled, target, MONTH_LABEL)
+    return _stage_partitions(labelled, target, MONTH_LABEL, salt=F.lit(0))
 
 
-def _stage_partitions(rows: DataFrame, target: ParquetTable, label: str) -> Contents:
-    # Rebalancing gathers a small partition into one file and splits a hot one among many tasks.
-    staged = target.stage(rows.hint("rebalance", label), [label], partition_by=label)
+def _stage_partitions(rows: DataFrame, target: ParquetTable, label: str, salt: Column) -> Contents:
+    # Rebalancing gathers a small partition into one file and splits a large one among many tasks.
+    gathered = rows.withColumn("__salt", salt).hint("rebalance", label, "__salt").drop("__salt")
+    staged = target.stage(gathered, [label], partition_by=label)
     reconcile(f"rows stored in {target.location}", rows.count(), target.open(staged).count())
     return staged

@@ -1,5 +1,6 @@
 """A lossless, restartable copy of a table that has no key and may hold identical rows."""
 
+from functools import cached_property
 from math import ceil
 from typing import NamedTuple
 
@@ -11,12 +12,16 @@ from rowferry.errors import ReplicationError, reconcile
 from rowferry.functions.digests import row_hash
 from rowferry.functions.names import column
 from rowferry.operators.keyset_copy import COMMITS_PER_JOB, MAX_COMMITS, RESTART_CHUNK_ROWS
+from rowferry.operators.lookup import Lookup
 from rowferry.sources.parquet import Contents, ParquetTable
+from rowferry.workspace import materialise
 
 PLANNED_FILL = 0.8
+FREQUENT_SHARE = 0.001
 
 _CHUNK = "__chunk"
 _COPIES = "__copies"
+_HASH = "__hash"
 _TURN = "__turn"
 
 
@@ -30,13 +35,14 @@ class ChunkPlan(NamedTuple):
 class KeylessCopy:
     """Copies rows in chunks chosen by their content, so a restart may read them in any order.
 
-    A row's hash picks its chunk. If identical rows would overfill a chunk, each row's copies are
-    instead dealt out over the chunks that follow. A table too large for `MAX_COMMITS` chunks gets
+    A row's hash picks its chunk. If identical rows would overfill a chunk, the copies of frequent
+    rows are dealt out over the chunks that follow. A table too large for `MAX_COMMITS` chunks gets
     larger ones, still in files of at most `chunk_rows`.
     """
 
     def __init__(self, rows: DataFrame, target: ParquetTable, chunk_rows: int = RESTART_CHUNK_ROWS):
         self._rows = rows
+        self._hashed = rows.withColumn(_HASH, row_hash(rows.columns))
         self._target = target
         self._chunk_rows = chunk_rows
         if not target.exists():
@@ -86,28 +92,35 @@ class KeylessCopy:
 
     def _assigned(self, chunks: int, deals_copies: bool) -> DataFrame:
         """Rows with their chunk and the number of copies that it gets of them."""
-        rows = self._rows
-        home = F.pmod(row_hash(rows.columns), F.lit(chunks)).cast("int")
+        home = F.pmod(_HASH, F.lit(chunks)).cast("int")
+        single = self._hashed.withColumns({_CHUNK: home, _COPIES: F.lit(1)})
         if not deals_copies:
-            return rows.select("*", home.alias(_CHUNK), F.lit(1).alias(_COPIES))
+            return single.drop(_HASH)
+        hashes, frequent = self._frequent
         turns = F.expr(f"sequence(0, int(least({_COPIES}, {chunks})) - 1)")
-        return (
-            self._distinct()
-            .withColumn(_TURN, F.explode(turns))
+        dealt = (
+            frequent.withColumn(_TURN, F.explode(turns))
             .withColumn(_CHUNK, (home + F.col(_TURN)) % chunks)
             .withColumn(_COPIES, F.expr(f"({_COPIES} - {_TURN} + {chunks - 1}) div {chunks}"))
-            .drop(_TURN)
         )
-
-    def _distinct(self) -> DataFrame:
-        """Each different row and its copies. Floats group as text, or -0.0 would become 0.0."""
+        return hashes.others(single).unionByName(dealt.drop(_TURN)).drop(_HASH)
+
+    @cached_property
+    def _frequent(self) -> tuple[Lookup, DataFrame]:
+        """The hashes that are frequent enough to unbalance chunks, and their rows with a count."""
+        counted = self._hashed.select(_HASH).groupBy(_HASH).count()
+        is_frequent = F.col("count") > max(1, FREQUENT_SHARE * self._chunk_rows)
+        hashes = Lookup(materialise(counted.where(is_frequent).select(_HASH)), [_HASH])
+        # Floats are grouped as text, because grouping would turn -0.0 into 0.0.
         floats = [f for f in self._rows.schema if isinstance(f.dataType, (FloatType, DoubleType))]
-        return (
-            self._rows.withColumns({f.name: column(f.name).cast("string") for f in floats})
-            .groupBy(*(column(name) for name in self._rows.columns))
+        distinct = (
+            hashes.matching(self._hashed)
+            .withColumns({f.name: column(f.name).cast("string") for f in floats})
+            .groupBy(*(column(name) for name in self._hashed.columns))
             .agg(F.count("*").alias(_COPIES))
             .withColumns({f.name: column(f.name).cast(f.dataType) for f in floats})
         )
+        return hashes, materialise(distinct)
 
     def _repeated(self, rows: DataFrame) -> DataFrame:
         """Every row as often as it has copies, in two steps so that no array grows with them."""
