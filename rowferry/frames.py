@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 12
+MAX_SPREAD_TASKS = 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,13 +48,15 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of few splits among all cores before costly per-row work.
+def spread_tasks(spark: SparkSession) -> int:
+    """How many tasks a small input is worth sharing among."""
+    return min(spark.sparkContext.defaultParallelism, MAX_SPREAD_TASKS)
 
-    A table with a split for every core is returned as it is, so large inputs are never shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Repartition a scan of few splits before costly per-row work. Large ones stay as they are."""
+    tasks = spread_tasks(scan.sparkSession)
+    return scan if scan.rdd.getNumPartitions() >= tasks else scan.repartition(tasks)
 
 
 def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
@@ -66,6 +69,14 @@ def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Itera
     return [future.result() for future in futures]
 
 
+def for_each_table(
+    spark: SparkSession, work: Callable[[str], DataFrame], names: Iterable[str]
+) -> DataFrame:
+    """Do some work for several tables `concurrently`, and report the results `by_table`."""
+    names = list(names)
+    return by_table(dict(zip(names, concurrently(spark, work, names), strict=True)))
+
+
 def ceil_div(dividend: int, divisor: int) -> int:
     """Exact integer division, rounded up."""
     return -(-dividend // divisor)

@@ -4,7 +4,6 @@ Records are built as expressions and written as plain text, because Spark's CSV
 line breaks inside values when records end with CRLF.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import add, or_
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job in this package, by name."""
-    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    modules = (import_module(info.name) for info in pkgutil.iter_modules(__path__, f"{__name__}."))
     return {
         name: function
         for module in modules

@@ -46,11 +46,21 @@ def deferred_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema.constraint_statements(_columns(spark, data_dir), _tables(spark, data_dir))
 
 
+def foreign_key_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the statements that index the foreign keys after a load, so that joins stay fast."""
+    return schema.index_statements(_tables(spark, data_dir))
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the target columns that no longer fit the source, before a reload trips over them."""
     return schema.drifted_columns(_columns(spark, data_dir)).drop("wanted_type")
 
 
+def schema_drift_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the statements that bring each drifted target column back in line with its source."""
+    return schema.drift_statements(_columns(spark, data_dir))
+
+
 def migration_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each database's unmapped types, keyless tables, and over-long or clashing names."""
     return schema.readiness(_columns(spark, data_dir), _tables(spark, data_dir))

@@ -10,7 +10,13 @@ from rowferry.frames import concurrently
 from rowferry.functions.csv_decode import RecordLayout
 from rowferry.operators.constraints import ForeignKey
 from rowferry.plans.preflight import TableSpec
-from rowferry.sources.parquet import ParquetFiles, ParquetSource, ParquetTable, ParquetTarget
+from rowferry.sources.parquet import (
+    SLICE_LABEL,
+    ParquetFiles,
+    ParquetSource,
+    ParquetTable,
+    ParquetTarget,
+)
 from rowferry.sources.tables import SourceTable
 from rowferry.workspace import new_folder
 
@@ -117,6 +123,11 @@ def seeded(target: ParquetTarget, name: str, rows: DataFrame) -> ParquetTable:
     return table
 
 
+def with_partition_num(table: ParquetTable) -> DataFrame:
+    """The rows of a ranged copy with the number of the range that carried each."""
+    return table.read(SLICE_LABEL).withColumnRenamed(SLICE_LABEL, "partition_num")
+
+
 def with_avatar_as_hex(users: DataFrame) -> DataFrame:
     """Users with their avatar's bytes shown as `avatar_hex`, which any client can display."""
     as_hex = F.translate(F.hex("avatar"), "ABCDEF", "abcdef")

@@ -31,7 +31,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the votes so that their foreign keys hold, and return the orphans that were set aside."""
+    """Load the votes so that their foreign keys hold, and return the orphans set aside."""
     tables = Forum(spark, data_dir).read_all((VOTES, POSTS, USERS, "vote_types"))
     flags = {
         "missing_post": ("post_id", tables[POSTS].select("id")),
@@ -57,8 +57,10 @@ def orphan_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     flagged = flag_orphans(posts, flags).withColumn("broken", F.expr("no_parent OR no_author"))
     doomed = nearest_marked(flagged, "broken").withColumnRenamed("marked_id", "broken_id")
+    doomed_ids = Lookup(doomed.select("id"), ["id"])
     for name, measure in ((COMMENTS, "comment_rows"), (VOTES, "vote_rows")):
-        counted = tables[name].groupBy(F.col("post_id").alias("id")).agg(F.count("*").alias(measure))
+        affected = doomed_ids.matching(tables[name].select(F.col("post_id").alias("id")))
+        counted = affected.groupBy("id").agg(F.count("*").alias(measure))
         doomed = doomed.join(counted, "id", "left").fillna(0, measure)
     return doomed
 

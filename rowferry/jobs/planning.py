@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.frames import by_table, concurrently, small_frame
+from rowferry.frames import by_table, for_each_table, small_frame
 from rowferry.jobs.forum import (
     BADGES,
     COMMENTS,
@@ -27,7 +27,7 @@ def balanced_key_ranges(spark: SparkSession, data_dir: str, count: int = 4) -> D
         tiles = ranges.balanced_ranges(forum.read(name), "id", count)
         return small_frame(spark, tiles, ranges.KEY_RANGE_SCHEMA)
 
-    return by_table(dict(zip(LARGE_TABLES, concurrently(spark, planned, LARGE_TABLES))))
+    return for_each_table(spark, planned, LARGE_TABLES)
 
 
 def byte_balanced_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the rows and CSV bytes that a load moves for each table, and each range of the posts."""
+    """Report the rows and CSV bytes that a load moves for each table or range of the posts."""
     tables = Forum(spark, data_dir).read_all(_ACTIVITY_TABLES)
     upper_keys = [tile.max_id for tile in ranges.balanced_ranges(tables[POSTS], "id", POST_RANGES)]
     parts = {**dict.fromkeys(tables, F.lit(1)), POSTS: ranges.range_number("id", upper_keys)}
@@ -69,7 +69,7 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_staging_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out staging space and typical record sizes before an export, to size chunks and disks."""
+    """Work out an export's staging space and typical record sizes, to size chunks and disks."""
     tables = Forum(spark, data_dir).read_all(_ACTIVITY_TABLES)
     return by_table({name: profile.staging_size(rows) for name, rows in tables.items()})
 

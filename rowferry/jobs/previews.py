@@ -19,10 +19,10 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return project.select_columns(badges, badges.columns)
 
 
-def scan_key_range(spark: SparkSession, data_dir: str, number: int = 2, ranges: int = 4) -> DataFrame:
+def scan_key_range(spark: SparkSession, data_dir: str, number: int = 2, of: int = 4) -> DataFrame:
     """Read one of the comments' balanced key ranges, both ends included, as one copy task does."""
     comments = Forum(spark, data_dir).read(COMMENTS)
-    planned = balanced_ranges(comments, "id", ranges)
+    planned = balanced_ranges(comments, "id", of)
     if number > len(planned):
         return comments.where(F.lit(False))
     chosen = planned[number - 1]

@@ -13,7 +13,7 @@ WITH
     FROM forum_cells AS c JOIN catalog_columns AS t USING (table_name, column_name)
     WHERE db_name = 'forum' AND side = 'target' AND table_schema = 'public'
 )
-SELECT table_name, column_name, rule, count(*) FILTER (is_refused) AS violations,
+SELECT table_name, column_name, rule, count(row_id) FILTER (is_refused) AS violations,
        min(row_id) FILTER (is_refused) AS first_id
 FROM judged UNPIVOT (is_refused FOR rule IN (not_null, max_length, int_range))
 GROUP BY ALL

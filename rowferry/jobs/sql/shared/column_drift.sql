@@ -16,8 +16,7 @@ shared_tables AS (
     SELECT db_name, table_name FROM target_columns
 ),
 column_pairs AS (
-    SELECT db_name, table_name, column_name, s.target_type, s.target_not_null,
-           t.is_nullable = 'NO' AS is_required_now,
+    SELECT db_name, table_name, column_name, s.target_type,
            CASE
                WHEN t.data_type IS NULL THEN 'added'
                WHEN s.data_type IS NULL THEN 'dropped'

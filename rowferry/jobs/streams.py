@@ -61,7 +61,7 @@ def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the change feed's volume and capture lag hour by hour, and alert when it falls behind."""
+    """Watch a change feed's volume and capture lag by the hour, and alert when it falls behind."""
     metrics = new_target(spark).table("replication_lag")
     replay(
         Forum(spark, data_dir).read(USER_CHANGES),

@@ -35,6 +35,13 @@ def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.with_actions(table, merge.repair(table, posts, "id"), "id")
 
 
+def recopy_damaged_blocks(spark: SparkSession, data_dir: str, block_keys: int = 100) -> DataFrame:
+    """Mend the replica by copying again only the key blocks whose checksums differ."""
+    posts, table = _posts_and_stored_replica(spark, data_dir)
+    merge.recopy_blocks(table, posts, "id", block_keys)
+    return table.read()
+
+
 def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert into the replica only the posts that were created or edited since its watermark."""
     posts, table = _posts_and_stored_replica(spark, data_dir)
@@ -43,7 +50,7 @@ def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_evolution_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the posts above the replica's highest id, and the column that the source has gained."""
+    """Append the posts above the replica's highest id, and the column the source has gained."""
     posts, table = _posts_and_stored_replica(spark, data_dir)
     largest_before = merge.append_new_rows(table, posts, "id")
     is_appended = F.lit(True) if largest_before is None else F.col("id") > largest_before

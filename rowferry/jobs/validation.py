@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from rowferry.frames import by_table
 from rowferry.jobs.forum import (
+    BADGES,
     CATALOG_COLUMNS,
     CATALOG_TABLES,
+    COMMENTS,
     DB_NAME,
     LARGE_TABLES,
+    LINKS,
     POSTS,
     REPLICA,
     TABLES,
@@ -52,6 +55,12 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_table({name: constraints.key_violations(tables[name], keys[name]) for name in keys})
 
 
+def find_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rows that a retried insert stored again under a new id, which no key check sees."""
+    tables = Forum(spark, data_dir).read_all((COMMENTS, VOTES, BADGES, LINKS))
+    return by_table({name: compare.repeated_content(rows, "id") for name, rows in tables.items()})
+
+
 def check_column_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the source values that the existing target would refuse, before a reload meets them."""
     forum = Forum(spark, data_dir)
@@ -72,13 +81,13 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalisation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the value rules would change in each column, to weigh them against a lossless copy."""
+    """Show what the value rules would change in each column, unlike a lossless copy."""
     tables = Forum(spark, data_dir).read_all(LARGE_TABLES)
     return by_table({n: profile.changed_by_normalising(rows, "id") for n, rows in tables.items()})
 
 
 def verify_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the post-load checklist on the replica: counts, keys, columns and a top-ten spot check."""
+    """Run the post-load checklist on the replica: counts, keys, columns and the top ten."""
     forum = Forum(spark, data_dir)
     return compare.checklist(forum.read(POSTS), forum.read(REPLICA), "id", rank_by="score")
 

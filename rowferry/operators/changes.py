@@ -15,7 +15,7 @@ from rowferry.operators.key_order import sketch_splits, with_bucket
 from rowferry.operators.lookup import Lookup
 from rowferry.operators.merge import rewrite_keys
 from rowferry.sources.parquet import ParquetTable
-from rowferry.workspace import materialise
+from rowferry.workspace import cached, materialise
 
 DELETE_OP = "D"
 SEQUENCE = "last_change_seq"
@@ -44,15 +44,15 @@ def merge_changes(table: ParquetTable, feed: DataFrame, key: str, **facts: Any)
         is_delete.alias(DELETED),
         F.col("change_seq").alias(SEQUENCE),
     )
-    changes = materialise(_newest(as_rows, key))
+    applied = F.greatest(F.max(SEQUENCE), F.lit(table.facts.get(SEQUENCE)).cast("bigint"))
+    with cached(_newest(as_rows, key)) as changes:
 
-    def merged(stored: DataFrame) -> DataFrame:
-        rows = _newest(stored.unionByName(changes, allowMissingColumns=True), key)
-        return rows if DELETED in names else rows.where(~F.col(DELETED).eqNullSafe(True))
+        def merged(stored: DataFrame) -> DataFrame:
+            rows = _newest(stored.unionByName(changes, allowMissingColumns=True), key)
+            return rows if DELETED in names else rows.where(~F.col(DELETED).eqNullSafe(True))
 
-    applied = F.greatest(F.max(SEQUENCE), F.lit(table.facts.get(SEQUENCE)).cast("bigint"))
-    facts[SEQUENCE] = changes.agg(applied).first()[0]
-    rewrite_keys(table, Lookup(changes.select(column(key)), [key]), merged, **facts)
+        facts[SEQUENCE] = changes.agg(applied).first()[0]
+        rewrite_keys(table, Lookup(changes.select(column(key)), [key]), merged, **facts)
 
 
 def version_history(
@@ -125,7 +125,7 @@ def _changes_within_stretches(events: DataFrame) -> DataFrame:
 
 
 def _carried_across_stretches(events: DataFrame) -> DataFrame:
-    """For each stretch: whether its first event changes anything, and what lies before and after."""
+    """Per stretch, whether its first event changes anything, and what lies before and after it."""
 
     def of_first(name: str) -> Column:
         return F.max(F.when(~F.col("is_inner"), F.col(name)))

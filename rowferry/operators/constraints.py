@@ -79,7 +79,7 @@ def check_key(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ())
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key value that has a null part or several rows: `key_value`, `row_count`, `violation`."""
+    """Each `key_value` that has a null part or several rows, with `row_count` and `violation`."""
     parts = [f"part_{at}" for at in range(len(key))]
     spelt = (F.coalesce(F.col(part).cast("string"), F.lit("")) for part in parts)
     has_null = _any_null(parts)
@@ -104,8 +104,8 @@ def refused_values(tables: Mapping[str, DataFrame], definitions: DataFrame, key:
     columns are collected, and each table is then scanned once for all its rules.
     """
     names = {name for rows in tables.values() for name in rows.columns}
-    relevant = F.col("table_name").isin(*tables) & F.col("column_name").isin(*names)
-    defined = {(row.table_name, row.column_name): row for row in definitions.where(relevant).collect()}
+    known = definitions.where(F.col("table_name").isin(*tables) & F.col("column_name").isin(*names))
+    defined = {(row.table_name, row.column_name): row for row in known.collect()}
 
     def violations(table: str, rows: DataFrame) -> DataFrame:
         results = [
@@ -179,7 +179,7 @@ def count_orphans(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey]) -
 
 
 def flag_orphans(rows: DataFrame, flags: Mapping[str, tuple[str, DataFrame]]) -> DataFrame:
-    """Add a never-null flag for each `flag: (column, parent keys)`, true where the parent is missing.
+    """Add a never-null flag for each `flag: (column, parent keys)`, true for a missing parent.
 
     Only the distinct values meet the parent. The rows themselves meet just the dangling values,
     which are usually few enough to broadcast.

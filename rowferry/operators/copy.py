@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.errors import CountMismatch, reconcile
+from rowferry.frames import count_each
 from rowferry.functions.digests import row_hash
 from rowferry.functions.names import column
 from rowferry.functions.values import calendar_month
@@ -38,6 +39,7 @@ def copy_rows(
 ) -> int:
     """Replace the target's rows, values unchanged, and return how many it stores.
 
+    A Parquet target shows the new rows all at once, and a database takes them in batched inserts.
     The stored rows must add up to `source_rows`, which is counted here unless it is known. A copy
     that does not is done again: a database keeps the inserts of a task whose executor was lost
     just after it committed, and Spark then runs that task a second time.
@@ -101,8 +103,8 @@ def copy_by_value_ranges(rows: DataFrame, target: ParquetTable, key: str, ranges
     numbered = rows.select("*", range_number(key, upper_keys).alias(SLICE_LABEL))
     # A hot key's range swallows the tiles after it, so it gets a writer for each of them.
     tiles = Counter(upper_keys)
-    writers = F.get(F.lit([tiles[upper] for upper in upper_keys] or [ranges]), F.col(SLICE_LABEL) - 1)
-    salt = F.pmod(row_hash(rows.columns), writers)
+    writers = F.lit([tiles[upper] for upper in upper_keys] or [ranges])
+    salt = F.pmod(row_hash(rows.columns), F.element_at(writers, F.col(SLICE_LABEL)))
     target.commit(_stage_partitions(numbered, target, SLICE_LABEL, salt), upper_keys=upper_keys)
     return upper_keys
 
@@ -135,8 +137,8 @@ def copy_without_orphans(
     quarantine.replace(flagged.where(is_orphan))
 
     def adds_up(stored: DataFrame) -> None:
-        found = stored.count() + quarantine.read().count()
-        reconcile(f"rows loaded or quarantined for {target.location}", rows.count(), found)
+        read, loaded, set_aside = count_each(rows, stored, quarantine.read())
+        reconcile(f"rows loaded or quarantined for {target.location}", read, loaded + set_aside)
 
     target.replace(flagged.where(~is_orphan).drop(*flags), audit=adds_up)
 
@@ -150,5 +152,5 @@ def _stage_partitions(rows: DataFrame, target: ParquetTable, label: str, salt: C
     # Rebalancing gathers a small partition into one file and splits a large one among many tasks.
     gathered = rows.withColumn("__salt", salt).hint("rebalance", label, "__salt").drop("__salt")
     staged = target.stage(gathered, [label], partition_by=label)
-    reconcile(f"rows stored in {target.location}", rows.count(), target.open(staged).count())
+    reconcile(f"rows stored in {target.location}", *count_each(rows, target.open(staged)))
     return staged

@@ -17,7 +17,8 @@ _PARENT = ["db_name", "parent"]
 def parent_links(tables: DataFrame) -> DataFrame:
     """Each replicated table with each other table that it refers to and that exists."""
     sources = tables.where(in_source())
-    links = sources.select(*TABLE, F.explode(F.array_distinct("key_usage.ref_table")).alias("parent"))
+    parent = F.explode(F.array_distinct("key_usage.ref_table"))
+    links = sources.select(*TABLE, parent.alias("parent"))
     existing = Lookup(sources.select(*TABLE).toDF(*_PARENT), _PARENT)
     return existing.matching(links.where(F.col("parent") != F.col("table_name")))
 

@@ -118,8 +118,8 @@ class KeyOrder:
     def between(self, start: int, stop: int, offset_name: str) -> DataFrame:
         """The rows from position `start` to before `stop`, with their position. Keys are unique."""
         overlapping = [b for b in self.buckets if b.offset < stop and b.end > start]
-        offset = column(offset_name)
-        return self.with_offsets(overlapping, offset_name).where((offset >= start) & (offset < stop))
+        is_wanted = column(offset_name).between(start, stop - 1)
+        return self.with_offsets(overlapping, offset_name).where(is_wanted)
 
     def with_offsets(self, buckets: Sequence[Bucket], offset_name: str) -> DataFrame:
         """At least the rows of these buckets, with the weight of all rows before each."""

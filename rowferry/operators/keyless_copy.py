@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from rowferry.errors import ReplicationError, reconcile
+from rowferry.frames import count_each
 from rowferry.functions.digests import row_hash
 from rowferry.functions.names import column
 from rowferry.operators.keyset_copy import COMMITS_PER_JOB, MAX_COMMITS, RESTART_CHUNK_ROWS
@@ -59,7 +60,7 @@ class KeylessCopy:
         for first in range(done, stop, COMMITS_PER_JOB):
             self._copy_chunks(range(first, min(first + COMMITS_PER_JOB, stop)))
         if stop == chunks:
-            reconcile(f"rows stored in {target.location}", self._rows.count(), target.read().count())
+            reconcile(f"rows stored in {target.location}", *count_each(self._rows, target.read()))
 
     def _copy_chunks(self, wanted: range) -> None:
         target, (deals_copies, sizes) = self._target, self.plan

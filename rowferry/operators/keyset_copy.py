@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.errors import ReplicationError, reconcile
-from rowferry.frames import ceil_div
+from rowferry.frames import ceil_div, count_each
 from rowferry.functions.names import column
 from rowferry.operators.key_order import KeyOrder
 from rowferry.sources.parquet import Contents, ParquetTable
@@ -76,7 +76,7 @@ class KeysetRun:
             for chunk in self.write(first, min(first + chunks_per_job, stop)):
                 self._commit(chunk)
         if stop == self.chunks:
-            reconcile(f"rows stored in {target.location}", self._rows.count(), target.read().count())
+            reconcile(f"rows stored in {target.location}", *count_each(self._rows, target.read()))
 
     def write(self, first: int, stop: int) -> list[WrittenChunk]:
         """Write this run's chunks from `first` to before `stop`, without committing them."""

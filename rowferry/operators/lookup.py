@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from functools import cached_property, reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
 from rowferry.functions.names import column
 
@@ -33,14 +33,17 @@ class Lookup:
     @property
     def size(self) -> int:
         """The number of entries."""
-        return self._measured[0]
+        return self._measured["entries"]
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Every row with the other columns of its entry, null where it has none."""
         return self._join(rows, "left")
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows that have an entry."""
+        """The rows that have an entry. Their scan skips the files beyond the entries' keys."""
+        if self._measured["low"] is not None:
+            low, high = self._measured["low"], self._measured["high"]
+            rows = rows.where(column(self._on[0]).between(low, high))
         return self._join(rows, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ class Lookup:
         return self._join(rows, "left_anti")
 
     @cached_property
-    def _measured(self) -> tuple[int, int]:
+    def _measured(self) -> Row:
         schema = self._entries.schema
         varying = (
             F.coalesce(F.octet_length(column(field.name)), F.lit(0))
@@ -56,12 +59,18 @@ class Lookup:
             if isinstance(field.dataType, (StringType, BinaryType))
         )
         fixed = F.lit(_ENTRY_BYTES + _FIELD_BYTES * len(schema)).cast("bigint")
-        entries, size = self._entries.agg(F.count("*"), F.sum(reduce(add, varying, fixed))).first()
-        return entries, size or 0
+        is_integer = isinstance(schema[self._on[0]].dataType, IntegralType)
+        key = column(self._on[0]) if is_integer else F.lit(None)
+        return self._entries.agg(
+            F.count("*").alias("entries"),
+            F.coalesce(F.sum(reduce(add, varying, fixed)), F.lit(0)).alias("bytes"),
+            F.min(key).alias("low"),
+            F.max(key).alias("high"),
+        ).first()
 
     def _fits_broadcast(self) -> bool:
         is_flat = all(isinstance(field.dataType, AtomicType) for field in self._entries.schema)
-        return is_flat and self._measured[1] <= BROADCAST_BYTES
+        return is_flat and self._measured["bytes"] <= BROADCAST_BYTES
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         entries, on = self._entries, self._on

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowferry.errors import ConstraintViolation
 from rowferry.functions.names import column
-from rowferry.operators.compare import faulty_keys
+from rowferry.operators.compare import block_checksums, block_start, compare_checksums, faulty_keys
 from rowferry.operators.constraints import check_key
 from rowferry.operators.lookup import Lookup
 from rowferry.operators.project import align, normalise, select_columns
@@ -89,6 +89,27 @@ def repair(table: ParquetTable, source: DataFrame, key: str) -> DataFrame:
     return actions
 
 
+def recopy_blocks(table: ParquetTable, source: DataFrame, key: str, block_keys: int) -> DataFrame:
+    """Copy again every key block whose checksum differs from its normalised source's.
+
+    Unlike `repair` this shuffles one row per block instead of one per key, which suits a replica
+    that is nearly intact. Returns the recopied blocks with the rows that each side had in them.
+    """
+    stored = table.read()
+    wanted = normalise(align(source, stored.schema))
+    compared = compare_checksums(*(block_checksums(s, key, block_keys) for s in (wanted, stored)))
+    damaged = compared.where("NOT matches").select("block_start", "source_rows", "replica_rows")
+    damaged = materialise(damaged)
+    blocks = Lookup(damaged.select(F.col("block_start").alias("__block")), ["__block"])
+
+    def in_damaged_blocks(rows: DataFrame) -> DataFrame:
+        return blocks.matching(rows.withColumn("__block", block_start(key, block_keys)))
+
+    keys = materialise(in_damaged_blocks(stored).select(column(key)).distinct())
+    rewrite_keys(table, Lookup(keys, [key]), lambda wrong: in_damaged_blocks(wanted))
+    return damaged
+
+
 def sync_since_watermark(
     table: ParquetTable, source: DataFrame, key: str, change_times: Sequence[str]
 ) -> DataFrame:

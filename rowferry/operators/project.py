@@ -4,7 +4,8 @@ from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from rowferry.errors import SchemaMismatch
 from rowferry.functions.csv_encode import render
@@ -19,7 +20,9 @@ def normalise(rows: DataFrame, only: TypeFilter = DataType) -> DataFrame:
     return _convert(rows, normalised, only, keep=())
 
 
-def stringify(rows: DataFrame, only: TypeFilter = DataType, keep: Collection[str] = ()) -> DataFrame:
+def stringify(
+    rows: DataFrame, only: TypeFilter = DataType, keep: Collection[str] = ()
+) -> DataFrame:
     """Render values as the unquoted text that a bulk loader expects, except the `keep` columns."""
     return _convert(rows, render, only, keep)
 
@@ -39,10 +42,10 @@ def select_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def align(rows: DataFrame, target: StructType) -> DataFrame:
-    """Rows in a target's columns, order and types. Other source columns are left behind."""
+    """Rows in a target's columns, order and types. A value that does not fit fails the job."""
     aligned = select_columns(rows, target.names)
     retyped = {
-        wanted.name: column(wanted.name).cast(wanted.dataType)
+        wanted.name: _converted_or_fail(wanted)
         for wanted, found in zip(target, aligned.schema, strict=True)
         if wanted.dataType != found.dataType
     }
@@ -56,6 +59,14 @@ def scan_key_range(
     return select_columns(rows.where(column(key).between(low, high)), names)
 
 
+def _converted_or_fail(wanted: StructField) -> Column:
+    """A cast that is strict even in a session without ANSI mode, which would wrap or give null."""
+    value = column(wanted.name)
+    complaint = f"column {wanted.name} has a value that is no {wanted.dataType.simpleString()}"
+    failure = F.when(value.isNotNull(), F.raise_error(complaint))
+    return F.coalesce(value.try_cast(wanted.dataType), failure)
+
+
 def _convert(
     rows: DataFrame,
     convert: Callable[[Column, DataType], Column],

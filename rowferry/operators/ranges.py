@@ -79,11 +79,12 @@ def approximate_ranges(rows: DataFrame, key: str, count: int, error: float = 0.0
     """
     keys = rows.select(column(key).alias("key")).dropna()
     shares = [step / count for step in range(1, count + 1)]
-    ranges = _measured(keys, [int(bound) for bound in keys.approxQuantile("key", shares, error / 4)])
+    sketched = keys.approxQuantile("key", shares, error / 4)
+    ranges = _measured(keys, [int(bound) for bound in sketched])
     ranks = list(accumulate(row_count for _, _, row_count in ranges))
     total = ranks[-1] if ranks else 0
-    is_off = any(abs(rank - share * total) > error * total + 1 for rank, share in zip(ranks, shares))
-    if is_off or 0 in ranks:
+    misses = [abs(rank - share * total) for rank, share in zip(ranks, shares)]
+    if 0 in ranks or max(misses, default=0) > error * total + 1:
         ends = [ceil_div(step * total, count) - 1 for step in range(1, count + 1)]
         ranges = _measured(keys, KeyOrder(keys, "key").keys_at(ends))
     return small_frame(

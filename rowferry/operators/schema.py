@@ -107,28 +107,33 @@ def primary_keys(tables: DataFrame) -> DataFrame:
     )
 
 
-def table_definitions(columns: DataFrame, tables: DataFrame) -> DataFrame:
-    """Every replicated table's target `definition`, and a `bare_definition` for bulk loads.
+def column_definitions(columns: DataFrame, nullable: str | None = "NULL") -> DataFrame:
+    """Each table's columns in the target's terms, with (`definition`) and without identity.
 
-    The bare one has no identity and no key; `constraint_statements` adds them after the load.
+    `nullable` is how an optional column is marked. Standard SQL leaves it unmarked.
     """
     typed = F.concat_ws(" ", double_quoted(F.col("column_name")), type_map.target_type())
-    null_rule = F.when(type_map.keeps_not_null(), "NOT NULL").otherwise("NULL")
+    null_rule = F.when(type_map.keeps_not_null(), "NOT NULL").otherwise(nullable)
     listed = _in_column_order(
         full=F.concat_ws(" ", typed, F.when(_is_identity(), IDENTITY_CLAUSE), null_rule),
         bare=F.concat_ws(" ", typed, null_rule),
     )
+    return columns.groupBy(*TABLE).agg(
+        F.array_join(listed["full"], ", ").alias("definition"),
+        F.array_join(listed["bare"], ", ").alias("bare_definition"),
+    )
+
+
+def table_definitions(columns: DataFrame, tables: DataFrame) -> DataFrame:
+    """Every replicated table's target `definition`, and a `bare_definition` for bulk loads.
+
+    The bare one has no identity and no key; `constraint_statements` adds them after the load.
+    """
     key = F.concat(F.lit("PRIMARY KEY ("), "key_columns", F.lit(")"))
     return (
-        columns.where(in_source())
-        .groupBy(*TABLE)
-        .agg(listed.alias("columns"))
+        column_definitions(columns.where(in_source()))
         .join(primary_keys(tables.where(in_source())), TABLE, "left")
-        .select(
-            *TABLE,
-            F.concat_ws(", ", "columns.full", key).alias("definition"),
-            F.concat_ws(", ", "columns.bare").alias("bare_definition"),
-        )
+        .select(*TABLE, F.concat_ws(", ", "definition", key).alias("definition"), "bare_definition")
     )
 
 
@@ -161,9 +166,26 @@ def constraint_statements(columns: DataFrame, tables: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def index_statements(tables: DataFrame) -> DataFrame:
+    """A `CREATE INDEX` statement for each foreign key whose columns do not lead the primary key."""
+    primary = primary_keys(tables.where(in_source())).withColumnRenamed("key_columns", "primary")
+    separator = F.lit(", ")
+    is_covered = F.concat("primary", separator).startswith(F.concat("key_columns", separator))
+    table = double_quoted(F.col("table_name"))
+    statement = F.format_string("CREATE INDEX ON %s (%s)", table, "key_columns")
+    return (
+        foreign_keys(tables)
+        .join(primary, TABLE, "left")
+        .where(~is_covered.eqNullSafe(True))
+        .select(*TABLE, statement.alias("statement"))
+        .distinct()
+    )
+
+
 def alter_table(change: str, *arguments: Column) -> Column:
     """An `ALTER TABLE` statement for the row's `table_name`; `change` is a format string."""
-    return F.format_string(f"ALTER TABLE %s {change}", double_quoted(F.col("table_name")), *arguments)
+    table = double_quoted(F.col("table_name"))
+    return F.format_string(f"ALTER TABLE %s {change}", table, *arguments)
 
 
 def drifted_columns(columns: DataFrame) -> DataFrame:
@@ -203,6 +225,22 @@ def drifted_columns(columns: DataFrame) -> DataFrame:
     )
 
 
+def drift_statements(columns: DataFrame) -> DataFrame:
+    """For each drifted column, the `statement` that lets the target take the source's rows again.
+
+    No column is dropped: one that the source has lost only stops being required.
+    """
+    name, wanted, drift = double_quoted(F.col("column_name")), F.col("wanted_type"), F.col("drift")
+    retyped = alter_table("ALTER COLUMN %s TYPE %s USING %s::%s", name, wanted, name, wanted)
+    statement = (
+        F.when(drift == "added", alter_table("ADD COLUMN %s %s", name, wanted))
+        .when(drift == "type", retyped)
+        .when(drift == "size", alter_table("ALTER COLUMN %s TYPE %s", name, wanted))
+        .otherwise(alter_table("ALTER COLUMN %s DROP NOT NULL", name))
+    )
+    return drifted_columns(columns).withColumn("statement", statement).drop("wanted_type")
+
+
 def readiness(columns: DataFrame, tables: DataFrame, max_name_bytes: int = 63) -> DataFrame:
     """For each source database, what would not survive replication as it is."""
     spellings = (
@@ -254,10 +292,8 @@ def _key_list(entries: Column) -> Column:
     """The entries' quoted columns by position, unknown positions last, then by name."""
 
     def sortable(entry: Column) -> Column:
-        position = entry["ordinal_position"]
-        return F.struct(
-            position.isNull().alias("last"), position.alias("at"), entry["column_name"].alias("name")
-        )
+        position, name = entry["ordinal_position"], entry["column_name"]
+        return F.struct(position.isNull().alias("last"), position.alias("at"), name.alias("name"))
 
     ordered = F.sort_array(F.transform(entries, sortable))
     return F.array_join(F.transform(ordered, lambda entry: double_quoted(entry["name"])), ", ")

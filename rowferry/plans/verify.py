@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.frames import by_table, concurrently
+from rowferry.frames import for_each_table
 from rowferry.operators.compare import as_loaded, count_sides
 from rowferry.operators.project import align
 from rowferry.plans.preflight import TableSpec
@@ -24,11 +24,12 @@ def verify_tables(
     Rows are compared in the target's columns, and normalised unless the load was `lossless`. A
     changed row counts as both missing and extra, and a table that the target lacks never passes.
     """
+    specs = {spec.name: spec for spec in tables}
     wanted, held = F.col("__source"), F.col("__target")
 
-    def verified(spec: TableSpec) -> DataFrame:
-        original, replica = spec.scan(source.table(spec.name)), target.table(spec.name)
-        copied = spec.scan(replica) if replica.exists() else original.limit(0)
+    def verified(name: str) -> DataFrame:
+        original, replica = specs[name].scan(source.table(name)), target.table(name)
+        copied = specs[name].scan(replica) if replica.exists() else original.limit(0)
         pair = (align(original, copied.schema), copied) if lossless else as_loaded(original, copied)
         return count_sides({"__source": pair[0], "__target": pair[1]}).agg(
             F.sum(wanted).alias("source_rows"),
@@ -38,5 +39,4 @@ def verify_tables(
             (F.lit(replica.exists()) & (F.count_if(wanted != held) == 0)).alias("passed"),
         )
 
-    results = concurrently(source.spark, verified, tables)
-    return by_table({spec.name: result for spec, result in zip(tables, results)}).fillna(0)
+    return for_each_table(source.spark, verified, specs).fillna(0)

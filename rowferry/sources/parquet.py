@@ -22,7 +22,7 @@ from rowferry.functions.names import spark_name
 from rowferry.sources.files import Folder, Pointer
 from rowferry.sources.tables import Audit, Facts, KeySlice, SourceTable, TargetTable, accept
 
-SLICE_LABEL = "partition_num"
+SLICE_LABEL = "__slice"
 FILE_LABEL = "__file"
 _LOAD = "__load"
 
@@ -222,6 +222,12 @@ class ParquetTable(TargetTable):
             kept = tuple(folder for folder in current.folders if not folder.endswith(leaves))
             self.commit(dataclasses.replace(current, folders=kept).plus(staged))
 
+    def compact(self) -> None:
+        """Rewrite the rows as one load, after many small appends or merges. Facts stay."""
+        contents = self.contents
+        rows = self.open(contents, *contents.labels)
+        self.commit(self.stage(rows, contents.labels, contents.partition_by))
+
     def unused_folders(self) -> list[str]:
         """The folders of superseded and failed loads, and of any load that is running now."""
         used = self.contents.folders if self.exists() else ()

@@ -20,7 +20,7 @@ from rowferry.operators.ranges import KeyRange, range_number
 from rowferry.sources.parquet import ParquetTable
 from rowferry.sources.tables import Facts
 from rowferry.streaming.running import once_per_batch
-from rowferry.workspace import materialise
+from rowferry.workspace import cached
 
 LATE_SECONDS = 600
 ALERT_ONE_IN = 20
@@ -104,14 +104,13 @@ def track_progress(
         )
     )
 
-    def apply(batch: DataFrame, receipt: Facts) -> None:
-        batch = materialise(batch)
+    def updated(batch: DataFrame) -> DataFrame:
         new_keys = Lookup(batch.where("is_new AND NOT is_range").select("key"), ["key"])
         loaded = new_keys.matching(source_keys).select(
             range_number("key", upper_keys).alias("partition_num"), F.lit(1).alias("loaded_ids")
         )
         arrived = batch.where("is_range").select("partition_num", "arrived_rows")
-        ranges = (
+        return (
             progress.read()
             .unionByName(loaded, allowMissingColumns=True)
             .unionByName(arrived, allowMissingColumns=True)
@@ -124,7 +123,10 @@ def track_progress(
             )
             .dropna(subset="expected_rows")
         )
-        progress.commit(progress.stage(ranges), **receipt)
+
+    def apply(batch: DataFrame, receipt: Facts) -> None:
+        with cached(batch):
+            progress.commit(progress.stage(updated(batch)), **receipt)
 
     return once_per_batch(counted, progress, apply)
 

@@ -14,7 +14,7 @@ from rowferry.operators.merge import rewrite_keys
 from rowferry.sources.parquet import ParquetTable
 from rowferry.sources.tables import Facts
 from rowferry.streaming.running import once_per_batch
-from rowferry.workspace import materialise
+from rowferry.workspace import cached
 
 
 def append_rows(stream: DataFrame, target: ParquetTable, identity: str) -> DataStreamWriter:
@@ -60,22 +60,14 @@ def load_deliveries(
             for table, rows in ((rejects, parsed.rejected()), (accepted, sound.drop("records"))):
                 if not receipt.items() <= table.facts.items():
                     table.append(rows, **receipt)
-            contest = materialise(_contest(sound, accepted.read()))
-            winners = Lookup(contest.where("wins").select("file_id"), ["file_id"])
-            losers = Lookup(contest.where("NOT wins OR is_new").select("file_id"), ["file_id"])
-            new_files = ParsedFiles(winners.matching(sound).dropDuplicates(["file_id"]))
-            rewrite_keys(target, losers, lambda outdated: new_files.valid_rows(), **receipt)
+            # Every sound delivery so far of the files in this batch.
+            rivals = Lookup(sound.select(*FILE).distinct(), FILE).matching(accepted.read())
+            winners = rivals.groupBy(*FILE).agg(F.max("file_id").alias("file_id"))
+            standing = winners.join(sound, "file_id", "left_anti")
+            outdated = rivals.select("file_id").subtract(standing.select("file_id"))
+            new_files = sound.join(winners, "file_id", "left_semi").dropDuplicates(["file_id"])
+            new_rows = ParsedFiles(new_files).valid_rows()
+            with cached(outdated):
+                rewrite_keys(target, Lookup(outdated, ["file_id"]), lambda _: new_rows, **receipt)
 
     return once_per_batch(deliveries, target, apply)
-
-
-def _contest(new: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Every sound delivery of the files in a batch: whether it `wins`, and whether it `is_new`."""
-    rivals = Lookup(new.select(*FILE).distinct(), FILE).matching(accepted).distinct()
-    latest = rivals.groupBy(*FILE).agg(F.max("file_id").alias("file_id"), F.lit(True).alias("wins"))
-    return (
-        rivals.select("file_id")
-        .join(latest.drop(*FILE), "file_id", "left")
-        .join(new.select("file_id", F.lit(True).alias("is_new")).distinct(), "file_id", "left")
-        .fillna(False)
-    )

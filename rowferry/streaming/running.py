@@ -1,5 +1,6 @@
 """Starting streams, applying each micro-batch once, and replaying a table as a stream."""
 
+import threading
 from collections.abc import Callable
 from typing import Any
 
@@ -12,6 +13,7 @@ from rowferry.sources.tables import Facts, TargetTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTINGS_LOCK = threading.Lock()
 
 
 def once_per_batch(
@@ -36,19 +38,30 @@ def once_per_batch(
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, **trigger: Any
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    state_partitions: int | None = None,
+    **trigger: Any,
 ) -> StreamingQuery:
-    """Start or resume a stream. Its state is kept off the heap unless the session says otherwise."""
+    """Start or resume a stream. What the session sets itself wins over the choices made here.
+
+    State is kept off the heap, in `state_partitions` parts; the first start fixes both for good.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    wanted = {_STATE_STORE: _ROCKSDB, "spark.sql.shuffle.partitions": state_partitions}
+    # A stream copies the session's settings as it starts.
+    with _SETTINGS_LOCK:
+        unset = [key for key in wanted if wanted[key] and not spark.conf.get(key, None)]
+        for key in unset:
+            spark.conf.set(key, wanted[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def replay(
@@ -67,9 +80,10 @@ def replay(
     dealt.write.partitionBy("__batch").parquet(f"{root.uri}/outbox")
     waiting = [name for name in root.names("outbox") if name.startswith("__batch=")]
     files_per_batch = max((len(root.names(f"outbox/{name}")) for name in waiting), default=1)
+    tasks = max(files_per_batch, spark.sparkContext.defaultParallelism)
     for landing in (waiting[:stop_after], waiting[stop_after:]):
         for name in landing:
             root.publish(f"outbox/{name}", f"inbox/{name.removeprefix('__batch=')}")
         reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
         writer = consumer(reader.parquet(f"{root.uri}/inbox/*"))
-        start(spark, writer, f"{root.uri}/checkpoint", availableNow=True).awaitTermination()
+        start(spark, writer, f"{root.uri}/checkpoint", tasks, availableNow=True).awaitTermination()

@@ -29,6 +29,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
+            # Tests run thousands of tiny jobs, on which the optimising compiler only costs time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -41,15 +43,15 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(data_root, tmp_path_factory) -> Path:
-    folder = tmp_path_factory.mktemp("odd_forum")
-    write_odd_forum(data_root / "sf0.001", folder, seed=1)
-    return folder
+def data_dirs(data_root, tmp_path_factory) -> dict[str, Path]:
+    folders = {"sample": data_root / "sf0.001", "odd": tmp_path_factory.mktemp("odd_forum")}
+    write_odd_forum(folders["sample"], folders["odd"], seed=1)
+    return folders
 
 
 @pytest.fixture(params=["sample", "odd"])
-def data_dir(request, data_root, odd_dir) -> Path:
-    return data_root / "sf0.001" if request.param == "sample" else odd_dir
+def data_dir(request, data_dirs) -> Path:
+    return data_dirs[request.param]
 
 
 @pytest.fixture

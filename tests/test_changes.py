@@ -56,7 +56,8 @@ def test_the_newest_change_decides_and_a_repeat_changes_nothing(spark, target, j
     table = target.table("t")
     snapshot = small_frame(spark, [(1, "a"), (2, "b"), (3, "c")], "id bigint, name string")
     store_snapshot(table, snapshot, keep_deleted=False)
-    feed = [(9, "U", 1, None), (-4, "D", 1, None), (5, "D", 2, None), (6, "D", 7, None), (7, "U", 8, "")]
+    feed = [(9, "U", 1, None), (-4, "D", 1, None), (5, "D", 2, None)]
+    feed += [(6, "D", 7, None), (7, "U", 8, "")]
     for changes in (feed, feed, feed[1:2], []):
         merge_changes(table, small_frame(spark, [(*c, START) for c in changes], FEED), "id")
         assert_rows(table.read(), [(1, None, 9), (3, "c", None), (8, "", 7)])

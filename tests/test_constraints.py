@@ -56,7 +56,11 @@ def test_refused_values_are_counted_by_rule(spark):
     )
     assert_rows(
         refused_values({"t": table, "unknown": table}, catalog, "id"),
-        [("t", "note", "not_null", 2, 2), ("t", "note", "max_length", 1, 4), ("t", "size", "int_range", 2, 3)],
+        [
+            ("t", "note", "not_null", 2, 2),
+            ("t", "note", "max_length", 1, 4),
+            ("t", "size", "int_range", 2, 3),
+        ],
     )
 
 

@@ -47,7 +47,7 @@ def test_every_short_file_is_split_as_by_hand(spark):
     contents = ["".join(marks) for size in range(7) for marks in product('a,"\r\n', repeat=size)]
     layout = RecordLayout(StructType().add("x", StringType()).add("y", StringType()))
     files = small_frame(spark, [(content,) for content in contents], "content string")
-    records = files.repartition(4).select("content", F.inline(parse_records(F.col("content"), layout)))
+    records = files.select("content", F.inline(parse_records(F.col("content"), layout)))
     values = (F.when(F.isnull("reason"), F.col("row")[name]) for name in "xy")
     assert_rows(
         records.select("content", "record_no", "record", "reason", *values),
@@ -57,7 +57,8 @@ def test_every_short_file_is_split_as_by_hand(spark):
 
 def test_each_bad_record_gets_the_first_reason_that_applies(spark, target):
     # Deliberately corrupted records, made up for this test.
-    bad_integers = ["+1", " 1", "1 ", "1.0", "1.", "1e3", "-", "--1", '""', "\u0663", "1\x7f", '"1\n"']
+    bad_integers = ["+1", " 1", "1 ", "1.0", "1.", "1e3", "-", "--1", '""', '"1\n"']
+    bad_integers += ["\N{ARABIC-INDIC DIGIT THREE}", "1\N{DELETE}", "\N{DELETE}1"]
     bad_moments = [
         "2023-02-29 00:00:00",
         "0000-01-01 00:00:00",

@@ -73,6 +73,17 @@ def test_a_repair_leaves_nothing_for_a_second_one(spark, target, join_strategy):
     assert merge.repair(table, source, "id").count() == 0
 
 
+def test_only_blocks_with_another_checksum_are_copied_again(spark, target):
+    source = [(1, "intact"), (11, "right"), (12, "neighbour"), (21, "lost")]
+    table = stored(spark, target, source[:1])
+    intact = data_files(table.read())
+    table.append(small_frame(spark, [(11, "wrong"), (12, "neighbour"), (-1, "deleted")], NOTES))
+    recopied = merge.recopy_blocks(table, small_frame(spark, source, NOTES), "id", 10)
+    assert_rows(recopied, [(-10, 0, 1), (10, 2, 2), (20, 1, 0)])
+    assert_rows(table.read(), source)
+    assert intact < data_files(table.read())
+
+
 def test_a_sync_takes_the_rows_from_the_watermark_on(spark, target):
     schema, times = "id int, made timestamp_ntz, edited timestamp_ntz", ["made", "edited"]
     old = [(1, day(1), None), (1, day(1), None), (2, day(2), day(10)), (3, day(3), None)]
@@ -89,7 +100,8 @@ def test_a_sync_takes_the_rows_from_the_watermark_on(spark, target):
 def test_new_rows_and_columns_are_appended_without_a_rewrite(spark, target):
     table = stored(spark, target, [(2, "old"), (2, "old")])
     old_files = data_files(table.read())
-    source = small_frame(spark, [("s", "lost", 1), ("s", "", 3)], "state string, note string, id long")
+    rows = [("s", "lost", 1), ("s", "", 3)]
+    source = small_frame(spark, rows, "state string, note string, id bigint")
     assert merge.append_new_rows(table, source, "id") == 2
     assert merge.append_new_rows(table, source, "id") == 3
     assert_rows(table.read(), [(2, "old", None), (2, "old", None), (3, None, "s")])

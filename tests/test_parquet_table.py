@@ -63,10 +63,13 @@ def test_committing_the_same_rows_twice_adds_them_once(spark, target):
     assert_rows(table.read(), [(0,)])
 
 
-def test_concurrent_appends_all_arrive(spark, target):
+def test_concurrent_appends_all_arrive_and_can_be_compacted(spark, target):
     table = target.table("t")
     concurrently(spark, lambda n: table.append(spark.range(n, n + 1)), range(6))
+    table.record(watermark="kept")
+    table.compact()
     assert_rows(table.read(), [(n,) for n in range(6)])
+    assert len(table.contents.folders) == 1 and table.facts == {"watermark": "kept"}
 
 
 def test_the_loser_of_a_race_between_writers_is_told(spark, tmp_path, monkeypatch):

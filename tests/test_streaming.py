@@ -61,10 +61,10 @@ def test_late_changes_never_undo_newer_ones(spark, target, feed_with_crash):
 
 def test_each_file_holds_its_latest_sound_delivery(spark, target, feed_with_crash):
     table, accepted, rejects = map(target.table, ("rows", "accepted", "rejects"))
-    repeated = (1, 1, "repeated", comment(1))
+    again = (1, 1, "repeated", comment(1))
     landings = [
-        [repeated, (2, 1, "emptied", comment(2)), (9, 1, "empty", ""), (3, 1, "mended", comment(3))],
-        [repeated, repeated, (6, 1, "emptied", ""), (7, 1, "mended", comment(7)), (11, 1, "x", '"')],
+        [again, (2, 1, "emptied", comment(2)), (9, 1, "empty", ""), (3, 1, "mended", comment(3))],
+        [again, again, (6, 1, "emptied", ""), (7, 1, "mended", comment(7)), (11, 1, "x", '"')],
         [(4, 1, "empty", comment(4)), (8, 1, "mended", comment("x"))],
     ]
     feed_with_crash(

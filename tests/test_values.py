@@ -2,6 +2,7 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,10 +43,11 @@ def test_hours_and_months_ignore_the_time_zone(spark):
 
 
 def test_every_type_has_its_loader_spelling(spark):
+    clock = "12:00:00.5"
     rows = small_frame(
         spark,
         [
-            (1, True, -7, Decimal("-1.50"), date(1900, 1, 1), SKIPPED_TIME, b"\x00\xff", "12:00:00.5"),
+            (1, True, -7, Decimal("-1.50"), date(1900, 1, 1), SKIPPED_TIME, b"\x00\xff", clock),
             (2, False, None, None, None, None, b"", ""),
             (3, None, 0, None, None, None, None, None),
         ],
@@ -55,7 +57,7 @@ def test_every_type_has_its_loader_spelling(spark):
     assert_rows(
         stringify(rows, keep=["id"]),
         [
-            (1, "t", "-7", "-1.50", "1900-01-01", "2024-03-10 02:30:00", "\\x00ff", "12:00:00.5"),
+            (1, "t", "-7", "-1.50", "1900-01-01", "2024-03-10 02:30:00", "\\x00ff", clock),
             (2, "f", None, None, None, None, "\\x", None),
             (3, None, "0", None, None, None, None, None),
         ],
@@ -74,6 +76,13 @@ def test_alignment_matches_by_name_and_takes_the_target_types(spark):
     assert_rows(aligned, [("x", 1)])
 
 
+def test_alignment_never_wraps_a_value_around(spark):
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.ansi.enabled", "false")
+    with pytest.raises(PySparkException, match="no smallint"):
+        align(lenient.range(40_000), StructType.fromDDL("id smallint")).collect()
+
+
 @pytest.mark.parametrize("names", [[], ["lost"], ["ID"], ["note"]])
 def test_unusable_column_lists_are_refused(spark, names):
     with pytest.raises(SchemaMismatch):
