@@ -6,7 +6,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,7 +27,7 @@ def by_table(results: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def row_per_struct(rows: DataFrame, aggregates: Iterable[Column]) -> DataFrame:
+def row_per_struct(rows: DataFrame | GroupedData, aggregates: Iterable[Column]) -> DataFrame:
     """Compute structs of aggregates in one scan, and return each as a row."""
     return rows.agg(F.array(*aggregates).alias("results")).select(F.inline("results"))
 

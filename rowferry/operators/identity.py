@@ -5,10 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.frames import by_table
+from rowferry.frames import for_each_table
 from rowferry.functions.names import column
 from rowferry.sources.parquet import ParquetTable
-from rowferry.sources.tables import Database, SourceTable, TargetTable
+from rowferry.sources.tables import Database, Facts, SourceTable, TargetTable
 
 
 def high_water(rows: DataFrame, identity: str) -> DataFrame:
@@ -28,6 +28,15 @@ def align_identity(table: TargetTable, identity: str) -> int:
     return next_id
 
 
+def advanced_counter(table: TargetTable, added: DataFrame) -> Facts:
+    """The facts that move a table's counter, if it has one, past rows that are being added."""
+    facts = table.facts
+    if "identity" not in facts:
+        return {}
+    next_id = high_water(added, facts["identity"]).first()["next_id"]
+    return {"next_id": max(next_id, facts["next_id"])}
+
+
 def store_counters(
     database: Database[SourceTable], names: Iterable[str], identity: str, counters: ParquetTable
 ) -> None:
@@ -35,11 +44,12 @@ def store_counters(
 
     Tables that do not exist are skipped. Earlier values of the others are replaced.
     """
-    tables = {name: database.table(name) for name in names}
-    marks = {name: high_water(t.read(), identity) for name, t in tables.items() if t.exists()}
-    if not marks:
+    present = [name for name in names if database.table(name).exists()]
+    if not present:
         return
-    rows = by_table(marks)
+    marks = for_each_table(
+        database.spark, lambda name: high_water(database.table(name).read(), identity), present
+    )
     if counters.exists():
-        rows = rows.unionByName(counters.read().where(~F.col("table_name").isin(*marks)))
-    counters.replace(rows)
+        marks = marks.unionByName(counters.read().where(~F.col("table_name").isin(present)))
+    counters.replace(marks)

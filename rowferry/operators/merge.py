@@ -13,6 +13,7 @@ from rowferry.errors import ConstraintViolation
 from rowferry.functions.names import column
 from rowferry.operators.compare import block_checksums, block_start, compare_checksums, faulty_keys
 from rowferry.operators.constraints import check_key
+from rowferry.operators.identity import advanced_counter
 from rowferry.operators.lookup import Lookup
 from rowferry.operators.project import align, normalise, select_columns
 from rowferry.sources.parquet import FILE_LABEL, ParquetTable
@@ -46,7 +47,7 @@ def rewrite_keys(
     new_rows = select_columns(replacement(keys.matching(select_columns(stored, needed))), needed)
     rewritten = keys.others(stored).unionByName(new_rows, allowMissingColumns=True)
     staged = table.stage(rewritten, contents.labels, contents.partition_by)
-    table.commit(untouched.plus(staged), **facts)
+    table.commit(untouched.plus(staged), **facts, **advanced_counter(table, table.open(staged)))
 
 
 def upsert(table: ParquetTable, rows: DataFrame, key: str, **facts: Any) -> DataFrame:
@@ -142,8 +143,9 @@ def append_new_rows(table: ParquetTable, source: DataFrame, key: str) -> int | N
     if largest is not None:
         widened = widened.where(column(key) > largest)
     staged = table.stage(normalise(widened))
-    (newest,) = table.open(staged).agg(F.max(column(key))).first()
-    table.commit_added(staged, max_id=largest if newest is None else newest)
+    added = table.open(staged)
+    (max_id,) = added.agg(F.coalesce(F.max(column(key)), F.lit(largest))).first()
+    table.commit_added(staged, max_id=max_id, **advanced_counter(table, added))
     return largest
 
 

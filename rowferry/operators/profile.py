@@ -1,10 +1,10 @@
 """Measurements of a table's contents, each from a single scan."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType, StringType, StructField
 
@@ -16,8 +16,10 @@ from rowferry.functions.values import TIMESTAMP_TYPES, normalised
 
 # 2**14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
-SIZE_QUANTILE_ACCURACY = 1_000
+# Quantiles and frequent items are off by less than a thousandth of the rows.
+QUANTILE_PRECISION = 4_000
 TRACKED_KEYS = 3_000
+MERGE_GROUPS = 512
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -117,37 +119,31 @@ def changed_by_normalising(rows: DataFrame, key: str) -> DataFrame:
 def estimate_distinct(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each named column's non-null values and a HyperLogLog estimate of how many differ."""
 
-    def estimate(name: str) -> Column:
-        value = column(name)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_PRECISION)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("filled_rows"),
-            F.least(F.hll_sketch_estimate(sketch), F.count(value)).alias("distinct_estimate"),
-        )
+    def sketch(value: Column) -> Column:
+        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_PRECISION)
 
-    return row_per_struct(rows, map(estimate, names))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return _sketches(rows, names, sketch).agg(
+        F.sum("filled").alias("filled_rows"),
+        F.least(estimate, F.sum("filled")).alias("distinct_estimate"),
+    )
 
 
 def hot_keys(rows: DataFrame, names: Sequence[str], share: float = 0.015) -> DataFrame:
     """The values that hold about `share` or more of an integer column's non-null rows.
 
-    A frequent-items sketch finds them without a shuffle of the keys. Its counts are off by less
-    than a thousandth of the rows.
+    A frequent-items sketch finds them without a shuffle of the keys.
     """
-    # One more than can reach the share, because the sketch lists null among its items.
-    most = F.lit(int(1 / share) + 2)
 
-    def frequent(name: str) -> Column:
-        value = column(name).cast("bigint")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("filled_rows"),
-            F.call_function("approx_top_k", value, most, F.lit(TRACKED_KEYS)).alias("top"),
-        )
+    def sketch(value: Column) -> Column:
+        return F.call_function("approx_top_k_accumulate", value.cast("bigint"), F.lit(TRACKED_KEYS))
 
+    # More than can reach the share, because the sketch lists null among its items.
+    most = int(1 / share) + 2
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_KEYS}), {most})")
     return (
-        row_per_struct(rows, map(frequent, names))
+        _sketches(rows, names, sketch)
+        .agg(F.sum("filled").alias("filled_rows"), top.alias("top"))
         .select("column_name", "filled_rows", F.inline("top").alias("key_value", "estimated_rows"))
         .where(F.col("key_value").isNotNull())
         .where(F.col("estimated_rows") >= share * F.col("filled_rows"))
@@ -170,13 +166,46 @@ def staging_size(rows: DataFrame) -> DataFrame:
 
     Every row is measured, since a sample would miss the rare huge values that dominate the total.
     """
-    quantiles = F.percentile_approx("size", [0.5, 0.99], SIZE_QUANTILE_ACCURACY)
-    return rows.select(csv_record_bytes(rows.schema).alias("size")).agg(
-        F.count("*").alias("row_count"),
-        F.coalesce(F.sum("size"), F.lit(0)).alias("estimated_bytes"),
-        quantiles[0].alias("median_bytes"),
-        quantiles[1].alias("p99_bytes"),
+    sizes = rows.select(csv_record_bytes(rows.schema).alias("size"))
+    groups = _in_merge_groups(sizes).agg(
+        F.count("*").alias("rows"),
+        F.sum("size").alias("bytes"),
+        F.kll_sketch_agg_bigint("size", QUANTILE_PRECISION).alias("sketch"),
+    )
+
+    def quantile(share: float) -> Column:
+        size = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), F.lit(share))
+        return F.when(F.count("*") > 0, size)
+
+    return groups.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("estimated_bytes"),
+        quantile(0.5).alias("median_bytes"),
+        quantile(0.99).alias("p99_bytes"),
+    )
+
+
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
+    """Rows grouped by their input splits, so that no one task merges the sketches of them all."""
+    return rows.groupBy(F.spark_partition_id() % MERGE_GROUPS)
+
+
+def _sketches(
+    rows: DataFrame, names: Sequence[str], sketch: Callable[[Column], Column]
+) -> GroupedData:
+    """By `column_name`, each merge group's `sketch` and its number of `filled` values."""
+    # A row of nulls counts for nothing, but gives a table without rows a group.
+    nulls = rows.sparkSession.range(1, numPartitions=1).select()
+    padded = rows.unionByName(nulls, allowMissingColumns=True)
+    parts = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(column(name)).alias("filled"),
+            sketch(column(name)).alias("sketch"),
+        )
+        for name in names
     )
+    return row_per_struct(_in_merge_groups(padded), parts).groupBy("column_name")
 
 
 def _total(terms: Iterable[Column]) -> Column:

@@ -185,11 +185,11 @@ class ParquetTable(TargetTable):
         with self._lock:
             self.commit(self.contents.plus(staged) if self.exists() else staged, **facts)
 
-    def create_if_missing(self, schema: StructType, **facts: Any) -> None:
+    def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
         with self._lock:
             if not self.exists():
-                self.commit(Contents(schema), **facts)
+                self.commit(Contents(schema))
 
     def record(self, **facts: Any) -> None:
         with self._lock:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from rowferry.functions.csv_decode import RecordLayout
 from rowferry.operators.changes import merge_changes
 from rowferry.operators.deliveries import FILE, ParsedFiles, parsed_files
-from rowferry.operators.identity import high_water
+from rowferry.operators.identity import advanced_counter, align_identity
 from rowferry.operators.lookup import Lookup
 from rowferry.operators.merge import rewrite_keys
 from rowferry.sources.parquet import ParquetTable
@@ -19,12 +19,13 @@ from rowferry.workspace import cached
 
 def append_rows(stream: DataFrame, target: ParquetTable, identity: str) -> DataStreamWriter:
     """Append every row exactly once, and move the identity counter in the same commit."""
-    target.create_if_missing(stream.schema, identity=identity, next_id=1)
+    target.create_if_missing(stream.schema)
+    if "identity" not in target.facts:
+        align_identity(target, identity)
 
     def apply(batch: DataFrame, receipt: Facts) -> None:
         staged = target.stage(batch)
-        next_id = high_water(target.open(staged), identity).first()["next_id"]
-        target.commit_added(staged, next_id=max(next_id, target.facts.get("next_id", 1)), **receipt)
+        target.commit_added(staged, **receipt, **advanced_counter(target, target.open(staged)))
 
     return once_per_batch(stream, target, apply)
 

@@ -7,6 +7,7 @@ from rowferry.errors import ConstraintViolation, SchemaMismatch
 from rowferry.frames import small_frame
 from rowferry.operators import merge
 from rowferry.operators.copy import copy_by_month
+from rowferry.operators.identity import align_identity
 from rowferry.operators.ranged_copy import RangedCopy
 from tests.support import assert_rows, data_files
 
@@ -26,6 +27,7 @@ def day(number, microsecond=0):
 def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, target, join_strategy):
     table = target.table("t")
     RangedCopy(spark.range(8).withColumn("note", F.lit("old")), table, "id").run(4)
+    align_identity(table, "id")
     others = data_files(table.read().where("id > 1"))
     actions = merge.upsert(table, small_frame(spark, [(1, None), (9, "new")], NOTES), "id")
     assert_rows(
@@ -34,6 +36,7 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, target, joi
         + [(n, "old", "kept") for n in range(8) if n != 1],
     )
     assert others < data_files(table.read())
+    assert table.facts["next_id"] == 10
 
 
 def test_too_many_retired_files_compact_the_table(spark, target, monkeypatch):
