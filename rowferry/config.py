@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.plans.preflight import TableSpec, declared_spec
 from rowferry.plans.replicate import load_report, refresh_directly, refresh_through_csv
-from rowferry.plans.translate import create_translated_tables
+from rowferry.plans.translate import translated_definitions
 from rowferry.plans.verify import verify_tables
 from rowferry.sources.jdbc import JdbcDatabase
 from rowferry.sources.parquet import ParquetSource, ParquetTarget
@@ -34,20 +34,18 @@ class Replication:
     target: Database
     tables: list[TableSpec]
     options: Mapping[str, Any]
-    translate_schema: bool = False
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Self:
         settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         source, target = (_database(spark, **settings[end]) for end in ("source", "target"))
         tables = [_spec(source, name, given) for name, given in settings["tables"].items()]
-        options = settings.get("load", {})
-        return cls(source, target, tables, options, settings.get("translate_schema", False))
+        if settings.get("translate_schema"):
+            target = dataclasses.replace(target, definitions=translated_definitions(source, tables))
+        return cls(source, target, tables, settings.get("load", {}))
 
     def run(self) -> DataFrame:
         """Refresh the target and report on each table."""
-        if self.translate_schema:
-            create_translated_tables(self.source, self.target, [spec.name for spec in self.tables])
         refresh = refresh_through_csv if "staging_folder" in self.options else refresh_directly
         loads = refresh(source=self.source, target=self.target, tables=self.tables, **self.options)
         return load_report(self.source.spark, loads)

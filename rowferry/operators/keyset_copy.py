@@ -35,8 +35,10 @@ class WrittenChunk:
 class KeysetRun:
     """One run of a copy in consecutive chunks of a unique integer key.
 
-    A run reads only the keys above the target's last committed one. One Spark job writes many
-    chunks at once, and they are then committed in key order, each together with its last key.
+    A run reads only the keys above the target's last committed one, which discards whatever an
+    earlier run wrote but did not commit. One Spark job writes many chunks at once, and they are
+    then committed in key order, each together with its last key.
+
     Beyond `MAX_COMMITS` chunks, neighbours share a commit, so a run of any size takes at most
     `MAX_COMMITS / COMMITS_PER_JOB` jobs and a failure loses no more than one of them.
     """

@@ -107,15 +107,17 @@ def primary_keys(tables: DataFrame) -> DataFrame:
     )
 
 
-def column_definitions(columns: DataFrame, nullable: str | None = "NULL") -> DataFrame:
+def column_definitions(
+    columns: DataFrame, identity: str = IDENTITY_CLAUSE, nullable: str | None = "NULL"
+) -> DataFrame:
     """Each table's columns in the target's terms, with (`definition`) and without identity.
 
-    `nullable` is how an optional column is marked. Standard SQL leaves it unmarked.
+    `identity` and `nullable` are the clauses for such columns. Standard SQL lacks the latter.
     """
     typed = F.concat_ws(" ", double_quoted(F.col("column_name")), type_map.target_type())
     null_rule = F.when(type_map.keeps_not_null(), "NOT NULL").otherwise(nullable)
     listed = _in_column_order(
-        full=F.concat_ws(" ", typed, F.when(_is_identity(), IDENTITY_CLAUSE), null_rule),
+        full=F.concat_ws(" ", typed, F.when(_is_identity(), identity), null_rule),
         bare=F.concat_ws(" ", typed, null_rule),
     )
     return columns.groupBy(*TABLE).agg(

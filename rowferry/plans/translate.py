@@ -1,25 +1,24 @@
-"""Target tables created from a live source catalog, with translated types."""
+"""Target table definitions translated from a live source catalog."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import functions as F
-
+from rowferry.frames import small_frame
 from rowferry.operators.schema import column_definitions
+from rowferry.plans.preflight import TableSpec
 from rowferry.sources.jdbc import JdbcDatabase
 
 
-def create_translated_tables(
-    source: JdbcDatabase, target: JdbcDatabase, names: Sequence[str]
-) -> list[str]:
-    """Create those of the named tables that the target lacks, and return their names.
+def translated_definitions(source: JdbcDatabase, tables: Sequence[TableSpec]) -> dict[str, str]:
+    """The listed tables' columns in the target's terms, as a `JdbcDatabase` takes `definitions`.
 
-    A load would create them too, but from Spark's types, which know no lengths, UUIDs or XML. The
-    tables are bare; a direct refresh keeps their definition and adds the keys after the load.
+    Without them a load creates tables from Spark's types, which know no lengths, UUIDs or XML.
+    Identity columns accept the copied ids, and primary keys are left until after the load.
     """
-    missing = [name for name in names if not target.table(name).exists()]
-    columns = source.catalog_columns().where(F.col("table_name").isin(missing))
-    translated = column_definitions(columns, nullable=None).select("table_name", "bare_definition")
-    definitions = dict(translated.collect())
-    for name, definition in definitions.items():
-        target.table(name).create(definition)
-    return sorted(definitions)
+    wanted = [(spec.name, spec.identity) for spec in tables]
+    columns = (
+        source.catalog_columns()
+        .join(small_frame(source.spark, wanted, "table_name string, identity string"), "table_name")
+        .selectExpr("*", "int(column_name = identity) AS is_identity")
+    )
+    translated = column_definitions(columns, "GENERATED BY DEFAULT AS IDENTITY", nullable=None)
+    return dict(translated.select("table_name", "definition").collect())

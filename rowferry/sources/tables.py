@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowferry.errors import SameTable
+from rowferry.functions.names import column
 
 type Facts = Mapping[str, Any]
 """JSON values kept with a table, such as a watermark or the last key copied."""
@@ -51,6 +52,13 @@ def key_slices(upper_keys: Sequence[int]) -> list[KeySlice]:
     return [KeySlice(number, after, upto) for number, (after, upto) in enumerate(bounds, 1)]
 
 
+def sketched_slices(rows: DataFrame, key: str, count: int) -> list[KeySlice]:
+    """Up to `count` slices with about the same number of rows, from one pass over the key."""
+    shares = [step / count for step in range(1, count + 1)]
+    ends = rows.select(column(key).alias("key")).approxQuantile("key", shares, 0.1 / count)
+    return key_slices(sorted({int(end) for end in ends}))
+
+
 class SourceTable(ABC):
     """A table that can be read."""
 
@@ -98,9 +106,9 @@ class TargetTable(SourceTable):
         """Declare a key that the rows have been checked to satisfy."""
         self.record(primary_key=list(columns))
 
-    def restart_identity(self, column: str, next_id: int) -> None:
+    def restart_identity(self, identity: str, next_id: int) -> None:
         """Set the value that the identity column hands out next."""
-        self.record(identity=column, next_id=next_id)
+        self.record(identity=identity, next_id=next_id)
 
 
 class Database[T: SourceTable](Protocol):

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from rowferry.functions.csv_decode import RecordLayout
 from rowferry.operators.changes import merge_changes
@@ -51,8 +50,7 @@ def load_deliveries(
     `accepted` remembers the sound deliveries, since an empty one wins without leaving a row. The
     target commits last, and the other two tables take a batch only once, so a replay is safe.
     """
-    lineage = StructType.fromDDL("file_id bigint, record_no int")
-    target.create_if_missing(StructType([*lineage, *layout.schema]))
+    target.create_if_missing(ParsedFiles.of(deliveries, layout).valid_rows().schema)
     accepted.create_if_missing(deliveries.select("file_id", *FILE).schema)
 
     def apply(batch: DataFrame, receipt: Facts) -> None:

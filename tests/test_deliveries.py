@@ -145,9 +145,11 @@ def test_a_stop_between_target_and_ledger_doubles_nothing(spark, target, monkeyp
         raise InterruptedError
 
     files, ledger = deliveries_of(spark, FILES), target.table("ledger")
+    monkeypatch.setattr("rowferry.operators.deliveries.FILES_PER_BATCH", 1)
     monkeypatch.setattr(ledger, "commit_added", stop)
     with pytest.raises(InterruptedError):
         LedgeredLoad(COMMENT_LAYOUT, target.table("rows"), ledger).run(files)
+    assert_rows(target.table("rows").read().select("id"), [(2,), (2,)])
     ledgered(target).run(files)
     assert_rows(target.table("rows").read().select("id"), [(2,), (2,), (3,)])
 
