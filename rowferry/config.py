@@ -1,16 +1,18 @@
 """A replication described in a TOML file: its two ends, its tables and how to load them."""
 
 import dataclasses
+import inspect
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowferry.errors import BadConfiguration
 from rowferry.plans.preflight import TableSpec, declared_spec
-from rowferry.plans.replicate import load_report, refresh_directly, refresh_through_csv
+from rowferry.plans.replicate import TableLoad, load_report, refresh_directly, refresh_through_csv
 from rowferry.plans.translate import translated_definitions
 from rowferry.plans.verify import verify_tables
 from rowferry.sources.jdbc import JdbcDatabase
@@ -37,30 +39,60 @@ class Replication:
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Self:
-        settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        source, target = (_database(spark, **settings[end]) for end in ("source", "target"))
-        tables = [_spec(source, name, given) for name, given in settings["tables"].items()]
-        if settings.get("translate_schema"):
-            target = dataclasses.replace(target, definitions=translated_definitions(source, tables))
-        return cls(source, target, tables, settings.get("load", {}))
+        try:
+            return cls.from_settings(spark, **tomllib.loads(Path(path).read_text(encoding="utf-8")))
+        except (OSError, tomllib.TOMLDecodeError, TypeError) as problem:
+            # A missing or misspelt setting shows up as a wrong keyword argument.
+            raise BadConfiguration(f"{path}: {problem}") from problem
+
+    @classmethod
+    def from_settings(
+        cls,
+        spark: SparkSession,
+        source: Mapping[str, Any],
+        target: Mapping[str, Any],
+        tables: Mapping[str, Mapping[str, Any]],
+        load: Mapping[str, Any] | None = None,
+        translate_schema: bool = False,
+    ) -> Self:
+        origin, destination = _database(spark, **source), _database(spark, **target)
+        if isinstance(destination, ParquetSource):
+            raise BadConfiguration("files can only be read; use parquet for a target")
+        specs = [_spec(origin, name, given) for name, given in tables.items()]
+        if translate_schema:
+            if not all(isinstance(end, JdbcDatabase) for end in (origin, destination)):
+                raise BadConfiguration("translate_schema needs a database at both ends")
+            definitions = translated_definitions(origin, specs)
+            destination = dataclasses.replace(destination, definitions=definitions)
+        replication = cls(origin, destination, specs, load or {})
+        inspect.signature(replication._refresh).bind_partial(**replication.options)
+        return replication
+
+    @property
+    def _refresh(self) -> Callable[..., list[TableLoad]]:
+        return refresh_through_csv if "staging_folder" in self.options else refresh_directly
 
     def run(self) -> DataFrame:
         """Refresh the target and report on each table."""
-        refresh = refresh_through_csv if "staging_folder" in self.options else refresh_directly
-        loads = refresh(source=self.source, target=self.target, tables=self.tables, **self.options)
+        loads = self._refresh(self.source, target=self.target, tables=self.tables, **self.options)
         return load_report(self.source.spark, loads)
 
     def verify(self) -> DataFrame:
         """Compare every row of the target with the source."""
-        lossless = self.options.get("lossless", False)
-        return verify_tables(self.source, self.target, self.tables, lossless=lossless)
+        tables, lossless = self.tables, self.options.get("lossless", False)
+        if self.options.get("skip_unloadable"):
+            tables = [spec for spec in tables if self.source.table(spec.name).exists()]
+        return verify_tables(self.source, self.target, tables, lossless=lossless)
 
 
 def _database(spark: SparkSession, kind: str, **arguments: Any) -> Database:
     if kind not in KINDS:
-        raise ValueError(f"kind must be one of {', '.join(KINDS)}, not {kind}")
+        raise BadConfiguration(f"kind must be one of {', '.join(KINDS)}, not {kind}")
     if variable := arguments.pop("password_variable", None):
-        arguments.setdefault("properties", {})["password"] = os.environ[variable]
+        if variable not in os.environ:
+            raise BadConfiguration(f"the environment variable {variable} is not set")
+        login = {"password": os.environ[variable]}
+        arguments["properties"] = {**arguments.get("properties", {}), **login}
     return KINDS[kind](spark, **arguments)
 
 

@@ -5,6 +5,10 @@ class ReplicationError(Exception):
     """Base class of every error that this library raises on purpose."""
 
 
+class BadConfiguration(ReplicationError):
+    """A replication's description cannot be read or makes no sense."""
+
+
 class MissingTable(ReplicationError):
     """A wanted table does not exist."""
 

@@ -47,6 +47,25 @@ def test_a_password_comes_from_the_environment(spark, tmp_path, monkeypatch):
     assert (options["user"], options["password"]) == ("someone", "not-real")
 
 
+@pytest.mark.parametrize(
+    "settings",
+    [
+        "not toml",
+        "tables = {}",
+        "tables = {}\ntarget = { kind = 'files', folder = 'b' }",
+        "tables = {}\ntarget = { kind = 'tape' }",
+        "tables = { t = { keys = [] } }\ntarget = { kind = 'parquet', folder = 'b' }",
+        "tables = {}\ntarget = { kind = 'parquet', folder = 'b' }\nload = { chunk_rows = 5 }",
+        "tables = {}\ntarget = { kind = 'parquet', folder = 'b' }\ntranslate_schema = true",
+    ],
+)
+def test_a_bad_description_is_refused_in_one_line(tmp_path, capsys, settings):
+    file = tmp_path / "bad.toml"
+    file.write_text(f"source = {{ kind = 'files', folder = 'a' }}\n{settings}")
+    assert main(["replicate", str(file)]) == 2
+    assert capsys.readouterr().err.startswith("BadConfiguration: ")
+
+
 def test_jobs_are_listed_and_run_by_name(spark, data_root, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "top_users_by_reputation" in capsys.readouterr().out
