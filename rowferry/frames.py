@@ -16,10 +16,15 @@ MAX_SPREAD_TASKS = 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name."""
+    """The rows of DataFrames that have the same columns, matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """The rows of DataFrames with different columns, to be combined by one aggregation."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def by_table(results: Mapping[str, DataFrame]) -> DataFrame:
     """Several tables' results in one report, each under its `table_name`."""
     return union_all(

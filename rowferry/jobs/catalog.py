@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.jobs.forum import CATALOG_COLUMNS, CATALOG_TABLES, Forum
-from rowferry.operators import dependencies, schema, statistics
+from rowferry.operators import ddl, dependencies, schema, statistics
 
 
 def inspect_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +38,17 @@ def catalog_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def translate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each source table's target definition, with and without identity and primary key."""
-    return schema.table_definitions(_columns(spark, data_dir), _tables(spark, data_dir))
+    return ddl.table_definitions(_columns(spark, data_dir), _tables(spark, data_dir))
 
 
 def deferred_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the statements that add keys and identity to bare tables after a bulk load."""
-    return schema.constraint_statements(_columns(spark, data_dir), _tables(spark, data_dir))
+    return ddl.constraint_statements(_columns(spark, data_dir), _tables(spark, data_dir))
 
 
 def foreign_key_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the statements that index the foreign keys after a load, so that joins stay fast."""
-    return schema.index_statements(_tables(spark, data_dir))
+    return ddl.index_statements(_tables(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the statements that bring each drifted target column back in line with its source."""
-    return schema.drift_statements(_columns(spark, data_dir))
+    return ddl.drift_statements(_columns(spark, data_dir))
 
 
 def migration_readiness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,11 +40,11 @@ def load_levels(tables: DataFrame) -> DataFrame:
         if unsettled in (0, before):
             break
         bounds = materialise(_substituted(bounds, summary))
-    parent_counts = links.groupBy(*TABLE).agg(F.count("*").cast("int").alias("parent_count"))
+    parent_counts = links.groupBy(*TABLE).agg(F.count_distinct("parent").alias("direct"))
     is_blocked = F.col("parents") > 0
     return summary.join(parent_counts, TABLE, "left").select(
         *TABLE,
-        F.coalesce("parent_count", F.lit(0)).alias("parent_count"),
+        F.coalesce("direct", F.lit(0)).cast("int").alias("parent_count"),
         F.when(~is_blocked, F.col("floor")).alias("load_level"),
         is_blocked.alias("is_blocked"),
     )
@@ -54,7 +54,8 @@ def cascade_reach(tables: DataFrame) -> DataFrame:
     """Each table with every other `emptied_table` that truncating it reaches, and the `distance`.
 
     Once all pairs up to some distance are known, those at exactly that distance are extended by
-    all known pairs, which gives every pair up to twice the distance.
+    all known pairs, which gives every pair up to twice the distance. Both sides of that join
+    are plain shuffles, so adaptive execution splits the partition of a hub table.
     """
     pair = ["db_name", "table_name", "emptied_table"]
     children = parent_links(tables).select("db_name", "parent", "table_name").toDF(*pair)

@@ -1,6 +1,6 @@
-"""Schema translation from SQL Server to PostgreSQL, for any number of databases at once.
+"""What the catalogs of SQL Server sources and PostgreSQL targets say, for many databases.
 
-The inputs are two catalogs that describe both sides. `columns` has one row per column, with the
+The inputs are two DataFrames that cover both sides. `columns` has one row per column, with the
 fields of `INFORMATION_SCHEMA.COLUMNS` and `is_identity`. `tables` has one row per table, with its
 `key_usage` and `partition_stats` as lists. Both name a table by `db_name`, `side`, `table_schema`
 and `table_name`, which are compared exactly. The only lists built here hold one table's columns.
@@ -9,13 +9,11 @@ and `table_name`, which are compared exactly. The only lists built here hold one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.frames import union_all
 from rowferry.functions import type_map
 from rowferry.functions.names import bracketed, double_quoted
 
 SOURCE_SCHEMA = "dbo"
 TARGET_SCHEMA = "public"
-IDENTITY_CLAUSE = "GENERATED ALWAYS AS IDENTITY"
 
 TABLE = ["db_name", "table_name"]
 _SOURCE_COLUMN = ["db_name", "table_schema", "table_name", "column_name"]
@@ -31,6 +29,12 @@ def in_target() -> Column:
     return (F.col("side") == "target") & (F.col("table_schema") == TARGET_SCHEMA)
 
 
+def in_column_order(**texts: Column) -> Column:
+    """An aggregate of one table's columns, by position and then name, with the given texts."""
+    named = (text.alias(name) for name, text in texts.items())
+    return F.sort_array(F.collect_list(F.struct("ordinal_position", "column_name", *named)))
+
+
 def column_lists(columns: DataFrame) -> DataFrame:
     """Every table's columns in order, quoted for its own side, and their declared types."""
     name = F.col("column_name")
@@ -40,7 +44,7 @@ def column_lists(columns: DataFrame) -> DataFrame:
     table = ["db_name", "side", "table_schema", "table_name"]
     return (
         columns.groupBy(*table)
-        .agg(_in_column_order(quoted=quoted, declared=declared).alias("columns"))
+        .agg(in_column_order(quoted=quoted, declared=declared).alias("columns"))
         .select(
             *table,
             F.size("columns").alias("column_count"),
@@ -72,7 +76,7 @@ def null_rules(columns: DataFrame) -> DataFrame:
 
 def generated_columns(columns: DataFrame) -> DataFrame:
     """Every column, marked if it is an identity or a sequence feeds it."""
-    kind = F.when(_is_identity(), "identity").when(
+    kind = F.when(type_map.is_identity(), "identity").when(
         F.col("column_default").startswith("nextval"), "sequence"
     )
     return columns.select(
@@ -107,38 +111,6 @@ def primary_keys(tables: DataFrame) -> DataFrame:
     )
 
 
-def column_definitions(
-    columns: DataFrame, identity: str = IDENTITY_CLAUSE, nullable: str | None = "NULL"
-) -> DataFrame:
-    """Each table's columns in the target's terms, with (`definition`) and without identity.
-
-    `identity` and `nullable` are the clauses for such columns. Standard SQL lacks the latter.
-    """
-    typed = F.concat_ws(" ", double_quoted(F.col("column_name")), type_map.target_type())
-    null_rule = F.when(type_map.keeps_not_null(), "NOT NULL").otherwise(nullable)
-    listed = _in_column_order(
-        full=F.concat_ws(" ", typed, F.when(_is_identity(), identity), null_rule),
-        bare=F.concat_ws(" ", typed, null_rule),
-    )
-    return columns.groupBy(*TABLE).agg(
-        F.array_join(listed["full"], ", ").alias("definition"),
-        F.array_join(listed["bare"], ", ").alias("bare_definition"),
-    )
-
-
-def table_definitions(columns: DataFrame, tables: DataFrame) -> DataFrame:
-    """Every replicated table's target `definition`, and a `bare_definition` for bulk loads.
-
-    The bare one has no identity and no key; `constraint_statements` adds them after the load.
-    """
-    key = F.concat(F.lit("PRIMARY KEY ("), "key_columns", F.lit(")"))
-    return (
-        column_definitions(columns.where(in_source()))
-        .join(primary_keys(tables.where(in_source())), TABLE, "left")
-        .select(*TABLE, F.concat_ws(", ", "definition", key).alias("definition"), "bare_definition")
-    )
-
-
 def foreign_keys(tables: DataFrame) -> DataFrame:
     """Every replicated table's foreign keys, as `ref_table` and quoted `key_columns`."""
     return (
@@ -151,45 +123,6 @@ def foreign_keys(tables: DataFrame) -> DataFrame:
     )
 
 
-def constraint_statements(columns: DataFrame, tables: DataFrame) -> DataFrame:
-    """The statements that finish bare tables: primary keys, then identity, then foreign keys."""
-    keyed = primary_keys(tables.where(in_source())).dropna(subset="key_columns")
-    identities = columns.where(in_source() & _is_identity())
-    name, parent = double_quoted(F.col("column_name")), double_quoted(F.col("ref_table"))
-    key = F.col("key_columns")
-    phases = [
-        (keyed, alter_table("ADD PRIMARY KEY (%s)", key)),
-        (identities, alter_table(f"ALTER COLUMN %s ADD {IDENTITY_CLAUSE}", name)),
-        (foreign_keys(tables), alter_table("ADD FOREIGN KEY (%s) REFERENCES %s", key, parent)),
-    ]
-    return union_all(
-        subjects.select(*TABLE, statement.alias("statement"), F.lit(phase).alias("phase"))
-        for phase, (subjects, statement) in enumerate(phases, 1)
-    ).distinct()
-
-
-def index_statements(tables: DataFrame) -> DataFrame:
-    """A `CREATE INDEX` statement for each foreign key whose columns do not lead the primary key."""
-    primary = primary_keys(tables.where(in_source())).withColumnRenamed("key_columns", "primary")
-    separator = F.lit(", ")
-    is_covered = F.concat("primary", separator).startswith(F.concat("key_columns", separator))
-    table = double_quoted(F.col("table_name"))
-    statement = F.format_string("CREATE INDEX ON %s (%s)", table, "key_columns")
-    return (
-        foreign_keys(tables)
-        .join(primary, TABLE, "left")
-        .where(~is_covered.eqNullSafe(True))
-        .select(*TABLE, statement.alias("statement"))
-        .distinct()
-    )
-
-
-def alter_table(change: str, *arguments: Column) -> Column:
-    """An `ALTER TABLE` statement for the row's `table_name`; `change` is a format string."""
-    table = double_quoted(F.col("table_name"))
-    return F.format_string(f"ALTER TABLE %s {change}", table, *arguments)
-
-
 def drifted_columns(columns: DataFrame) -> DataFrame:
     """The columns of tables on both sides whose target definition no longer fits the source.
 
@@ -227,22 +160,6 @@ def drifted_columns(columns: DataFrame) -> DataFrame:
     )
 
 
-def drift_statements(columns: DataFrame) -> DataFrame:
-    """For each drifted column, the `statement` that lets the target take the source's rows again.
-
-    No column is dropped: one that the source has lost only stops being required.
-    """
-    name, wanted, drift = double_quoted(F.col("column_name")), F.col("wanted_type"), F.col("drift")
-    retyped = alter_table("ALTER COLUMN %s TYPE %s USING %s::%s", name, wanted, name, wanted)
-    statement = (
-        F.when(drift == "added", alter_table("ADD COLUMN %s %s", name, wanted))
-        .when(drift == "type", retyped)
-        .when(drift == "size", alter_table("ALTER COLUMN %s TYPE %s", name, wanted))
-        .otherwise(alter_table("ALTER COLUMN %s DROP NOT NULL", name))
-    )
-    return drifted_columns(columns).withColumn("statement", statement).drop("wanted_type")
-
-
 def readiness(columns: DataFrame, tables: DataFrame, max_name_bytes: int = 63) -> DataFrame:
     """For each source database, what would not survive replication as it is."""
     spellings = (
@@ -275,21 +192,12 @@ def readiness(columns: DataFrame, tables: DataFrame, max_name_bytes: int = 63) -
     return databases.withColumn("is_ready", obstacles == 0)
 
 
-def _is_identity() -> Column:
-    return F.col("is_identity") == 1
-
-
 def _is_primary(entry: Column) -> Column:
     """By the constraint's type, or by its name in catalogs that record no type."""
     by_name = entry["constraint_name"].startswith("PK") & (entry["constraint_name"] != "PK")
     return F.coalesce(entry["constraint_type"] == "PRIMARY KEY", by_name, F.lit(False))
 
 
-def _in_column_order(**texts: Column) -> Column:
-    named = (text.alias(name) for name, text in texts.items())
-    return F.sort_array(F.collect_list(F.struct("ordinal_position", "column_name", *named)))
-
-
 def _key_list(entries: Column) -> Column:
     """The entries' quoted columns by position, unknown positions last, then by name."""
 

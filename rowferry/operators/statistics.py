@@ -12,22 +12,26 @@ TABLE_INDEXES = (0, 1)
 CHUNKS_PER_BLOCK = 4_096
 
 
-def table_sizes(tables: DataFrame, belongs: Column, name: str = "size") -> DataFrame:
-    """The rows of each chosen table according to its statistics, null if they do not say."""
+def table_size() -> Column:
+    """A table's rows according to its statistics, null if they do not say."""
 
     def add(total: Column, entry: Column) -> Column:
         rows = F.when(entry["index_id"].isin(*TABLE_INDEXES), entry["row_count"])
         return F.coalesce(total + rows, total, rows)
 
-    size = F.aggregate("partition_stats", F.lit(None).cast("bigint"), add)
-    return tables.where(belongs).select(*TABLE, size.alias(name))
+    return F.aggregate("partition_stats", F.lit(None).cast("bigint"), add)
+
+
+def source_sizes(tables: DataFrame) -> DataFrame:
+    """The `size` of each replicated table."""
+    return tables.where(in_source()).select(*TABLE, table_size().alias("size"))
 
 
 def database_sizes(tables: DataFrame) -> DataFrame:
     """Each source database's tables, total rows and largest table."""
     largest_first = F.when(F.col("size").isNotNull(), F.struct(-F.col("size"), "table_name"))
     return (
-        table_sizes(tables, in_source())
+        source_sizes(tables)
         .groupBy("db_name")
         .agg(
             F.count("*").alias("table_count"),
@@ -45,7 +49,7 @@ def planned_chunks(tables: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame
     row_offset = F.col("chunk_no") * chunk_rows
     # Chunks are listed block by block, so that one huge table is shared among many tasks.
     return (
-        table_sizes(tables, in_source())
+        source_sizes(tables)
         .withColumn("size", F.greatest("size", F.lit(0)))
         .withColumn("chunks", chunks)
         .withColumn("block", F.explode(F.expr(f"sequence(0L, chunks - 1, {CHUNKS_PER_BLOCK})")))
@@ -63,18 +67,26 @@ def planned_chunks(tables: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame
 
 def reconciled_counts(tables: DataFrame) -> DataFrame:
     """Every table's rows on both sides, with `difference`, `percent_loaded` and `status`."""
-    sources = table_sizes(tables, in_source(), "source_rows").withColumn("in_source", F.lit(True))
-    targets = table_sizes(tables, in_target(), "target_rows").withColumn("in_target", F.lit(True))
+    sides = (
+        tables.where(in_source() | in_target())
+        .groupBy(*TABLE)
+        .agg(
+            F.bool_or(in_source()).alias("in_source"),
+            F.bool_or(in_target()).alias("in_target"),
+            F.sum(F.when(in_source(), table_size())).alias("source_rows"),
+            F.sum(F.when(in_target(), table_size())).alias("target_rows"),
+        )
+    )
     difference = F.col("target_rows") - F.col("source_rows")
     status = (
-        F.when(F.col("in_target").isNull(), "missing")
-        .when(F.col("in_source").isNull(), "extra")
+        F.when(~F.col("in_target"), "missing")
+        .when(~F.col("in_source"), "extra")
         .when(difference.isNull(), "unknown")
         .when(difference == 0, "match")
         .when(difference < 0, "short")
         .otherwise("over")
     )
-    return sources.join(targets, TABLE, "full").select(
+    return sides.select(
         *TABLE,
         "source_rows",
         "target_rows",
@@ -86,8 +98,9 @@ def reconciled_counts(tables: DataFrame) -> DataFrame:
 
 def against_expected(counts: DataFrame, tables: DataFrame, db_name: str) -> DataFrame:
     """Exact `row_count`s by `table_name` next to what one source database's statistics expect."""
-    expected = table_sizes(tables, in_source() & (F.col("db_name") == db_name), "expected_rows")
-    return counts.join(expected.drop("db_name"), "table_name", "left").withColumns(
+    sizes = source_sizes(tables).where(F.col("db_name") == db_name)
+    expected = sizes.select("table_name", F.col("size").alias("expected_rows"))
+    return counts.join(expected, "table_name", "left").withColumns(
         {
             "difference": F.col("row_count") - F.col("expected_rows"),
             "ratio": F.try_divide("row_count", "expected_rows"),

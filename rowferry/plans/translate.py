@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from rowferry.frames import small_frame
-from rowferry.operators.schema import column_definitions
+from rowferry.operators.ddl import column_definitions
 from rowferry.plans.preflight import TableSpec
 from rowferry.sources.jdbc import JdbcDatabase
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from rowferry.frames import small_frame
+from rowferry.frames import small_frame, stack
 from rowferry.functions.names import column
 from rowferry.functions.values import floor_wall_clock
 from rowferry.operators.lookup import Lookup
@@ -57,8 +57,7 @@ def track_lag(feed: DataFrame, metrics: ParquetTable) -> DataStreamWriter:
         )
         count, late, total = F.sum("changes"), F.sum("late_changes"), F.sum("total_lag_seconds")
         hours = (
-            metrics.read()
-            .unionByName(added, allowMissingColumns=True)
+            stack(metrics.read(), added)
             .groupBy("hour_start")
             .agg(
                 count.alias("changes"),
@@ -111,9 +110,7 @@ def track_progress(
         )
         arrived = batch.where("is_range").select("partition_num", "arrived_rows")
         return (
-            progress.read()
-            .unionByName(loaded, allowMissingColumns=True)
-            .unionByName(arrived, allowMissingColumns=True)
+            stack(progress.read(), loaded, arrived)
             .groupBy("partition_num")
             .agg(
                 F.max("expected_rows").alias("expected_rows"),

@@ -10,12 +10,12 @@ from rowferry.frames import small_frame
 from rowferry.functions.csv_decode import RecordLayout, parse_records
 from rowferry.jobs.forum import COMMENT_LAYOUT
 from rowferry.operators.deliveries import (
-    LedgeredLoad,
     audit_exports,
     load_sound_files,
     load_valid_records,
     upsert_sound_files,
 )
+from rowferry.operators.ledger import LedgeredLoad
 from tests.support import assert_rows, comment, deliveries_of, rows_of
 
 
@@ -145,7 +145,7 @@ def test_a_stop_between_target_and_ledger_doubles_nothing(spark, target, monkeyp
         raise InterruptedError
 
     files, ledger = deliveries_of(spark, FILES), target.table("ledger")
-    monkeypatch.setattr("rowferry.operators.deliveries.FILES_PER_BATCH", 1)
+    monkeypatch.setattr("rowferry.operators.ledger.FILES_PER_BATCH", 1)
     monkeypatch.setattr(ledger, "commit_added", stop)
     with pytest.raises(InterruptedError):
         LedgeredLoad(COMMENT_LAYOUT, target.table("rows"), ledger).run(files)

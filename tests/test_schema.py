@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from rowferry.frames import small_frame
 from rowferry.functions.type_map import TARGET_TYPES
-from rowferry.operators import schema, statistics
+from rowferry.operators import ddl, schema, statistics
 from tests.support import assert_rows
 
 # A source type with its length, precision and scale; its target type; whether NOT NULL is kept.
@@ -97,7 +97,7 @@ def test_definitions_and_statements_quote_and_order_their_columns(spark):
         ],
     )
     assert_rows(
-        schema.table_definitions(columns, tables).select("definition", "bare_definition"),
+        ddl.table_definitions(columns, tables).select("definition", "bare_definition"),
         [
             (
                 '"Id" INTEGER GENERATED ALWAYS AS IDENTITY NOT NULL, "A ""b""" TEXT NULL, '
@@ -107,7 +107,7 @@ def test_definitions_and_statements_quote_and_order_their_columns(spark):
         ],
     )
     assert_rows(
-        schema.constraint_statements(columns, tables).select("phase", "statement"),
+        ddl.constraint_statements(columns, tables).select("phase", "statement"),
         [
             (1, 'ALTER TABLE "t" ADD PRIMARY KEY ("Id", "A ""b""")'),
             (2, 'ALTER TABLE "t" ALTER COLUMN "Id" ADD GENERATED ALWAYS AS IDENTITY'),
@@ -115,7 +115,7 @@ def test_definitions_and_statements_quote_and_order_their_columns(spark):
             (3, 'ALTER TABLE "t" ADD FOREIGN KEY ("Id") REFERENCES "q"'),
         ],
     )
-    assert_rows(schema.index_statements(tables), [("db", "t", 'CREATE INDEX ON "t" ("A ""b""")')])
+    assert_rows(ddl.index_statements(tables), [("db", "t", 'CREATE INDEX ON "t" ("A ""b""")')])
 
 
 def test_each_kind_of_drift_gets_its_statement(spark):
@@ -139,7 +139,7 @@ def test_each_kind_of_drift_gets_its_statement(spark):
         "stricter": 'ALTER COLUMN "optional" DROP NOT NULL',
     }
     assert_rows(
-        schema.drift_statements(columns_of(spark, columns)).select("drift", "statement"),
+        ddl.drift_statements(columns_of(spark, columns)).select("drift", "statement"),
         [(drift, f'ALTER TABLE "t" {change}') for drift, change in changes.items()],
     )
 
