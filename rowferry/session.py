@@ -12,10 +12,13 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Rows reach a partitioned write chunk after chunk, so a few open files spare it a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A source table is often one file, whose row groups should still be read side by side.
     "spark.sql.files.openCostInBytes": "1m",
     # A replication runs many short plans, whose generated code should be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never compiles a larger method, which parsing a wide table would otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for each expression dominates planning time on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
