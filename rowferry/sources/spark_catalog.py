@@ -2,13 +2,14 @@
 
 import json
 import threading
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rowferry.errors import MissingTable
-from rowferry.frames import small_frame
+from rowferry.errors import MissingTable, reconcile
+from rowferry.frames import count_each, small_frame
 from rowferry.functions.names import spark_name
 from rowferry.sources.tables import Audit, Facts, KeySlice, TargetTable, accept
 from rowferry.workspace import materialise
@@ -36,22 +37,30 @@ class CatalogTable(TargetTable):
 
     def __init__(self, spark: SparkSession, sql_name: str):
         self.spark = spark
-        self.location = sql_name
+        self._sql_name = sql_name
         self._lock = threading.RLock()
 
+    @cached_property
+    def location(self) -> str:
+        """The table's folder if it has one, which stays the same under every name for it."""
+        if not self.exists():
+            return self._sql_name
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name}").collect()
+        return {name: value for name, value, _ in details}.get("Location", self._sql_name)
+
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.location)
+        return self.spark.catalog.tableExists(self._sql_name)
 
     def read(self) -> DataFrame:
         if not self.exists():
-            raise MissingTable(self.location)
-        return self.spark.table(self.location)
+            raise MissingTable(self._sql_name)
+        return self.spark.table(self._sql_name)
 
     @property
     def facts(self) -> Facts:
         if not self.exists():
             return {}
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.location}")
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self._sql_name}")
         stored = properties.where(properties["key"] == _FACTS_PROPERTY).first()
         return json.loads(stored["value"]) if stored else {}
 
@@ -63,16 +72,17 @@ class CatalogTable(TargetTable):
         staged = materialise(rows)
         facts = audit(staged) or {}
         if recreate or not self.exists():
-            staged.write.saveAsTable(self.location, mode="overwrite")
+            staged.write.saveAsTable(self._sql_name, mode="overwrite")
         else:
             self._insert(staged, overwrite=True)
+        reconcile(f"rows stored in {self._sql_name}", *count_each(staged, self.read()))
         self._set_facts(facts)
 
     def truncate(self, schema: StructType, **facts: Any) -> None:
         if self.exists():
-            self.spark.sql(f"TRUNCATE TABLE {self.location}")
+            self.spark.sql(f"TRUNCATE TABLE {self._sql_name}")
         else:
-            small_frame(self.spark, [], schema).write.saveAsTable(self.location)
+            small_frame(self.spark, [], schema).write.saveAsTable(self._sql_name)
         self._set_facts(facts)
 
     def load_slice(self, rows: DataFrame, key: str, part: KeySlice, audit: Audit) -> None:
@@ -85,10 +95,10 @@ class CatalogTable(TargetTable):
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         in_table_order = rows.selectExpr(*(spark_name(name) for name in self.read().columns))
-        in_table_order.write.insertInto(self.location, overwrite)
+        in_table_order.write.insertInto(self._sql_name, overwrite)
 
     def _set_facts(self, facts: Facts) -> None:
         value = json.dumps(dict(facts)).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"ALTER TABLE {self.location} SET TBLPROPERTIES ('{_FACTS_PROPERTY}' = '{value}')"
+            f"ALTER TABLE {self._sql_name} SET TBLPROPERTIES ('{_FACTS_PROPERTY}' = '{value}')"
         )
