@@ -191,8 +191,11 @@ def flag_orphans(rows: DataFrame, flags: Mapping[str, tuple[str, DataFrame]]) ->
         missing = values.join(parent_keys.toDF(name), [name], "left_anti")
         return Lookup(materialise(missing).withColumn(flag, F.lit(True)), [name])
 
-    flagged = rows
+    flagged, was_shuffled = rows, False
     for lookup in concurrently(rows.sparkSession, dangling, flags):
+        if not lookup.fits_broadcast:
+            # Such a join reads its rows more than once, which must not repeat an earlier one.
+            flagged, was_shuffled = materialise(flagged) if was_shuffled else flagged, True
         flagged = lookup.attach(flagged)
     return flagged.withColumns({flag: column(flag).isNotNull() for flag in flags})
 

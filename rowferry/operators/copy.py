@@ -128,19 +128,21 @@ def reload_month(rows: DataFrame, target: ParquetTable, moment: str, month: str)
 def copy_without_orphans(
     rows: DataFrame,
     flags: Mapping[str, tuple[str, DataFrame]],
-    target: TargetTable,
+    target: ParquetTable,
     quarantine: TargetTable,
 ) -> None:
-    """Load the rows whose parents all exist, and quarantine the rest with their `flag_orphans`."""
-    flagged = flag_orphans(rows, flags)
-    is_orphan = reduce(or_, (column(flag) for flag in flags))
-    quarantine.replace(flagged.where(is_orphan))
-
-    def adds_up(stored: DataFrame) -> None:
-        read, loaded, set_aside = count_each(rows, stored, quarantine.read())
-        reconcile(f"rows loaded or quarantined for {target.location}", read, loaded + set_aside)
+    """Load the rows whose parents all exist, and quarantine the rest with their `flag_orphans`.
 
-    target.replace(flagged.where(~is_orphan).drop(*flags), audit=adds_up)
+    One pass writes both kinds into separate folders, and only the orphans are then copied again.
+    """
+    is_orphan = reduce(or_, (column(flag) for flag in flags)).cast("int")
+    sorted_out = flag_orphans(rows, flags).withColumn("__orphan", is_orphan)
+    staged = target.stage(sorted_out, [*flags, "__orphan"], partition_by="__orphan")
+    whole, orphans = staged.partition(0), staged.partition(1)
+    quarantine.replace(target.open(orphans, *flags))
+    read, loaded, set_aside = count_each(rows, target.open(whole), quarantine.read())
+    reconcile(f"rows loaded or quarantined for {target.location}", read, loaded + set_aside)
+    target.commit(whole)
 
 
 def _stage_months(rows: DataFrame, target: ParquetTable, moment: str) -> Contents:

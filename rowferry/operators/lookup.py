@@ -35,6 +35,12 @@ class Lookup:
         """The number of entries."""
         return self._measured["entries"]
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether joins need no shuffle. Nested values are not measured, and so never fit."""
+        is_flat = all(isinstance(field.dataType, AtomicType) for field in self._entries.schema)
+        return is_flat and self._measured["bytes"] <= BROADCAST_BYTES
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Every row with the other columns of its entry, null where it has none."""
         return self._join(rows, "left")
@@ -68,13 +74,9 @@ class Lookup:
             F.max(key).alias("high"),
         ).first()
 
-    def _fits_broadcast(self) -> bool:
-        is_flat = all(isinstance(field.dataType, AtomicType) for field in self._entries.schema)
-        return is_flat and self._measured["bytes"] <= BROADCAST_BYTES
-
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         entries, on = self._entries, self._on
-        if self._fits_broadcast():
+        if self.fits_broadcast:
             joined = rows.join(F.broadcast(entries), on, how)
         elif hot_hashes := self._hot_hashes(rows):
             is_hot = self._key_hash().isin(hot_hashes)
