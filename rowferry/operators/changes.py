@@ -35,7 +35,7 @@ def store_snapshot(table: ParquetTable, snapshot: DataFrame, keep_deleted: bool)
 
 def merge_changes(table: ParquetTable, feed: DataFrame, key: str, **facts: Any) -> None:
     """Let each key's newest change decide its row, unless the table has seen a newer one."""
-    names = table.read().columns
+    names = table.schema.names
     is_delete = F.col("op") == DELETE_OP
     values = (name for name in names if name not in (key, DELETED, SEQUENCE))
     as_rows = feed.select(

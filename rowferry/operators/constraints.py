@@ -193,10 +193,11 @@ def flag_orphans(rows: DataFrame, flags: Mapping[str, tuple[str, DataFrame]]) ->
 
     flagged, was_shuffled = rows, False
     for lookup in concurrently(rows.sparkSession, dangling, flags):
-        if not lookup.fits_broadcast:
-            # Such a join reads its rows more than once, which must not repeat an earlier one.
-            flagged, was_shuffled = materialise(flagged) if was_shuffled else flagged, True
+        if was_shuffled and not lookup.fits_broadcast:
+            # Such a join reads its rows more than once, which must not repeat the earlier one.
+            flagged = materialise(flagged)
         flagged = lookup.attach(flagged)
+        was_shuffled |= not lookup.fits_broadcast
     return flagged.withColumns({flag: column(flag).isNotNull() for flag in flags})
 
 

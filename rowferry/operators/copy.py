@@ -90,7 +90,7 @@ def copy_between_databases(source: JdbcTable, target: JdbcTable, key: str, range
     planned = balanced_ranges(keys, key, ranges)
     rows = source.read_slices(key, key_slices([key_range.max_id for key_range in planned]))
     if target.exists():
-        rows = align(rows, target.read().schema)
+        rows = align(rows, target.schema)
     return copy_rows(normalise(rows), target, source_rows=keys.count())
 
 

@@ -126,7 +126,7 @@ def sync_since_watermark(
             for name in change_times
         )
         source = source.where(reduce(or_, is_recent))
-    actions = upsert(table, normalise(align(source, table.read().schema)), key)
+    actions = upsert(table, normalise(align(source, table.schema)), key)
     table.record(watermark=_latest_change(table, change_times))
     return actions
 

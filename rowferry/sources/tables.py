@@ -73,8 +73,12 @@ class SourceTable(ABC):
     def read(self) -> DataFrame:
         """All rows, with the columns and types that the table has now."""
 
+    @property
+    def schema(self) -> StructType:
+        return self.read().schema
+
     def scan(self, key: str) -> DataFrame:
-        """All rows, read by many tasks. Stores that cannot split a table themselves use `key`."""
+        """All rows in tasks of even size. Stores that cannot split a table themselves use `key`."""
         return self.read()
 
 

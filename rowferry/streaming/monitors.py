@@ -41,7 +41,8 @@ def track_lag(feed: DataFrame, metrics: ParquetTable) -> DataStreamWriter:
     """
     metrics.create_if_missing(StructType.fromDDL(_LAG_SCHEMA))
     seconds = (F.col("captured_at") - F.col("committed_at")).cast("decimal(18,6)")
-    changes = _stamped(feed).groupBy("change_seq").agg(
+    copies = _stamped(feed).groupBy("change_seq")
+    changes = copies.agg(
         F.min(floor_wall_clock(F.col("committed_at"), _HOUR_SECONDS)).alias("hour_start"),
         F.min(F.greatest(seconds, F.lit(0))).alias("lag"),
         _is_first_seen().alias("is_new"),
