@@ -21,7 +21,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         return options.command(options)
     except ReplicationError as refusal:
-        print(f"{type(refusal).__name__}: {refusal}", file=sys.stderr)
+        notes = getattr(refusal, "__notes__", ())
+        print(f"{type(refusal).__name__}: {refusal}", *notes, sep="\n", file=sys.stderr)
         return 2
 
 

@@ -67,10 +67,13 @@ def spread(scan: DataFrame) -> DataFrame:
 def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit the Spark jobs of independent items side by side and return the results in order.
 
-    Every item runs to its end even if another fails; the first failure is raised afterwards.
+    Every item runs to its end. The first failure is raised afterwards, with notes on the others.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    failures = [failure for future in futures if (failure := future.exception())]
+    for other in failures[1:]:
+        failures[0].add_note(f"also failed: {other}")
     return [future.result() for future in futures]
 
 

@@ -9,7 +9,8 @@ WITH events AS (
 ),
 effective AS (
     SELECT * FROM events
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY user_id ORDER BY change_seq NULLS FIRST)
+    QUALIFY state IS DISTINCT FROM lag(state)
+        OVER (PARTITION BY user_id ORDER BY change_seq NULLS FIRST)
 )
 SELECT user_id, (count(state) OVER history)::INT AS version_no,
        state.display_name, state.reputation, state.location, valid_from,

@@ -6,7 +6,8 @@ WITH
                AS not_null,
            if(c.data_type = 'VARCHAR' AND character_maximum_length > 0,
               coalesce(length(cell) > character_maximum_length, false), NULL) AS max_length,
-           CASE lower(t.data_type) WHEN 'smallint' THEN 32768 WHEN 'integer' THEN 2147483648 END AS bound,
+           CASE lower(t.data_type) WHEN 'smallint' THEN 32768 WHEN 'integer' THEN 2147483648 END
+               AS bound,
            if(c.data_type LIKE '%INT%' AND bound IS NOT NULL,
               coalesce(try_cast(cell AS BIGINT) NOT BETWEEN -bound AND bound - 1, false), NULL)
                AS int_range

@@ -1,16 +1,20 @@
 WITH relationships(child_table, child_column, parent_table, used) AS (
     SELECT 'forum_posts', 'user_id', 'forum_users', list(user_id) FROM forum_posts
     UNION ALL SELECT 'forum_posts', 'parent_id', 'forum_posts', list(parent_id) FROM forum_posts
-    UNION ALL SELECT 'forum_posts', 'post_type_id', 'post_types', list(post_type_id) FROM forum_posts
+    UNION ALL SELECT 'forum_posts', 'post_type_id', 'post_types', list(post_type_id)
+    FROM forum_posts
     UNION ALL SELECT 'forum_comments', 'user_id', 'forum_users', list(user_id) FROM forum_comments
     UNION ALL SELECT 'forum_comments', 'post_id', 'forum_posts', list(post_id) FROM forum_comments
     UNION ALL SELECT 'forum_votes', 'user_id', 'forum_users', list(user_id) FROM forum_votes
     UNION ALL SELECT 'forum_votes', 'post_id', 'forum_posts', list(post_id) FROM forum_votes
-    UNION ALL SELECT 'forum_votes', 'vote_type_id', 'vote_types', list(vote_type_id) FROM forum_votes
+    UNION ALL SELECT 'forum_votes', 'vote_type_id', 'vote_types', list(vote_type_id)
+    FROM forum_votes
     UNION ALL SELECT 'forum_badges', 'user_id', 'forum_users', list(user_id) FROM forum_badges
     UNION ALL SELECT 'forum_links', 'post_id', 'forum_posts', list(post_id) FROM forum_links
-    UNION ALL SELECT 'forum_links', 'related_post_id', 'forum_posts', list(related_post_id) FROM forum_links
-    UNION ALL SELECT 'forum_links', 'link_type_id', 'link_types', list(link_type_id) FROM forum_links
+    UNION ALL SELECT 'forum_links', 'related_post_id', 'forum_posts', list(related_post_id)
+    FROM forum_links
+    UNION ALL SELECT 'forum_links', 'link_type_id', 'link_types', list(link_type_id)
+    FROM forum_links
 ),
 parents(parent_table, id) AS (
     SELECT 'forum_users', id FROM forum_users

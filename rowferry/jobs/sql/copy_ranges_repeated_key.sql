@@ -10,9 +10,12 @@ tiled AS (
     UNION ALL
     SELECT *, 1 FROM split_keys WHERE split_key IS NULL
 ),
-bounds AS (SELECT table_name, tile AS partition_num, max(split_key) AS upper_key FROM tiled GROUP BY ALL),
+bounds AS (
+    SELECT table_name, tile AS partition_num, max(split_key) AS upper_key FROM tiled GROUP BY ALL
+),
 carried AS (
-    SELECT table_name, split_key, min(tile) AS partition_num, count(*) AS copies FROM tiled GROUP BY ALL
+    SELECT table_name, split_key, min(tile) AS partition_num, count(*) AS copies
+    FROM tiled GROUP BY ALL
 )
 SELECT table_name, partition_num, upper_key,
        coalesce(sum(copies), 0)::BIGINT AS target_rows,

@@ -3,7 +3,8 @@ WITH
 , exported(table_name) AS (VALUES ('forum_votes'), ('forum_posts'), ('forum_comments')),
 chunked AS (
     SELECT *,
-           ((row_number() OVER (PARTITION BY table_name ORDER BY id) - 1) // 500000)::INT AS chunk_no,
+           ((row_number() OVER (PARTITION BY table_name ORDER BY id) - 1) // 500000)::INT
+               AS chunk_no,
            count(*) OVER (PARTITION BY table_name) > 500000 AS is_split
     FROM exported LEFT JOIN csv_records USING (table_name)
 )

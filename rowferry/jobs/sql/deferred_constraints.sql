@@ -5,7 +5,8 @@ WITH
     FROM primary_keys
     UNION ALL
     SELECT db_name, table_schema, table_name,
-           'ALTER COLUMN "' || replace(column_name, '"', '""') || '" ADD GENERATED ALWAYS AS IDENTITY', 2
+           'ALTER COLUMN "' || replace(column_name, '"', '""')
+               || '" ADD GENERATED ALWAYS AS IDENTITY', 2
     FROM catalog_columns
     WHERE side = 'source' AND is_identity = 1
     UNION ALL

@@ -6,7 +6,9 @@ WITH
     WHERE created_at IS NOT NULL
     GROUP BY ALL
 ),
-months AS (SELECT table_name, unnest(range(min(x), max(x) + 1)) AS x FROM counted GROUP BY table_name),
+months AS (
+    SELECT table_name, unnest(range(min(x), max(x) + 1)) AS x FROM counted GROUP BY table_name
+),
 lines AS (
     SELECT table_name, sum(y) AS present, avg(x) AS mean_x, avg(coalesce(y, 0)) AS mean_y,
            max(x) AS last_x, if(count(*) > 1, regr_slope(coalesce(y, 0), x), 0) AS slope,

@@ -1,6 +1,8 @@
 WITH RECURSIVE
 -- include table_paths
-, on_cycles AS (SELECT DISTINCT db_name, ancestor, true AS on_cycle FROM paths WHERE ancestor = descendant),
+, on_cycles AS (
+    SELECT DISTINCT db_name, ancestor, true AS on_cycle FROM paths WHERE ancestor = descendant
+),
 ancestry AS (
     SELECT db_name, descendant AS table_name, count(*) FILTER (steps = 1) AS parents,
            max(steps) AS longest, bool_or(on_cycle) AS blocked

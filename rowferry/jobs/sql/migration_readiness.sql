@@ -3,7 +3,8 @@ WITH
 ,
 -- include key_entries
 , keyed AS (
-    SELECT DISTINCT db_name, table_schema, table_name, true AS has_key FROM key_entries WHERE is_primary
+    SELECT DISTINCT db_name, table_schema, table_name, true AS has_key
+    FROM key_entries WHERE is_primary
 ),
 described AS (
     SELECT *, count(*) OVER (PARTITION BY db_name, table_name, lower(column_name)) > 1 AS clashes

@@ -9,5 +9,6 @@ contents(is_refused, target_rows, target_ids) AS (
     UNION ALL
     SELECT false, count(*), count(DISTINCT id) FROM replica_posts
 )
-SELECT on_violation, outcome, (SELECT count(*) FROM repeated) AS duplicate_keys, target_rows, target_ids
+SELECT on_violation, outcome, (SELECT count(*) FROM repeated) AS duplicate_keys, target_rows,
+       target_ids
 FROM outcomes JOIN contents ON is_refused = (outcome = 'refused')

@@ -3,9 +3,11 @@ WITH
 , pairs AS (
     SELECT id, s.id IS NOT NULL AS in_source, r.id IS NOT NULL AS in_replica,
            [if(s.body IS DISTINCT FROM nullif(r.body, ''), 'body', NULL),
-            if(s.created_at IS DISTINCT FROM date_trunc('second', r.created_at), 'created_at', NULL),
+            if(s.created_at IS DISTINCT FROM date_trunc('second', r.created_at), 'created_at',
+                NULL),
             if(s.is_closed IS DISTINCT FROM r.is_closed, 'is_closed', NULL),
-            if(s.modified_at IS DISTINCT FROM date_trunc('second', r.modified_at), 'modified_at', NULL),
+            if(s.modified_at IS DISTINCT FROM date_trunc('second', r.modified_at), 'modified_at',
+                NULL),
             if(s.parent_id IS DISTINCT FROM r.parent_id, 'parent_id', NULL),
             if(s.post_type_id IS DISTINCT FROM r.post_type_id, 'post_type_id', NULL),
             if(s.score IS DISTINCT FROM r.score, 'score', NULL),

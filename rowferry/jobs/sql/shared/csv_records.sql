@@ -26,7 +26,8 @@ csv_fields(table_name, id, fields) AS (
 csv_records AS (
     SELECT table_name, id,
            array_to_string(
-               [if(regexp_matches(f, '[,"\r\n]'), '"' || replace(f, '"', '""') || '"', coalesce(f, ''))
+               [if(regexp_matches(f, '[,"\r\n]'), '"' || replace(f, '"', '""') || '"',
+                   coalesce(f, ''))
                 FOR f IN fields],
                ','
            ) AS record,

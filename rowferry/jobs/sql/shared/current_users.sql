@@ -3,7 +3,8 @@ newest_changes AS (
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY change_seq DESC) = 1
 ),
 current_users AS (
-    SELECT id, display_name, reputation, location, false AS is_deleted, NULL::BIGINT AS last_change_seq
+    SELECT id, display_name, reputation, location, false AS is_deleted,
+           NULL::BIGINT AS last_change_seq
     FROM forum_users
     WHERE id NOT IN (SELECT user_id FROM user_changes)
     UNION ALL

@@ -9,7 +9,10 @@ forum_cells AS (
         FROM (SELECT 'forum_posts' AS table_name, id AS row_id, COLUMNS(*)::TEXT FROM forum_posts)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (table_name, row_id))))
         UNION ALL
-        FROM (SELECT 'forum_comments' AS table_name, id AS row_id, COLUMNS(*)::TEXT FROM forum_comments)
+        FROM (
+            SELECT 'forum_comments' AS table_name, id AS row_id, COLUMNS(*)::TEXT
+            FROM forum_comments
+        )
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (table_name, row_id))))
         UNION ALL
         FROM (SELECT 'forum_votes' AS table_name, id AS row_id, COLUMNS(*)::TEXT FROM forum_votes)

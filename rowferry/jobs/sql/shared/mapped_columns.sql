@@ -8,7 +8,8 @@ mapped_columns AS (
                        'NUMERIC(' || numeric_precision || ',' || coalesce(numeric_scale, 0) || ')',
                        'NUMERIC'
                    )
-               WHEN lower(data_type) IN ('integer', 'bigint', 'smallint', 'real', 'date', 'time', 'xml')
+               WHEN lower(data_type)
+                   IN ('integer', 'bigint', 'smallint', 'real', 'date', 'time', 'xml')
                    THEN upper(data_type)
                WHEN lower(data_type) = 'int' THEN 'INTEGER'
                WHEN lower(data_type) = 'tinyint' THEN 'SMALLINT'

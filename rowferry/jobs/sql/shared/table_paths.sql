@@ -1,7 +1,9 @@
 source_tables AS (FROM catalog_tables WHERE side = 'source' AND table_schema = 'dbo'),
 links AS (
     SELECT DISTINCT child.db_name, child.table_name AS child, parent.table_name AS parent
-    FROM (SELECT db_name, table_name, unnest(key_usage).ref_table AS ref FROM source_tables) AS child
+    FROM (
+        SELECT db_name, table_name, unnest(key_usage).ref_table AS ref FROM source_tables
+    ) AS child
     JOIN source_tables AS parent ON parent.db_name = child.db_name AND parent.table_name = child.ref
     WHERE child.table_name <> child.ref
 ),

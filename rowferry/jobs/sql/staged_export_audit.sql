@@ -2,7 +2,8 @@ WITH
 -- include delivered_records
 , deliveries AS (
     SELECT file_id, export_id, count(record_no) AS records,
-           coalesce(try_cast(regexp_extract(file_name, '_part([0-9]{3,6})\.csv$', 1) AS INT), 0) AS chunk
+           coalesce(try_cast(regexp_extract(file_name, '_part([0-9]{3,6})\.csv$', 1) AS INT), 0)
+               AS chunk
     FROM staged_files LEFT JOIN raw_records USING (file_id)
     GROUP BY ALL
 ),

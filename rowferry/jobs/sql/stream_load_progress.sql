@@ -12,6 +12,7 @@ arrived AS (
     FROM replica_posts
 )
 SELECT partition_num, expected_rows,
-       (SELECT count(*) FROM arrived WHERE arrived.partition_num = plan.partition_num) AS arrived_rows,
+       (SELECT count(*) FROM arrived WHERE arrived.partition_num = plan.partition_num)
+           AS arrived_rows,
        loaded_ids, 100 * loaded_ids::DOUBLE / expected_rows AS percent_loaded
 FROM plan

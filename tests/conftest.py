@@ -8,6 +8,9 @@ from rowferry.session import build_session
 from rowferry.sources.parquet import ParquetTarget
 from tests.odd_forum import write_odd_forum
 
+# Tests run thousands of tiny jobs, on which the optimising compiler only costs time.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 settings.register_profile(
     "spark",
     max_examples=8,
@@ -29,8 +32,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            # Tests run thousands of tiny jobs, on which the optimising compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("OFF")
