@@ -6,7 +6,15 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from rowferry.functions.names import column
 
@@ -20,15 +28,16 @@ _FIELD_BYTES = 8
 class Lookup:
     """Entries that are unique in the `on` columns, to be joined to rows that are not.
 
-    The entries are measured once and broadcast if they fit `BROADCAST_BYTES`. If they do not, a
-    sketch finds the rows' hot keys: those rows meet their few entries by broadcast and are never
-    shuffled, and all others take an ordinary join. Entries that are costly to compute should be
-    materialised first.
+    The entries are measured once and broadcast if they fit `broadcast_bytes`, by default
+    `BROADCAST_BYTES`. If they do not, a sketch finds the rows' hot keys: those rows meet their few
+    entries by broadcast and are never shuffled, and all others take an ordinary join. Entries that
+    are costly to compute should be materialised first.
     """
 
-    def __init__(self, entries: DataFrame, on: Sequence[str]):
+    def __init__(self, entries: DataFrame, on: Sequence[str], broadcast_bytes: int | None = None):
         self._entries = entries
         self._on = list(on)
+        self._limit = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
 
     @property
     def size(self) -> int:
@@ -37,14 +46,18 @@ class Lookup:
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether joins need no shuffle. Nested values are not measured, and so never fit."""
-        is_flat = all(isinstance(field.dataType, AtomicType) for field in self._entries.schema)
-        return is_flat and self._measured["bytes"] <= BROADCAST_BYTES
+        """Whether joins need no shuffle. Values that cannot be measured never fit."""
+        is_measured = all(_varying_bytes(field) is not None for field in self._entries.schema)
+        return is_measured and self._measured["bytes"] <= self._limit
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Every row with the other columns of its entry, null where it has none."""
         return self._join(rows, "left")
 
+    def join(self, rows: DataFrame) -> DataFrame:
+        """The rows that have an entry, with its other columns."""
+        return self._join(rows, "inner")
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows that have an entry. Their scan skips the files beyond the entries' keys."""
         if self._measured["low"] is not None:
@@ -59,11 +72,7 @@ class Lookup:
     @cached_property
     def _measured(self) -> Row:
         schema = self._entries.schema
-        varying = (
-            F.coalesce(F.octet_length(column(field.name)), F.lit(0))
-            for field in schema
-            if isinstance(field.dataType, (StringType, BinaryType))
-        )
+        varying = (size for size in map(_varying_bytes, schema) if size is not None)
         fixed = F.lit(_ENTRY_BYTES + _FIELD_BYTES * len(schema)).cast("bigint")
         is_integer = isinstance(schema[self._on[0]].dataType, IntegralType)
         key = column(self._on[0]) if is_integer else F.lit(None)
@@ -101,3 +110,13 @@ class Lookup:
             .first()
         )
         return [key_hash for key_hash, count in frequent if count >= HOT_SHARE * total]
+
+
+def _varying_bytes(field: StructField) -> Column | None:
+    """The bytes of a value beyond its fixed slot; None for nested values but lists of numbers."""
+    kind, value = field.dataType, column(field.name)
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.coalesce((F.array_size(value).cast("bigint") + 2) * _FIELD_BYTES, F.lit(0))
+    return F.lit(0) if isinstance(kind, AtomicType) else None

@@ -7,12 +7,14 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.errors import ReplicationError
 
 _ROOT_LOCK = threading.Lock()
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,10 +46,41 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of any executor and gives the planner true sizes.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _round_trip(rows, new_folder(rows.sparkSession, "rows"))
+
+
+class Scratch:
+    """The intermediate tables of one computation, in a new folder that goes when the block ends.
+
+    A result that is read after the block must be written by `materialise` instead.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        own_folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
+        own_folder.getFileSystem(settings).delete(own_folder, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` to shared storage and read them back."""
+        return _round_trip(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 @contextmanager
@@ -58,3 +91,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _round_trip(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
