@@ -24,6 +24,11 @@ def text_key() -> Column:
     return F.substring(F.unhex(F.sha2(text_bytes(), 256)), 1, 16).alias("text_key")
 
 
+def null_safe_key(name: str) -> Column:
+    """A string column as a join key that is never null, and tells null from every string."""
+    return F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit("")).alias(f"{name}_key")
+
+
 def keyed_rows(docs: DataFrame, *keys: Column) -> DataFrame:
     """Some keys beside `row`, a struct that shields the caller's columns from clashing names."""
     return docs.select(F.struct("*").alias("row"), *keys)

@@ -6,17 +6,34 @@ The folder holds `documents`, `benchmark`, `labels` and `pages`, each as `<name>
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.llm import kneser_ney
+from rowferry.llm.corpus import lookup
 from rowferry.llm.decontamination import flag_contaminated
 from rowferry.llm.jaccard_join import similarity_classes
 from rowferry.llm.language_id import PieceModels, identify_languages, learn_languages
 from rowferry.llm.line_dedup import dedupe_lines
 from rowferry.llm.mixing import mix_sources
 from rowferry.llm.pieces import Vocabulary
+from rowferry.llm.quality import judge_quality
+from rowferry.llm.substring_dedup import shared_passages
+from rowferry.llm.suffix_dedup import remove_repeats
 from rowferry.llm.token_counts import count_tokens
+from rowferry.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls, mine_rules
 
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TOKEN_VOCABULARY = "byte_bpe_50k.tiktoken"
 
+SITE_RULES = (
+    SiteRule(ALLOW, "org"),
+    SiteRule(BLOCK, "example.org", "/es/"),
+    SiteRule(BLOCK, "example.org", "/en/1"),
+    SiteRule(ALLOW, "com", "/fr/"),
+    SiteRule(BLOCK, "com", "/de/"),
+)
+
+# A page's path is its language and the id of the document that it shows.
+_SHOWN_DOCUMENT = r"://[^/?#]*/[^/?#]*/(\d+)"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -64,3 +81,37 @@ def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source weighs as the square root of its size."""
     return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every repeated string of 400 bytes, and report what each document loses and keeps."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), length=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each document by its counts, and by its perplexity under a model of the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return judge_quality(docs, kneser_ney.train(docs))
+
+
+def fuzzy_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the passages of 50 words or more that a document shares with an earlier one."""
+    return shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page's URL, by `SITE_RULES` or else by rules mined from the labels.
+
+    For the mining, a page counts as blocked if its document is labelled toxic or of low quality.
+    """
+    pages, labels = (read_table(spark, data_dir, name) for name in ("pages", "labels"))
+    is_unwanted = F.bool_or((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked")
+    shown = F.regexp_extract("url", _SHOWN_DOCUMENT, 1).try_cast("long").alias("doc_id")
+    verdicts = lookup(labels.groupBy("doc_id").agg(is_unwanted), "doc_id")
+    return judge_urls(pages, SITE_RULES, mine_rules(verdicts.join(pages.select("url", shown))))

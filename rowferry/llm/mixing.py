@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.corpus import keyed_rows, lookup
+from rowferry.llm.corpus import keyed_rows, lookup, null_safe_key
 from rowferry.workspace import materialise
 
 COPIES_PER_ROW = 256
@@ -38,8 +38,9 @@ def mix_sources(
     """
     rates = repetition_rates(docs, weights, temperature, epochs)
     identity = F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity")
-    entries = rates.select(_source_key(), "rate", *_poisson_terms(F.col("rate")))
-    rows = lookup(entries, "source_key").join(keyed_rows(docs, _source_key(), identity))
+    source_key = null_safe_key("source")
+    entries = rates.select(source_key, "rate", *_poisson_terms(F.col("rate")))
+    rows = lookup(entries, "source_key").join(keyed_rows(docs, source_key, identity))
     uniform = F.shiftrightunsigned("identity", 11) / float(1 << 53)
     counted = rows.select("row", "identity", _poisson_quantile(uniform).alias("copies"))
 
@@ -76,11 +77,6 @@ def repetition_rates(
     return wanted.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
-def _source_key() -> Column:
-    """A join key that is never null, and differs between a null source and every named one."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("source_key")
-
-
 def _below(end: Column | str, start: Column, step: int) -> Column:
     """The numbers from `start` in steps, up to but without `end`; null if there are none."""
     end = F.col(end) if isinstance(end, str) else end
