@@ -1,11 +1,7 @@
 WITH
 -- include loaded_posts
-, recent AS (
-    SELECT id FROM forum_posts
-    WHERE greatest(created_at, modified_at) >= ALL (
-        SELECT greatest(created_at, modified_at) FROM replica_posts
-    )
-)
+,
+-- include recent_posts
 SELECT *, if(id IN (SELECT id FROM replica_posts), 'updated', 'inserted') AS action
 FROM wanted_replica SEMI JOIN recent USING (id)
 UNION ALL

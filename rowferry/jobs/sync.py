@@ -49,6 +49,14 @@ def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.with_actions(table, actions, "id")
 
 
+def compact_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold a synced replica's appended rows and delete markers into plain files, changing no row."""
+    posts, table = _posts_and_stored_replica(spark, data_dir)
+    merge.sync_since_watermark(table, posts, "id", ["created_at", "modified_at"])
+    table.compact()
+    return table.read()
+
+
 def schema_evolution_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the posts above the replica's highest id, and the column the source has gained."""
     posts, table = _posts_and_stored_replica(spark, data_dir)

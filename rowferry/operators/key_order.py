@@ -3,7 +3,7 @@
 A quantile sketch cuts the keys into ordered buckets, and one aggregation counts each bucket. A
 row's position is then the size of all earlier buckets plus its place in its own, so only the
 buckets that a question touches are ever shuffled and sorted. The sketch affects balance alone;
-every answer is exact. The number of buckets follows the size of the cluster, not of the data.
+every answer is exact. The number of buckets follows the number of rows.
 """
 
 from bisect import bisect_left
@@ -12,20 +12,24 @@ from dataclasses import dataclass
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from rowferry.errors import UnsupportedType
+from rowferry.frames import ceil_div
 from rowferry.functions.names import column, spark_name
+from rowferry.operators.lookup import Lookup
+from rowferry.workspace import materialise
 
-BUCKETS_PER_TASK = 4
+BUCKET_ROWS = 250_000
 MAX_BUCKETS = 65_536
 MAX_PUSHED_RANGES = 128
 
 _BUCKET = "__bucket"
 _WEIGHT = "__weight"
 _OFFSET = "__offset"
+_CUTS = "__cuts"
 
 
 @dataclass(frozen=True)
@@ -57,15 +61,25 @@ def bounds_below(value: str, bounds: Sequence[int]) -> Column:
     return F.expr(search(0, len(bounds)))
 
 
+def bucket_count(spark: SparkSession, rows: int) -> int:
+    """Among how many tasks so many rows are sorted: one per `BUCKET_ROWS`, or one per core."""
+    wanted = max(ceil_div(rows, BUCKET_ROWS), spark.sparkContext.defaultParallelism)
+    return min(wanted, MAX_BUCKETS)
+
+
 def sketch_splits(rows: DataFrame, key: str) -> list[float]:
-    """Values that cut a numeric key into a few nearly equal buckets for every shuffle task."""
-    spark = rows.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
-    count = min(MAX_BUCKETS, BUCKETS_PER_TASK * tasks)
-    shares = [step / count for step in range(1, count)]
-    keys = rows.select(column(key).alias("key"))
-    return sorted(set(keys.approxQuantile("key", shares, 0.25 / count))) or [0.0]
+    """Values that cut a numeric key into `bucket_count` nearly equal buckets.
+
+    The first sketch also counts the rows, and is taken again only if they call for a finer one.
+    """
+    spark, keys = rows.sparkSession, rows.select(column(key).cast("double").alias("key"))
+    count, total = 0, 0
+    while count < bucket_count(spark, total):
+        count = bucket_count(spark, total)
+        shares = ", ".join(f"{step / count}D" for step in range(1, count + 1))
+        sketch = f"percentile_approx(key, array({shares}), {4 * count})"
+        total, ends = keys.selectExpr("count(key)", sketch).first()
+    return sorted(set((ends or [])[:-1])) or [0.0]
 
 
 def with_bucket(rows: DataFrame, key: str, splits: Sequence[float], name: str) -> DataFrame:
@@ -107,7 +121,7 @@ class KeyOrder:
         keys = self._within(holding).groupBy(column(self._key)).agg(self._summed().alias(_WEIGHT))
         end = f"{_OFFSET} + {_WEIGHT}"
         found = sorted(
-            self._positioned(keys, _OFFSET, _WEIGHT)
+            self._positioned(self._bucketed(keys), _OFFSET, _WEIGHT)
             .where(bounds_below(_OFFSET, wanted) < bounds_below(end, wanted))
             .selectExpr(end, spark_name(self._key))
             .collect()
@@ -116,14 +130,39 @@ class KeyOrder:
         return [found[bisect_left(ends, position + 1)][1] for position in positions]
 
     def between(self, start: int, stop: int, offset_name: str) -> DataFrame:
-        """The rows from position `start` to before `stop`, with their position. Keys are unique."""
+        """The rows from position `start` to before `stop`, with their position. Keys are unique.
+
+        Each bucket is sorted by a task of its own, and the tasks follow the order of the keys.
+        """
         overlapping = [b for b in self.buckets if b.offset < stop and b.end > start]
         is_wanted = column(offset_name).between(start, stop - 1)
-        return self.with_offsets(overlapping, offset_name).where(is_wanted)
+        indexes = [bucket.index for bucket in overlapping] or [0]
+        rows = (
+            self._bucketed(self._within(overlapping))
+            .withColumn(_BUCKET, F.col(_BUCKET) - indexes[0])
+            .repartitionById(indexes[-1] - indexes[0] + 1, _BUCKET)
+        )
+        return self._positioned(rows, offset_name, self._weight, indexes[0]).where(is_wanted)
+
+    def with_cuts_before(self, cuts: DataFrame, name: str) -> DataFrame:
+        """The rows, unsorted, with how many of the stored keys in `cuts` are not above theirs."""
+        key = column(self._key)
+        buckets = self._rows.sparkSession.range(len(self._splits) + 1).selectExpr(f"int(id) {_BUCKET}")
+        # This window has one row per bucket.
+        earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        entries = (
+            buckets.join(self._bucketed(cuts), _BUCKET, "left")
+            .groupBy(_BUCKET)
+            .agg(F.collect_list(key).alias(_CUTS))
+            .withColumn(_OFFSET, F.coalesce(F.sum(F.size(_CUTS)).over(earlier), F.lit(0)))
+        )
+        rows = Lookup(materialise(entries), [_BUCKET]).join(self._bucketed(self._rows))
+        passed = F.col(_OFFSET) + F.size(F.filter(_CUTS, lambda cut: cut <= key))
+        return rows.withColumn(name, passed).drop(_BUCKET, _CUTS, _OFFSET)
 
     def with_offsets(self, buckets: Sequence[Bucket], offset_name: str) -> DataFrame:
         """At least the rows of these buckets, with the weight of all rows before each."""
-        return self._positioned(self._within(buckets), offset_name, self._weight)
+        return self._positioned(self._bucketed(self._within(buckets)), offset_name, self._weight)
 
     def _count_buckets(self) -> list[Bucket]:
         key = column(self._key)
@@ -159,15 +198,18 @@ class KeyOrder:
         tests = [f"({key} >= {low:d} AND {key} <= {high:d})" for low, high in ranges]
         return self._rows.where(" OR ".join(tests) or "false")
 
-    def _positioned(self, rows: DataFrame, offset_name: str, weight: str | None) -> DataFrame:
-        offsets = [0] * (len(self._splits) + 1)
+    def _positioned(
+        self, bucketed: DataFrame, offset_name: str, weight: str | None, first_bucket: int = 0
+    ) -> DataFrame:
+        """Add offsets to rows whose buckets are numbered from `first_bucket` as 0."""
+        offsets = ["0L"] * (len(self._splits) + 1)
         for bucket in self.buckets:
-            offsets[bucket.index] = bucket.offset
-        bucket_offset = F.expr(f"array({', '.join(f'{at}L' for at in offsets)})[{_BUCKET}]")
+            offsets[bucket.index] = f"{bucket.offset}L"
+        bucket_offset = F.expr(f"array({', '.join(offsets[first_bucket:])})[{_BUCKET}]")
         in_bucket = Window.partitionBy(_BUCKET).orderBy(column(self._key))
         if weight:
             so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             before = F.sum(column(weight)).over(so_far) - column(weight)
         else:
             before = F.row_number().over(in_bucket) - 1
-        return self._bucketed(rows).withColumn(offset_name, bucket_offset + before).drop(_BUCKET)
+        return bucketed.withColumn(offset_name, bucket_offset + before).drop(_BUCKET)

@@ -2,43 +2,35 @@
 
 from functools import cached_property
 from math import ceil
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from rowferry.errors import ReplicationError, reconcile
-from rowferry.frames import count_each
+from rowferry.frames import ceil_div, count_each
 from rowferry.functions.digests import row_hash
 from rowferry.functions.names import column
-from rowferry.operators.keyset_copy import COMMITS_PER_JOB, MAX_COMMITS, RESTART_CHUNK_ROWS
+from rowferry.operators.chunk_ledger import CHUNK_LABEL, RESTART_CHUNK_ROWS, ChunkLedger
+from rowferry.operators.key_order import KeyOrder, bucket_count
 from rowferry.operators.lookup import Lookup
-from rowferry.sources.parquet import Contents, ParquetTable
+from rowferry.sources.parquet import ParquetTable
 from rowferry.workspace import materialise
 
 PLANNED_FILL = 0.8
 FREQUENT_SHARE = 0.001
 
-_CHUNK = "__chunk"
 _COPIES = "__copies"
 _HASH = "__hash"
 _TURN = "__turn"
 
 
-class ChunkPlan(NamedTuple):
-    """How rows are assigned to chunks, and how many each chunk gets."""
-
-    deals_copies: bool
-    sizes: list[int]
-
-
 class KeylessCopy:
     """Copies rows in chunks chosen by their content, so a restart may read them in any order.
 
     A row's hash picks its chunk. If identical rows would overfill a chunk, the copies of frequent
-    rows are dealt out over the chunks that follow. A table too large for `MAX_COMMITS` chunks gets
-    larger ones, still in files of at most `chunk_rows`.
+    rows are dealt out over the chunks that follow. None of the `chunks` exceeds `chunk_rows`. Their
+    sizes are planned once and stored, and each run then assigns and writes its rows in one job.
     """
 
     def __init__(self, rows: DataFrame, target: ParquetTable, chunk_rows: int = RESTART_CHUNK_ROWS):
@@ -46,62 +38,63 @@ class KeylessCopy:
         self._hashed = rows.withColumn(_HASH, row_hash(rows.columns))
         self._target = target
         self._chunk_rows = chunk_rows
+        self._plan = ParquetTable(target.spark, f"{target.location}/plan")
+        self.ledger = ChunkLedger(target)
         if not target.exists():
-            target.commit(Contents(rows.schema), plan=self._make_plan(), chunks_copied=0)
-        if "plan" not in target.facts:
+            self._start()
+        if "deals_copies" not in target.facts:
             raise ReplicationError(f"{target.location} was not started as a copy without a key")
-        self.plan = ChunkPlan(*target.facts["plan"])
+        self.ledger.settle(self._plan.read())
+        self.chunks: int = target.facts["chunks"]
 
     def copy(self, max_chunks: int | None = None) -> None:
         """Write and commit the uncommitted chunks, or stop after `max_chunks` of them."""
-        target, chunks = self._target, len(self.plan.sizes)
-        done = target.facts["chunks_copied"]
-        stop = chunks if max_chunks is None else min(chunks, done + max_chunks)
-        for first in range(done, stop, COMMITS_PER_JOB):
-            self._copy_chunks(range(first, min(first + COMMITS_PER_JOB, stop)))
-        if stop == chunks:
+        target, done = self._target, self._target.facts["chunks_copied"]
+        stop = self.chunks if max_chunks is None else min(self.chunks, done + max_chunks)
+        if stop > done:
+            self.ledger.write(self._chunks(done, stop))
+            self.ledger.settle(self._plan.read().where(F.col("chunk_no") < stop), stop)
+        if stop == self.chunks:
             reconcile(f"rows stored in {target.location}", *count_each(self._rows, target.read()))
 
-    def _copy_chunks(self, wanted: range) -> None:
-        target, (deals_copies, sizes) = self._target, self.plan
-        rows = (
-            self._assigned(len(sizes), deals_copies)
-            .where(F.col(_CHUNK).between(wanted[0], wanted[-1]))
-            .hint("rebalance", _CHUNK)
-        )
-        if deals_copies:
-            rows = self._repeated(rows)
-        staged = target.stage(rows.drop(_COPIES), [_CHUNK], _CHUNK, self._chunk_rows)
-        stored = dict(target.open(staged, _CHUNK).groupBy(_CHUNK).count().collect())
-        for chunk in wanted:
-            reconcile(f"rows of chunk {chunk}", sizes[chunk], stored.get(chunk, 0))
-            target.commit_added(staged.partition(chunk), chunks_copied=chunk + 1)
-
-    def _make_plan(self) -> ChunkPlan:
-        room = self._rows.count() / PLANNED_FILL
-        chunks = min(MAX_COMMITS, max(2, ceil(room / self._chunk_rows)))
-        capacity = max(self._chunk_rows, room / chunks)
-        plan = self._counted(chunks, deals_copies=False)
-        while max(plan.sizes) > capacity:
-            plan = self._counted(chunks, deals_copies=True)
-            chunks *= 2
-        return plan
-
-    def _counted(self, chunks: int, deals_copies: bool) -> ChunkPlan:
-        sizes = dict(self._assigned(chunks, deals_copies).groupBy(_CHUNK).sum(_COPIES).collect())
-        return ChunkPlan(deals_copies, [sizes.get(chunk, 0) for chunk in range(chunks)])
+    def _chunks(self, first: int, stop: int) -> DataFrame:
+        """The rows of these chunks, in tasks that follow the chunks' order."""
+        deals_copies, wanted = self._target.facts["deals_copies"], stop - first
+        rows = self._assigned(self.chunks, deals_copies)
+        rows = rows.where(F.col(CHUNK_LABEL).between(first, stop - 1))
+        per_task = ceil_div(wanted, bucket_count(rows.sparkSession, wanted * self._chunk_rows))
+        task = F.expr(f"int(({CHUNK_LABEL} - {first}) div {per_task})")
+        rows = rows.repartitionById(ceil_div(wanted, per_task), task)
+        return (self._repeated(rows) if deals_copies else rows).drop(_COPIES)
+
+    def _start(self) -> None:
+        total, deals_copies = self._rows.count(), False
+        chunks = max(2, ceil(total / PLANNED_FILL / self._chunk_rows))
+        is_overfull = F.col("row_count") > self._chunk_rows
+        while not (sizes := self._sizes(chunks, deals_copies)).where(is_overfull).isEmpty():
+            chunks, deals_copies = chunks * (2 if deals_copies else 1), True
+        order = KeyOrder(sizes, "chunk_no", weight="row_count")
+        plan = order.with_offsets(order.buckets, "rows_copied")
+        self._plan.replace(plan.withColumn("rows_copied", F.expr("rows_copied + row_count")))
+        facts = {"chunks": chunks, "deals_copies": deals_copies, "total_rows": total}
+        self.ledger.start(self._rows.schema, **facts)
+
+    def _sizes(self, chunks: int, deals_copies: bool) -> DataFrame:
+        empty = self._target.spark.range(chunks).selectExpr("int(id) AS chunk_no", "0L AS copies")
+        assigned = empty.union(self._assigned(chunks, deals_copies).select(CHUNK_LABEL, _COPIES))
+        return materialise(assigned.groupBy("chunk_no").agg(F.sum("copies").alias("row_count")))
 
     def _assigned(self, chunks: int, deals_copies: bool) -> DataFrame:
         """Rows with their chunk and the number of copies that it gets of them."""
         home = F.pmod(_HASH, F.lit(chunks)).cast("int")
-        single = self._hashed.withColumns({_CHUNK: home, _COPIES: F.lit(1)})
+        single = self._hashed.withColumns({CHUNK_LABEL: home, _COPIES: F.lit(1)})
         if not deals_copies:
             return single.drop(_HASH)
         hashes, frequent = self._frequent
         turns = F.expr(f"sequence(0, int(least({_COPIES}, {chunks})) - 1)")
         dealt = (
             frequent.withColumn(_TURN, F.explode(turns))
-            .withColumn(_CHUNK, (home + F.col(_TURN)) % chunks)
+            .withColumn(CHUNK_LABEL, (home + F.col(_TURN)) % chunks)
             .withColumn(_COPIES, F.expr(f"({_COPIES} - {_TURN} + {chunks - 1}) div {chunks}"))
         )
         return hashes.others(single).unionByName(dealt.drop(_TURN)).drop(_HASH)

@@ -1,134 +1,73 @@
 """A lossless copy in key order that resumes after the last committed key."""
 
-import logging
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.errors import ReplicationError, reconcile
 from rowferry.frames import ceil_div, count_each
 from rowferry.functions.names import column
+from rowferry.operators.chunk_ledger import CHUNK_LABEL, RESTART_CHUNK_ROWS, ChunkLedger
 from rowferry.operators.key_order import KeyOrder
-from rowferry.sources.parquet import Contents, ParquetTable
-
-log = logging.getLogger(__name__)
+from rowferry.sources.parquet import ParquetTable
 
-RESTART_CHUNK_ROWS = 100_000
-MAX_COMMITS = 512
-COMMITS_PER_JOB = 64
-
-_LABELS = ("chunk_no", "run_no")
 _OFFSET = "__row_offset"
-_COMMIT = "__commit"
-
-
-@dataclass(frozen=True)
-class WrittenChunk:
-    """Rows that are on storage but not yet part of the target."""
-
-    contents: Contents
-    rows: int
-    last_key: int
 
 
 class KeysetRun:
     """One run of a copy in consecutive chunks of a unique integer key.
 
-    A run reads only the keys above the target's last committed one, which discards whatever an
-    earlier run wrote but did not commit. One Spark job writes many chunks at once, and they are
-    then committed in key order, each together with its last key.
-
-    Beyond `MAX_COMMITS` chunks, neighbours share a commit, so a run of any size takes at most
-    `MAX_COMMITS / COMMITS_PER_JOB` jobs and a failure loses no more than one of them.
+    A run first settles one that was cut short, and then reads only the keys above the last
+    committed one. Its `ledger` has every chunk's last key, rows and percent done.
     """
 
     def __init__(
         self, rows: DataFrame, target: ParquetTable, key: str, chunk_rows: int = RESTART_CHUNK_ROWS
     ):
-        facts = target.facts
-        if target.exists() and facts.get("chunk_rows") != chunk_rows:
-            raise ReplicationError(f"{target.location} is no copy in chunks of {chunk_rows} rows")
         self._rows = rows
         self._target = target
-        self._key = key
         self._chunk_rows = chunk_rows
-        self._run_no = facts.get("runs", 0) + 1
-        self._rows_before = facts.get("rows_copied", 0)
-        self._chunks_before = facts.get("chunks_copied", 0)
+        self.ledger = ChunkLedger(target, key)
+        if not target.exists():
+            self.ledger.start(rows.schema, chunk_rows=chunk_rows, total_rows=0)
+        if target.facts.get("chunk_rows") != chunk_rows:
+            raise ReplicationError(f"{target.location} is no copy in chunks of {chunk_rows} rows")
+        self.ledger.settle(self._plan())
+
+        facts = target.facts
         rest = rows.where(column(key) > facts["last_key"]) if "last_key" in facts else rows
         self._order = KeyOrder(rest, key)
+        self._chunks_before = facts["chunks_copied"]
+        self._total_rows = facts["rows_copied"] + self._order.total
         self.chunks = ceil_div(self._order.total, chunk_rows)
-        self._chunks_per_commit = max(1, ceil_div(self.chunks, MAX_COMMITS))
 
     def copy(self, max_chunks: int | None = None) -> None:
         """Write and commit the remaining chunks, or stop after `max_chunks` of them."""
         target = self._target
-        if self.chunks or not target.exists():
-            empty = self._labelled(0, 0).drop(_COMMIT)
-            target.commit_added(
-                Contents(empty.schema, labels=_LABELS),
-                runs=self._run_no,
-                chunk_rows=self._chunk_rows,
-                total_rows=self._rows_before + self._order.total,
-            )
         stop = self.chunks if max_chunks is None else min(max_chunks, self.chunks)
-        chunks_per_job = COMMITS_PER_JOB * self._chunks_per_commit
-        for first in range(0, stop, chunks_per_job):
-            for chunk in self.write(first, min(first + chunks_per_job, stop)):
-                self._commit(chunk)
+        if stop:
+            self.ledger.write(self._chunks(0, stop), total_rows=self._total_rows)
+            self.ledger.settle(self._plan(), self._chunks_before + stop)
         if stop == self.chunks:
             reconcile(f"rows stored in {target.location}", *count_each(self._rows, target.read()))
+        elif not stop:
+            target.record(runs=target.facts["runs"] + 1)
 
-    def write(self, first: int, stop: int) -> list[WrittenChunk]:
-        """Write this run's chunks from `first` to before `stop`, without committing them."""
-        labels = (*_LABELS, _COMMIT)
-        staged = self._target.stage(self._labelled(first, stop), labels, partition_by=_COMMIT)
-        stored = self._target.open(staged, _COMMIT)
-        measured = stored.groupBy(_COMMIT).agg(F.count("*"), F.max(column(self._key)))
-        return [
-            WrittenChunk(staged.partition(number), rows, last_key)
-            for number, rows, last_key in sorted(measured.collect())
-        ]
+    def write(self, first: int, stop: int) -> None:
+        """Write this run's chunks from `first` to before `stop`, and leave them uncommitted."""
+        self.ledger.write(self._chunks(first, stop), register=False)
 
-    def _labelled(self, first: int, stop: int) -> DataFrame:
+    def _chunks(self, first: int, stop: int) -> DataFrame:
         size = self._chunk_rows
-        return (
-            self._order.between(first * size, stop * size, _OFFSET)
-            .selectExpr(
-                "*",
-                f"int({self._chunks_before} + {_OFFSET} div {size}) AS chunk_no",
-                f"{self._run_no} AS run_no",
-                f"int({_OFFSET} div {size * self._chunks_per_commit}) AS {_COMMIT}",
-            )
-            .drop(_OFFSET)
+        chunk_no = F.expr(f"int({self._chunks_before} + {_OFFSET} div {size})")
+        rows = self._order.between(first * size, stop * size, _OFFSET)
+        return rows.withColumn(CHUNK_LABEL, chunk_no).drop(_OFFSET)
+
+    def _plan(self) -> DataFrame:
+        """The chunks that remain of the rows that the latest run found."""
+        facts, size = self._target.facts, self._chunk_rows
+        copied, total = facts["rows_copied"], facts["total_rows"]
+        return self._target.spark.range(copied, total, size).selectExpr(
+            f"int({facts['chunks_copied']} + (id - {copied}) div {size}) AS chunk_no",
+            f"least({size}, {total} - id) AS row_count",
+            f"least(id + {size}, {total}) AS rows_copied",
         )
-
-    def _commit(self, chunk: WrittenChunk) -> None:
-        facts = self._target.facts
-        copied = facts.get("rows_copied", 0) + chunk.rows
-        self._target.commit_added(
-            chunk.contents,
-            last_key=chunk.last_key,
-            rows_copied=copied,
-            chunks_copied=facts.get("chunks_copied", 0) + ceil_div(chunk.rows, self._chunk_rows),
-        )
-        percent = 100 * copied / facts["total_rows"]
-        log.info("%s: %d rows copied, %.1f%% done", self._target.location, copied, percent)
-
-
-def keyset_progress(target: ParquetTable, key: str) -> DataFrame:
-    """Each committed chunk's run, rows and last key, and how far the copy was when it committed."""
-    facts = target.facts
-    chunks = (
-        target.read(*_LABELS)
-        .groupBy(*_LABELS)
-        .agg(F.count("*").alias("row_count"), F.max(column(key)).alias("last_key"))
-    )
-    order = KeyOrder(chunks, "chunk_no", weight="row_count")
-    copied = F.col("rows_before") + F.col("row_count")
-    return order.with_offsets(order.buckets, "rows_before").select(
-        *chunks.columns,
-        copied.alias("rows_copied"),
-        (100.0 * copied / facts["total_rows"]).alias("percent_done"),
-    )

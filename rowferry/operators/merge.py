@@ -1,6 +1,5 @@
-"""Changes to a stored table that commit all or nothing and rewrite only the files they touch."""
+"""Changes to a stored table that commit all or nothing and write only the rows they change."""
 
-import dataclasses
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
@@ -16,38 +15,29 @@ from rowferry.operators.constraints import check_key
 from rowferry.operators.identity import advanced_counter
 from rowferry.operators.lookup import Lookup
 from rowferry.operators.project import align, normalise, select_columns
-from rowferry.sources.parquet import FILE_LABEL, ParquetTable
+from rowferry.sources.parquet import ROW_PLACE, ParquetTable
 from rowferry.sources.tables import Facts, TargetTable
 from rowferry.workspace import materialise
 
-MAX_RETIRED_FILES = 10_000
-
 
 def rewrite_keys(
     table: ParquetTable, keys: Lookup, replacement: Callable[[DataFrame], DataFrame], **facts: Any
 ) -> None:
     """Swap the stored rows that have one of `keys` for `replacement` of those rows.
 
-    Only files that hold such a row are rewritten. Once more than `MAX_RETIRED_FILES` would have
-    been, the whole table is, which also compacts it.
+    The new rows are appended and each old one gets a marker, which reads apply until the table is
+    compacted. No file is rewritten. A commit by someone else meanwhile raises `ConcurrentCommit`.
     """
     contents = table.contents
-    stored = table.open(contents, *contents.labels, FILE_LABEL)
-    room = MAX_RETIRED_FILES - len(contents.retired)
-    files = keys.matching(stored).select(FILE_LABEL).distinct().limit(room + 1)
-    touched = tuple(name for (name,) in files.collect())
-    if len(touched) <= room:
-        stored = stored.where(F.col(FILE_LABEL).isin(*touched))
-        untouched = dataclasses.replace(contents, retired=contents.retired + touched)
-    else:
-        untouched = dataclasses.replace(contents, folders=(), retired=())
-    stored = stored.drop(FILE_LABEL)
-    optional = set(contents.labels) - {contents.partition_by}
-    needed = [name for name in stored.columns if name not in optional]
-    new_rows = select_columns(replacement(keys.matching(select_columns(stored, needed))), needed)
-    rewritten = keys.others(stored).unionByName(new_rows, allowMissingColumns=True)
-    staged = table.stage(rewritten, contents.labels, contents.partition_by)
-    table.commit(untouched.plus(staged), **facts, **advanced_counter(table, table.open(staged)))
+    partition = [contents.partition_by] if contents.partition_by in contents.labels else []
+    replaced = keys.matching(table.open(contents, *partition, *ROW_PLACE))
+    old_rows = replaced.drop(*ROW_PLACE)
+    new_rows = select_columns(replacement(old_rows), old_rows.columns)
+    # The union widens narrower types to the table's.
+    staged = table.stage(old_rows.limit(0).union(new_rows), partition, contents.partition_by)
+    merged = table.stage_deletion(contents, replaced).plus(staged)
+    counter = advanced_counter(table, table.open(staged))
+    table.commit(merged, based_on=contents, **facts, **counter)
 
 
 def upsert(table: ParquetTable, rows: DataFrame, key: str, **facts: Any) -> DataFrame:
@@ -153,15 +143,21 @@ def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
     """One whole row per key, with the number of `copies` it had.
 
     The greatest `version` wins, null being least, and then the greater value in the first column
-    that differs. It is an aggregate, so a hot key is reduced before the shuffle.
+    that differs. Repeated keys are found from the key alone. Only their rows are ranked, by an
+    aggregate that reduces a hot key before the shuffle.
     """
+    keyed = rows.withColumn("__hash", F.xxhash64(column(key)))
+    counted = keyed.select("__hash").groupBy("__hash").count()
+    repeated = Lookup(materialise(counted.where("count > 1").drop("count")), ["__hash"])
     ranked = [version, *(name for name in rows.columns if name not in (key, version))]
-    best = rows.groupBy(column(key)).agg(
-        F.max(F.struct(*(column(name) for name in ranked))).alias("__best"),
-        F.count("*").alias("copies"),
+    best = (
+        repeated.matching(keyed)
+        .groupBy(column(key))
+        .agg(F.max(F.struct(*map(column, ranked))).alias("__best"), F.count("*").alias("copies"))
     )
     values = (column(n) if n == key else F.col("__best")[n].alias(n) for n in rows.columns)
-    return best.select(*values, "copies")
+    single = repeated.others(keyed).select(*map(column, rows.columns), F.lit(1))
+    return best.select(*values, "copies").union(single)
 
 
 def deduplicate(rows: DataFrame, target: TargetTable, key: str, version: str) -> None:

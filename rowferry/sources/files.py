@@ -59,7 +59,8 @@ class Pointer:
     """A small JSON document that says which written folders are the current ones.
 
     Each update is a new numbered file that appears whole, by rename, and the highest number
-    counts. A reader therefore sees a load entirely or not at all. One process writes at a time.
+    counts. A reader therefore sees a load entirely or not at all, and of two writers who read the
+    same version only one can publish the next.
     """
 
     _FOLDER = "commits"
@@ -80,9 +81,9 @@ class Pointer:
         return self._document
 
     def write(self, document: dict) -> None:
-        """Publish a new document, unless it equals the latest one."""
+        """Publish the successor of the document last read, unless the two are equal."""
         text = json.dumps(document)
-        if json.loads(text) == self.read():
+        if json.loads(text) == self._document:
             return
         unfinished = f"{self._FOLDER}/{uuid.uuid4().hex}.tmp"
         self._folder.create(unfinished, text)

@@ -17,14 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from rowferry.errors import MissingTable, SchemaMismatch
+from rowferry.errors import ConcurrentCommit, MissingTable, SchemaMismatch
 from rowferry.functions.names import spark_name
 from rowferry.sources.files import Folder, Pointer
 from rowferry.sources.tables import Audit, Facts, KeySlice, SourceTable, TargetTable, accept
 
 SLICE_LABEL = "__slice"
-FILE_LABEL = "__file"
+ROW_PLACE = ("__file", "__row")
+BROADCAST_MARKERS = 400_000
+
 _LOAD = "__load"
+_MARKER_SCHEMA = "__file string, __row bigint"
 
 
 class ParquetFiles(SourceTable):
@@ -64,14 +67,17 @@ class Contents:
     """Written folders and how to read them.
 
     `labels` are stored columns, such as the chunk that carried a row, that are not part of the
-    table's definition. `retired` names the files whose rows a merge has rewritten elsewhere.
+    table's definition. Rows do not count if they meet one of the `discarded` conditions on those,
+    or if their `ROW_PLACE` is among the `deleted_rows` markers in the folders of `deletions`.
     """
 
     schema: StructType
     folders: tuple[str, ...] = ()
     labels: tuple[str, ...] = ()
     partition_by: str | None = None
-    retired: tuple[str, ...] = ()
+    discarded: tuple[str, ...] = ()
+    deletions: tuple[str, ...] = ()
+    deleted_rows: int = 0
 
     def partition_values(self) -> set[str]:
         """The partitions that hold rows, as their folder names spell them."""
@@ -99,6 +105,7 @@ class Contents:
             schema=StructType([*self.schema, *(f for f in added.schema if f.name not in known)]),
             folders=tuple(dict.fromkeys(self.folders + added.folders)),
             labels=tuple(dict.fromkeys(self.labels + added.labels)),
+            discarded=tuple(dict.fromkeys(self.discarded + added.discarded)),
         )
 
     def to_json(self) -> dict:
@@ -106,13 +113,11 @@ class Contents:
 
     @classmethod
     def from_json(cls, stored: dict) -> Self:
-        return cls(
-            StructType.fromJson(stored["schema"]),
-            tuple(stored["folders"]),
-            tuple(stored["labels"]),
-            stored["partition_by"],
-            tuple(stored["retired"]),
-        )
+        fields = {name: tuple(v) if isinstance(v, list) else v for name, v in stored.items()}
+        return cls(**{**fields, "schema": StructType.fromJson(stored["schema"])})
+
+
+_ABSENT = Contents(StructType())
 
 
 class ParquetTable(TargetTable):
@@ -126,74 +131,98 @@ class ParquetTable(TargetTable):
         self.location = self._folder.uri
 
     def exists(self) -> bool:
-        return self._published() is not None
+        return self._current()[0] is not _ABSENT
 
     @property
     def facts(self) -> Facts:
-        published = self._published()
-        return dict(published["facts"]) if published else {}
+        return self._current()[1]
 
     @property
     def contents(self) -> Contents:
-        published = self._published()
-        if published is None:
+        current, _ = self._current()
+        if current is _ABSENT:
             raise MissingTable(self.location)
-        return Contents.from_json(published["contents"])
+        return current
 
     def read(self, *labels: str) -> DataFrame:
         """The committed rows, followed by the requested labels. Later commits don't affect it."""
         return self.open(self.contents, *labels)
 
     def open(self, contents: Contents, *labels: str) -> DataFrame:
-        """The rows of staged or committed folders. `FILE_LABEL` gives each row's file name."""
+        """The rows of staged or committed folders. `ROW_PLACE` may be asked for like labels."""
         reader = self.spark.read.schema(contents.schema)
         if contents.partition_by and contents.folders:
             reader = reader.option("basePath", f"{self.location}/data")
-        rows = reader.parquet(*(f"{self.location}/{folder}" for folder in contents.folders))
-        if contents.retired or FILE_LABEL in labels:
-            rows = rows.withColumn(FILE_LABEL, rows.metadataColumn("_metadata")["file_name"])
-        if contents.retired:
-            rows = rows.where(~F.col(FILE_LABEL).isin(*contents.retired))
+        else:
+            reader = reader.option("recursiveFileLookup", True)
+        rows = reader.parquet(*self._paths(contents.folders))
+        if contents.deletions or set(ROW_PLACE) & set(labels):
+            origin = rows.metadataColumn("_metadata")
+            place = F.substring_index(origin["file_path"], "/", -2), origin["row_index"]
+            rows = rows.withColumns(dict(zip(ROW_PLACE, place, strict=True)))
+        for condition in contents.discarded:
+            rows = rows.where(f"({condition}) IS NOT TRUE")
+        if contents.deletions:
+            markers = self.spark.read.schema(_MARKER_SCHEMA).parquet(*self._paths(contents.deletions))
+            if contents.deleted_rows <= BROADCAST_MARKERS:
+                markers = F.broadcast(markers)
+            rows = rows.join(markers, list(ROW_PLACE), "left_anti")
         defined = [name for name in contents.schema.names if name not in contents.labels]
         return rows.selectExpr(*(spark_name(name) for name in (*defined, *labels)))
 
     def stage(
-        self,
-        rows: DataFrame,
-        labels: Sequence[str] = (),
-        partition_by: str | None = None,
-        rows_per_file: int | None = None,
+        self, rows: DataFrame, labels: Sequence[str] = (), partition_by: str | None = None
     ) -> Contents:
         """Write rows to a new folder that no reader sees until it is committed."""
-        folder = f"data/{_LOAD}=x{uuid.uuid4().hex}"
-        writer = rows.write
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(f"{self.location}/{folder}", partitionBy=partition_by)
+        folder = _new_folder()
+        rows.write.parquet(f"{self.location}/{folder}", partitionBy=partition_by)
         folders = [folder]
         if partition_by:
             folders = [f"{folder}/{name}" for name in self._folder.names(folder) if "=" in name]
         return Contents(rows.schema, tuple(folders), tuple(labels), partition_by)
 
-    def commit(self, contents: Contents, **facts: Any) -> None:
-        """Make `contents` the table's rows and update its facts, in one step."""
+    def stage_deletion(self, contents: Contents, rows: DataFrame) -> Contents:
+        """The contents without the rows at these `ROW_PLACE`s. Only markers are written."""
+        staged = self.stage(rows.select(*ROW_PLACE))
+        if not (markers := self.open(staged).count()):
+            return contents
+        deletions, total = contents.deletions + staged.folders, contents.deleted_rows + markers
+        return dataclasses.replace(contents, deletions=deletions, deleted_rows=total)
+
+    def reserve(self, schema: StructType, labels: Sequence[str]) -> Contents:
+        """A new, empty folder, for a load that must be found again if it is cut short."""
+        folder = _new_folder()
+        self._folder.create(f"{folder}/_reserved")
+        return Contents(schema, (folder,), tuple(labels))
+
+    def commit(self, contents: Contents, based_on: Contents | None = None, **facts: Any) -> None:
+        """Make `contents` the table's rows and update its facts, in one step.
+
+        If the table no longer holds what they were `based_on`, `ConcurrentCommit` is raised.
+        """
         with self._lock:
-            self._publish(contents, {**self.facts, **facts})
+            current, known = self._current()
+            if based_on is not None and based_on != current:
+                raise ConcurrentCommit(f"{self.location} was changed by another writer")
+            self._pointer.write({"contents": contents.to_json(), "facts": {**known, **facts}})
 
     def commit_added(self, staged: Contents, **facts: Any) -> None:
         """Add staged rows to the committed ones. Adding the same folders twice adds them once."""
         with self._lock:
-            self.commit(self.contents.plus(staged) if self.exists() else staged, **facts)
+            current, _ = self._current()
+            both = staged if current is _ABSENT else current.plus(staged)
+            self.commit(both, based_on=current, **facts)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
         with self._lock:
             if not self.exists():
-                self.commit(Contents(schema))
+                self.commit(Contents(schema), based_on=_ABSENT)
 
     def record(self, **facts: Any) -> None:
         with self._lock:
-            self.commit(self.contents, **facts)
+            current = self.contents
+            self.commit(current, based_on=current, **facts)
 
     def append(self, rows: DataFrame, **facts: Any) -> None:
         """Add rows, and any new columns that they have, without rewriting the old ones."""
@@ -220,27 +249,41 @@ class ParquetTable(TargetTable):
             current = self.contents
             leaves = tuple(f"/{current.partition_by}={value}" for value in values)
             kept = tuple(folder for folder in current.folders if not folder.endswith(leaves))
-            self.commit(dataclasses.replace(current, folders=kept).plus(staged))
+            self.commit(dataclasses.replace(current, folders=kept).plus(staged), based_on=current)
 
     def compact(self) -> None:
-        """Rewrite the rows as one load, after many small appends or merges. Facts stay."""
+        """Rewrite the rows as one load in files of even size, without markers. Facts stay.
+
+        Reads slow down as appends and merges pile up. This undoes that, and turns the folders of
+        replaced rows into `unused_folders`.
+        """
         contents = self.contents
         rows = self.open(contents, *contents.labels)
-        self.commit(self.stage(rows, contents.labels, contents.partition_by))
+        gathered = rows.hint("rebalance", *filter(None, [contents.partition_by]))
+        self.commit(self.stage(gathered, contents.labels, contents.partition_by), based_on=contents)
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and failed loads, and of any load that is running now."""
-        used = self.contents.folders if self.exists() else ()
+        current, _ = self._current()
+        used = current.folders + current.deletions
         loads = {folder.split("/")[1] for folder in used}
         unused = (name for name in self._folder.names("data") if name not in loads)
         return [f"{self.location}/data/{name}" for name in unused]
 
-    def _published(self) -> dict | None:
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [f"{self.location}/{folder}" for folder in folders]
+
+    def _current(self) -> tuple[Contents, Facts]:
         with self._lock:
-            return self._pointer.read()
+            published = self._pointer.read()
+        if published is None:
+            return _ABSENT, {}
+        return Contents.from_json(published["contents"]), dict(published["facts"])
 
     def _publish(self, contents: Contents, facts: Facts) -> None:
+        """Replace whatever the table holds now, facts included."""
         with self._lock:
+            self._pointer.read()
             self._pointer.write({"contents": contents.to_json(), "facts": dict(facts)})
 
 
@@ -258,3 +301,7 @@ class ParquetTarget:
 def folder_name(table: str) -> str:
     """A table name as a single path segment that cannot point outside its parent."""
     return quote(table, safe="").replace(".", "%2E")
+
+
+def _new_folder() -> str:
+    return f"data/{_LOAD}=x{uuid.uuid4().hex}"

@@ -9,6 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.frames import small_frame
+from rowferry.sources.parquet import ROW_PLACE, ParquetTable
 
 
 def comment(id, score="", body="text", flag="f", at="2025-01-01 00:00:00") -> str:
@@ -54,9 +55,10 @@ def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 
 
-def data_files(frame: DataFrame) -> set[str]:
-    """The files that a scan's rows come from."""
-    return {name for (name,) in frame.selectExpr("input_file_name()").distinct().collect()}
+def data_files(table: ParquetTable, condition: str = "true") -> set[str]:
+    """The files that a table's rows come from."""
+    file, _ = ROW_PLACE
+    return {name for (name,) in rows_of(table.read(file).where(condition)[[file]].distinct())}
 
 
 def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
