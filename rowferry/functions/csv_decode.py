@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,43 +83,36 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 1)
 
 
-def split_fields(record: Column) -> Column:
-    """A record's unquoted fields, or null if its quoting is broken.
+def with_fields(records: DataFrame, count: int) -> DataFrame:
+    """Add each `record`'s `field_count`, null if its quoting is broken, and its first `fields`.
 
-    Only an unquoted empty field is null; `""` is empty text.
+    The fields are unquoted. Only an unquoted empty one is null; `""` is empty text.
     """
+    record = F.col("record")
     closed = F.concat(record, F.lit(FIELD_SEPARATOR))
-    raw_fields = F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.rlike(_WELL_QUOTED), F.transform(raw_fields, _unquoted))
+    raw = F.when(record.rlike(_WELL_QUOTED), F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"), 1))
+    fields = F.array(*(_unquoted(F.get("fields", at)) for at in range(count)))
+    split = records.withColumn("fields", raw)
+    return split.withColumns({"field_count": F.array_size("fields"), "fields": fields})
 
 
-def parse_records(content: Column, layout: RecordLayout) -> Column:
-    """Every record of a file as a struct of `record_no`, `record`, `row` and `reason`.
+def parse_records(records: DataFrame, layout: RecordLayout) -> DataFrame:
+    """Add each `record`'s typed values as `row`, and the `reason` why it is invalid.
 
-    `row` holds the typed values. `reason` is null for a valid record, and otherwise the first of
-    `quoting`, `field_count`, `bad_value`, `null_value` and `too_long` that applies.
+    That is null for a valid record, and otherwise the first of `quoting`, `field_count`,
+    `bad_value`, `null_value` and `too_long` that applies.
     """
-
-    def split(record: Column) -> Column:
-        return F.struct(record.alias("record"), split_fields(record).alias("fields"))
-
-    def typed(item: Column) -> Column:
-        values = (
-            try_parse(F.get(item["fields"], at), target.dataType).alias(target.name)
-            for at, target in enumerate(layout.schema)
-        )
-        return item.withField("row", F.struct(*values))
-
-    def judged(item: Column, at: Column) -> Column:
-        return F.struct(
-            (at + 1).alias("record_no"),
-            item["record"].alias("record"),
-            item["row"].alias("row"),
-            _reason(item["fields"], item["row"], layout).alias("reason"),
-        )
-
-    # Each step is a transform of its own, so that the next one reuses its result.
-    return F.transform(F.transform(F.transform(split_records(content), split), typed), judged)
+    values = (
+        try_parse(F.get("fields", at), target.dataType).alias(target.name)
+        for at, target in enumerate(layout.schema)
+    )
+    # Each step is a projection of its own, so that the next one reuses its result.
+    return (
+        with_fields(records, len(layout.schema))
+        .withColumn("row", F.struct(*values))
+        .withColumn("reason", F.when(F.col("record").isNotNull(), _reason(layout)))
+        .drop("fields", "field_count")
+    )
 
 
 def _unquoted(raw: Column) -> Column:
@@ -127,15 +120,16 @@ def _unquoted(raw: Column) -> Column:
     return F.when(raw.startswith(QUOTE), inner).when(raw != "", raw)
 
 
-def _reason(fields: Column, row: Column, layout: RecordLayout) -> Column:
+def _reason(layout: RecordLayout) -> Column:
+    fields, field_count, row = F.col("fields"), F.col("field_count"), F.col("row")
     unparsed = (
         F.get(fields, at).isNotNull() & row[name].isNull()
         for at, name in enumerate(layout.schema.names)
     )
     too_long = (F.length(row[name]) > limit for name, limit in layout.max_lengths.items())
     return (
-        F.when(fields.isNull(), "quoting")
-        .when(F.size(fields) != len(layout.schema), "field_count")
+        F.when(field_count.isNull(), "quoting")
+        .when(field_count != len(layout.schema), "field_count")
         .when(_any(unparsed), "bad_value")
         .when(_any(row[name].isNull() for name in layout.required), "null_value")
         .when(_any(too_long), "too_long")

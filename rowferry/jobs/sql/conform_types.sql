@@ -15,6 +15,8 @@ cells AS (
 SELECT column_name, data_type,
        count(*) FILTER (is_null) AS null_fields,
        count(*) FILTER (NOT has_no_value) AS parsed_fields,
-       count(*) FILTER (has_no_value AND NOT is_null) AS refused_fields
+       count(*) FILTER (has_no_value AND NOT is_null) AS refused_fields,
+       (SELECT count(*) FROM typed_records WHERE (well_quoted AND len(fields) = 7) IS NOT TRUE)
+           AS unreadable_records
 FROM layout LEFT JOIN cells USING (place)
-GROUP BY ALL
+GROUP BY column_name, data_type

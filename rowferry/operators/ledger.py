@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.frames import ceil_div, spread
+from rowferry.frames import ceil_div
 from rowferry.functions.csv_decode import RecordLayout
-from rowferry.operators.deliveries import FILE, ParsedFiles, parsed_files
+from rowferry.operators.deliveries import ParsedFiles, parsed_files
 from rowferry.operators.lookup import Lookup
 from rowferry.operators.merge import rewrite_keys
+from rowferry.sources.csv_records import FILE
 from rowferry.sources.parquet import Contents, ParquetTable
 from rowferry.sources.tables import sketched_slices
 from rowferry.workspace import materialise
 
 FILES_PER_BATCH = 10_000
-MAX_BATCHES = 8
 
 
 class LedgeredLoad:
     """Loads the latest delivery of each file exactly once, however often it is stopped and rerun.
 
-    Whole files are loaded in parallel and committed in a few batches, in the order of `file_id`.
-    The ledger lists the finished deliveries. Its new rows are written first and named in the
-    target's commit, so a stop between the two commits is made good by the next run.
+    Whole files are loaded in parallel and committed in batches of about `FILES_PER_BATCH`, in the
+    order of `file_id`. The ledger lists the finished deliveries. Its new rows are written first and
+    named in the target's commit, so a stop between the two commits is made good by the next run.
     """
 
     def __init__(self, layout: RecordLayout, target: ParquetTable, ledger: ParquetTable):
@@ -38,9 +38,9 @@ class LedgeredLoad:
         pending = _latest_deliveries(deliveries).join(self._ledger.read(), "file_id", "left_anti")
         if last_file_id is not None:
             pending = pending.where(F.col("file_id") <= last_file_id)
-        pending = materialise(pending)
-        batches = min(MAX_BATCHES, ceil_div(pending.count(), FILES_PER_BATCH))
-        if batches:
+        finished = _latest_deliveries(self._ledger.read()).withColumnRenamed("file_id", "replaces")
+        pending = materialise(pending.join(finished, FILE, "left"))
+        if batches := ceil_div(pending.count(), FILES_PER_BATCH):
             for batch in sketched_slices(pending, "file_id", batches):
                 self._load(deliveries, pending.where(batch.predicate("file_id")))
 
@@ -64,20 +64,16 @@ class LedgeredLoad:
 
     def _load(self, deliveries: DataFrame, batch: DataFrame) -> None:
         wanted = Lookup(batch.select("file_id"), ["file_id"])
-        with parsed_files(wanted.matching(spread(deliveries)), self._layout) as parsed:
+        outdated = Lookup(batch.selectExpr("replaces AS file_id").dropna(), ["file_id"])
+        with parsed_files(wanted.matching(deliveries), self._layout) as parsed:
             entries = self._ledger.stage(parsed.verdicts()).to_json()
-            rows, outdated = parsed.sound().valid_rows(), self._outdated_by(batch)
+            rows = parsed.sound().valid_rows()
             if outdated.size:
                 rewrite_keys(self._target, outdated, lambda old_rows: rows, ledger=entries)
             else:
                 self._target.append(rows, ledger=entries)
         self._catch_up_ledger()
 
-    def _outdated_by(self, pending: DataFrame) -> Lookup:
-        """The finished deliveries of files that have since been delivered again."""
-        finished = _latest_deliveries(self._ledger.read())
-        return Lookup(finished.join(pending, FILE, "left_semi").select("file_id"), ["file_id"])
-
     def _catch_up_ledger(self) -> None:
         if entries := self._target.facts.get("ledger"):
             self._ledger.commit_added(Contents.from_json(entries))

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rowferry.functions.csv_decode import RecordLayout
 from rowferry.operators.changes import merge_changes
-from rowferry.operators.deliveries import FILE, ParsedFiles, parsed_files
+from rowferry.operators.deliveries import ParsedFiles, parsed_files
 from rowferry.operators.identity import advanced_counter, align_identity
 from rowferry.operators.lookup import Lookup
 from rowferry.operators.merge import rewrite_keys
+from rowferry.sources.csv_records import FILE
 from rowferry.sources.parquet import ParquetTable
 from rowferry.sources.tables import Facts
 from rowferry.streaming.running import once_per_batch
@@ -55,8 +56,8 @@ def load_deliveries(
 
     def apply(batch: DataFrame, receipt: Facts) -> None:
         with parsed_files(batch, layout) as parsed:
-            sound = parsed.sound().files
-            for table, rows in ((rejects, parsed.rejected()), (accepted, sound.drop("records"))):
+            sound = parsed.sound().files()
+            for table, rows in ((rejects, parsed.rejected()), (accepted, sound)):
                 if not receipt.items() <= table.facts.items():
                     table.append(rows, **receipt)
             # Every sound delivery so far of the files in this batch.
@@ -64,9 +65,18 @@ def load_deliveries(
             winners = rivals.groupBy(*FILE).agg(F.max("file_id").alias("file_id"))
             standing = winners.join(sound, "file_id", "left_anti")
             outdated = rivals.select("file_id").subtract(standing.select("file_id"))
-            new_files = sound.join(winners, "file_id", "left_semi").dropDuplicates(["file_id"])
-            new_rows = ParsedFiles(new_files).valid_rows()
-            with cached(outdated):
+            new_files = sound.join(winners, "file_id", "left_semi").groupBy("file_id").count()
+            with cached(outdated), cached(new_files):
+                new_rows = _once_each(parsed.valid_rows(), new_files)
                 rewrite_keys(target, Lookup(outdated, ["file_id"]), lambda _: new_rows, **receipt)
 
     return once_per_batch(deliveries, target, apply)
+
+
+def _once_each(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of these files. Only those of files whose `count` is above 1 are shuffled."""
+    single, repeated = (
+        Lookup(files.where(given).select("file_id"), ["file_id"]).matching(rows)
+        for given in ("count = 1", "count > 1")
+    )
+    return single.union(repeated.dropDuplicates(["file_id", "record_no"]))

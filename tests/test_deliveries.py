@@ -1,3 +1,4 @@
+import random
 import re
 from datetime import datetime
 from itertools import product
@@ -16,6 +17,7 @@ from rowferry.operators.deliveries import (
     upsert_sound_files,
 )
 from rowferry.operators.ledger import LedgeredLoad
+from rowferry.sources.csv_records import records_in_cells, records_in_folder
 from tests.support import assert_rows, comment, deliveries_of, rows_of
 
 
@@ -46,15 +48,39 @@ def read_by_hand(content):
 def test_every_short_file_is_split_as_by_hand(spark):
     contents = ["".join(marks) for size in range(7) for marks in product('a,"\r\n', repeat=size)]
     layout = RecordLayout(StructType().add("x", StringType()).add("y", StringType()))
-    files = small_frame(spark, [(content,) for content in contents], "content string")
-    records = files.select("content", F.inline(parse_records(F.col("content"), layout)))
+    files = deliveries_of(spark, [(1, 1, content, content) for content in contents])
+    records = parse_records(records_in_cells(files).dropna(subset="record_no"), layout)
     values = (F.when(F.isnull("reason"), F.col("row")[name]) for name in "xy")
     assert_rows(
-        records.select("content", "record_no", "record", "reason", *values),
+        records.select("file_name", "record_no", "record", "reason", *values),
         [(c, no, *record) for c in contents for no, record in enumerate(read_by_hand(c), 1)],
     )
 
 
+def test_files_in_a_folder_are_split_as_by_hand(spark, tmp_path):
+    choices = random.Random(1).choices
+    contents = ["".join(choices(["a", ",", '"', "\r", "\n", "\r\n"], k=size)) for size in range(60)]
+    expected = []
+    for file_id, content in enumerate(contents, 1):
+        name = f"{file_id:02} é+%.csv"
+        (tmp_path / name).write_bytes(content.encode())
+        records = [record.removesuffix("\r\n") for record, *_ in read_by_hand(content)]
+        expected += [(file_id, 7, name, *row) for row in [*enumerate(records, 1)] or [(None, None)]]
+    assert_rows(records_in_folder(spark, str(tmp_path), export_id=7), expected)
+
+
+def test_a_folder_loads_with_a_verdict_for_each_file(spark, target, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("delivered")
+    large = "".join(comment(n, body='"two\r\nlines"') for n in range(20_000))
+    for name, content in {"a.csv": large, "b.csv": comment(1) + comment("x"), "c.csv": ""}.items():
+        (folder / name).write_bytes(content.encode())
+    rows, rejects = target.table("rows"), target.table("rejects")
+    load_sound_files(records_in_folder(spark, str(folder)), COMMENT_LAYOUT, rows, rejects)
+    loaded = rows.read().select("record_no", "id", "body")
+    assert_rows(loaded, [(n + 1, n, "two\r\nlines") for n in range(20_000)])
+    assert_rows(rejects.read(), [(2, 0, "b.csv", 2, 1, 2, "bad_value")])
+
+
 def test_each_bad_record_gets_the_first_reason_that_applies(spark, target):
     # Deliberately corrupted records, made up for this test.
     bad_integers = ["+1", " 1", "1 ", "1.0", "1.", "1e3", "-", "--1", '""', '"1\n"']
@@ -154,6 +180,14 @@ def test_a_stop_between_target_and_ledger_doubles_nothing(spark, target, monkeyp
     assert_rows(target.table("rows").read().select("id"), [(2,), (2,), (3,)])
 
 
+def test_batches_stay_small_however_many_files_there_are(spark, target, monkeypatch):
+    batches = []
+    monkeypatch.setattr("rowferry.operators.ledger.FILES_PER_BATCH", 10)
+    monkeypatch.setattr(LedgeredLoad, "_load", lambda *given: batches.append(given[-1].count()))
+    ledgered(target).run(deliveries_of(spark, [(n, 1, f"{n}.csv", "") for n in range(200)]))
+    assert len(batches) == 20 and sum(batches) == 200 and max(batches) <= 12
+
+
 def test_a_file_delivered_again_after_its_load_replaces_its_rows(spark, target):
     ledgered(target).run(deliveries_of(spark, FILES[:2]))
     ledgered(target).run(deliveries_of(spark, FILES))
