@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rowferry.jobs import forum, previews, validation
 from rowferry.operators.chunks import chunks_as_scanned, chunks_by_key
+from rowferry.operators.key_order import KeyOrder
 from rowferry.operators.lookup import Lookup
 from rowferry.operators.project import normalise
 from tests.support import plan_of
@@ -29,10 +30,23 @@ def test_key_bounds_reach_the_scan(spark, sample, job):
 
 def test_ranking_never_gathers_a_table_in_one_task(spark, sample):
     votes = forum.Forum(spark, sample).read(forum.VOTES)
-    for ranked in (chunks_by_key(votes, "id").rows, validation.missing_key_runs(spark, sample)):
+    page = KeyOrder(votes, "id").between(0, 5_000, "at")
+    for ranked in (page, validation.missing_key_runs(spark, sample)):
         assert "Window" in plan_of(ranked) and "SinglePartition" not in plan_of(ranked)
 
 
+def test_the_buckets_of_a_ranking_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr("rowferry.operators.key_order.BUCKET_ROWS", 1_000)
+    order = KeyOrder(spark.range(200_000), "id")
+    assert len(order.buckets) > 150 and max(bucket.rows for bucket in order.buckets) < 2_000
+    assert plan_of(order.between(9_000, 99_000, "at")).count("Exchange") == 1
+
+
+def test_chunks_by_key_shuffle_their_rows_once_and_never_sort_them(spark, sample):
+    plan = plan_of(chunks_by_key(forum.Forum(spark, sample).read(forum.VOTES), "id", 999).rows)
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") + 1 and "Sort" not in plan
+
+
 def test_copying_and_encoding_are_one_generated_stage(spark, sample):
     posts = forum.Forum(spark, sample).read(forum.POSTS)
     for plan in map(plan_of, (normalise(posts), previews.encode_csv_records(spark, sample))):
