@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.operators.lookup import Lookup
-from rowferry.workspace import materialise
+from rowferry.workspace import Scratch, materialise
 
 
 def nearest_marked(nodes: DataFrame, mark: str) -> DataFrame:
@@ -22,31 +22,34 @@ def nearest_marked(nodes: DataFrame, mark: str) -> DataFrame:
         is_marked.alias("found"),
     ).dropna(subset="ancestor")
     found, searched = F.col("found"), 0
-    while True:
-        walks = materialise(walks)
-        deepest, unfinished = walks.agg(F.max(F.when(found, F.col("depth"))), F.max(~found)).first()
-        # If no row lies at the greatest depth searched, none lies deeper; the rest are in rings.
-        if not unfinished or deepest != searched:
-            break
-        onward = Lookup(walks.toDF("ancestor", "next", "further", "arrives"), ["ancestor"])
-        advanced = (
-            onward.attach(walks.where(~found))
-            .dropna(subset="next")
-            .select("id", "next", F.col("depth") + F.col("further"), "arrives")
-        )
-        walks, searched = walks.where(found).union(advanced), 2 * searched + 1
-    return walks.where(found).select("id", "depth", F.col("ancestor").alias("marked_id"))
+    depth_if_found = F.when(found, F.col("depth"))
+    with Scratch(nodes.sparkSession) as scratch:
+        while True:
+            walks = scratch.table(walks)
+            deepest, unfinished = walks.agg(F.max(depth_if_found), F.max(~found)).first()
+            # If no row lies at the greatest depth searched, none lies deeper: the rest are rings.
+            if not unfinished or deepest != searched:
+                break
+            onward = Lookup(walks.toDF("ancestor", "next", "further", "arrives"), ["ancestor"])
+            advanced = (
+                onward.attach(walks.where(~found))
+                .dropna(subset="next")
+                .select("id", "next", F.col("depth") + F.col("further"), "arrives")
+            )
+            walks, searched = walks.where(found).union(advanced), 2 * searched + 1
+        return materialise(walks.where(found).selectExpr("id", "depth", "ancestor AS marked_id"))
 
 
 def with_ancestors(ids: DataFrame, nodes: DataFrame) -> DataFrame:
     """The distinct `id`s together with every id that their chains of parents name."""
-    held = materialise(ids.distinct())
-    jumps = nodes.select("id", "parent_id").dropna()
-    while True:
-        reached = jumps.join(held, "id", "left_semi").select(F.col("parent_id").alias("id"))
-        gained = materialise(reached.distinct().join(held, "id", "left_anti"))
-        if gained.isEmpty():
-            return held
-        held = held.union(gained)
-        onward = Lookup(jumps.toDF("parent_id", "next"), ["parent_id"])
-        jumps = materialise(onward.attach(jumps).select("id", "next").dropna().toDF(*jumps.columns))
+    with Scratch(nodes.sparkSession) as scratch:
+        held = scratch.table(ids.distinct())
+        jumps = nodes.select("id", "parent_id").dropna()
+        while True:
+            reached = jumps.join(held, "id", "left_semi").select(F.col("parent_id").alias("id"))
+            gained = scratch.table(reached.distinct().join(held, "id", "left_anti"))
+            if gained.isEmpty():
+                return materialise(held)
+            held = held.union(gained)
+            onward = Lookup(jumps.toDF("parent_id", "next"), ["parent_id"])
+            jumps = scratch.table(onward.join(jumps).selectExpr("id", "next AS parent_id"))

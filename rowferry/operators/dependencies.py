@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from rowferry.operators.lookup import Lookup
 from rowferry.operators.schema import TABLE, in_source
-from rowferry.workspace import materialise
+from rowferry.workspace import Scratch, materialise
+
+PATHS_PER_GROUP = 256
 
 _PARENT = ["db_name", "parent"]
 
@@ -28,49 +30,67 @@ def load_levels(tables: DataFrame) -> DataFrame:
 
     A table's level is the greatest of its bounds, each being `steps` above a `parent`'s level or,
     with a null parent, above zero. A table with at most one parent left is substituted into its
-    children's bounds. When a pass settles no further table, the rest are blocked by cycles.
+    children's bounds. When a pass settles no further table, the rest are blocked by cycles. Around
+    a cycle the steps double in every pass, so they stop at a number that no true level reaches.
     """
-    links = materialise(parent_links(tables))
     names = tables.where(in_source()).select(*TABLE)
-    bounds = links.unionByName(names, allowMissingColumns=True).withColumn("steps", F.lit(1))
-    unsettled = None
-    while True:
-        summary = materialise(_summarised(bounds))
-        before, unsettled = unsettled, summary.where(F.col("parents") > 0).count()
-        if unsettled in (0, before):
-            break
-        bounds = materialise(_substituted(bounds, summary))
-    parent_counts = links.groupBy(*TABLE).agg(F.count_distinct("parent").alias("direct"))
-    is_blocked = F.col("parents") > 0
-    return summary.join(parent_counts, TABLE, "left").select(
-        *TABLE,
-        F.coalesce("direct", F.lit(0)).cast("int").alias("parent_count"),
-        F.when(~is_blocked, F.col("floor")).alias("load_level"),
-        is_blocked.alias("is_blocked"),
-    )
+    too_many = names.count() + 1
+    with Scratch(tables.sparkSession) as scratch:
+        links = scratch.table(parent_links(tables))
+        bounds = links.unionByName(names, allowMissingColumns=True).selectExpr("*", "1L AS steps")
+        unsettled = None
+        while True:
+            summary = scratch.table(_summarised(bounds))
+            before, unsettled = unsettled, summary.where(F.col("parents") > 0).count()
+            if unsettled in (0, before):
+                break
+            bounds = scratch.table(_substituted(bounds, summary, too_many))
+        parent_counts = links.groupBy(*TABLE).agg(F.count_distinct("parent").alias("direct"))
+        is_blocked = F.col("parents") > 0
+        levels = summary.join(parent_counts, TABLE, "left").select(
+            *TABLE,
+            F.coalesce("direct", F.lit(0)).cast("int").alias("parent_count"),
+            F.when(~is_blocked, F.col("floor").cast("int")).alias("load_level"),
+            is_blocked.alias("is_blocked"),
+        )
+        return materialise(levels)
 
 
 def cascade_reach(tables: DataFrame) -> DataFrame:
     """Each table with every other `emptied_table` that truncating it reaches, and the `distance`.
 
     Once all pairs up to some distance are known, those at exactly that distance are extended by
-    all known pairs, which gives every pair up to twice the distance. Both sides of that join
-    are plain shuffles, so adaptive execution splits the partition of a hub table.
+    all known pairs, which gives every pair up to twice the distance. The join is salted, so
+    that the paths through a hub table are extended by many tasks.
     """
     pair = ["db_name", "table_name", "emptied_table"]
     children = parent_links(tables).select("db_name", "parent", "table_name").toDF(*pair)
-    known, reach = materialise(children.withColumn("distance", F.lit(1))), 1
-    while not (farthest := known.where(F.col("distance") == reach)).isEmpty():
-        onward = known.toDF("db_name", "via", "emptied_table", "further")
-        extended = (
-            farthest.withColumnRenamed("emptied_table", "via")
-            .join(onward, ["db_name", "via"])
-            .where(F.col("table_name") != F.col("emptied_table"))
-            .select(*pair, (F.col("further") + reach).alias("distance"))
-        )
-        shortest = F.min("distance").alias("distance")
-        known, reach = materialise(known.union(extended).groupBy(*pair).agg(shortest)), 2 * reach
-    return known
+    shortest = F.min("distance").alias("distance")
+    with Scratch(tables.sparkSession) as scratch:
+        known, reach = scratch.table(children.withColumn("distance", F.lit(1))), 1
+        while not (farthest := known.where(F.col("distance") == reach)).isEmpty():
+            extended = (
+                _meeting(farthest, known, scratch)
+                .where(F.col("table_name") != F.col("emptied_table"))
+                .select(*pair, (F.col("further") + reach).alias("distance"))
+            )
+            known = scratch.table(known.union(extended).groupBy(*pair).agg(shortest))
+            reach *= 2
+        return materialise(known)
+
+
+def _meeting(arriving: DataFrame, leaving: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each path that arrives at a table `via` with each that leaves it, in salted groups."""
+    via = ["db_name", "via"]
+    arriving = arriving.withColumnRenamed("emptied_table", "via")
+    groups = arriving.groupBy(*via).agg(F.ceil(F.count("*") / PATHS_PER_GROUP).alias("groups"))
+    hubs = Lookup(scratch.table(groups), via)
+    leaving = hubs.join(leaving.toDF(*via, "emptied_table", "further"))
+    return (
+        hubs.join(arriving)
+        .withColumn("salt", F.pmod(F.xxhash64("table_name"), "groups"))
+        .join(leaving.withColumn("salt", F.expr("explode(sequence(0, groups - 1))")), [*via, "salt"])
+    )
 
 
 def _summarised(bounds: DataFrame) -> DataFrame:
@@ -83,7 +103,7 @@ def _summarised(bounds: DataFrame) -> DataFrame:
     )
 
 
-def _substituted(bounds: DataFrame, summary: DataFrame) -> DataFrame:
+def _substituted(bounds: DataFrame, summary: DataFrame, too_many: int) -> DataFrame:
     simple = summary.where(F.col("parents") <= 1).withColumnRenamed("table_name", "parent")
     steps, is_simple = F.col("steps"), F.col("floor").isNotNull()
     through_floor = F.struct(
@@ -99,5 +119,5 @@ def _substituted(bounds: DataFrame, summary: DataFrame) -> DataFrame:
         .select(*TABLE, F.inline(F.array(through_floor, through_parent)))
         .dropna(subset="steps")
         .groupBy(*TABLE, "parent")
-        .agg(F.max("steps").alias("steps"))
+        .agg(F.least(F.max("steps"), F.lit(too_many)).alias("steps"))
     )

@@ -54,7 +54,16 @@ def test_levels_equal_peeling_off_parents_first(spark):
     assert_rows(load_levels(catalog_of(spark, databases())), expected)
 
 
-def test_reach_equals_a_breadth_first_search(spark):
+def test_cycles_beside_a_deep_ladder_do_not_overflow(spark):
+    ladder = {n: [n // 2 * 2 - 2, n // 2 * 2 - 1] for n in range(140)}
+    cycles = {200: [201], 201: [200], 300: [301], 301: [302], 302: [300]}
+    levels = load_levels(catalog_of(spark, {"db": ladder | cycles}))
+    expected = [(f"t{n}", n // 2 + 1) for n in ladder] + [(f"t{n}", None) for n in cycles]
+    assert_rows(levels.select("table_name", "load_level"), expected)
+
+
+def test_reach_equals_a_breadth_first_search(spark, monkeypatch):
+    monkeypatch.setattr("rowferry.operators.dependencies.PATHS_PER_GROUP", 2)
     expected = []
     for db, tables in databases().items():
         parents = parents_in(tables)
