@@ -53,7 +53,7 @@ def foreign_key_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the target columns that no longer fit the source, before a reload trips over them."""
-    return schema.drifted_columns(_columns(spark, data_dir)).drop("wanted_type")
+    return schema.drifted_columns(_columns(spark, data_dir)).drop("wanted_type", "is_stricter")
 
 
 def schema_drift_statements(spark: SparkSession, data_dir: str) -> DataFrame:

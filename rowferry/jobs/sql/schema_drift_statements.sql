@@ -9,6 +9,7 @@ SELECT db_name, table_name, column_name, drift,
                             || ' USING ' || quoted || '::' || target_type
            WHEN 'size' THEN 'ALTER COLUMN ' || quoted || ' TYPE ' || target_type
            ELSE 'ALTER COLUMN ' || quoted || ' DROP NOT NULL'
-       END AS statement
+       END || if(drift IN ('type', 'size') AND is_stricter,
+                 ', ALTER COLUMN ' || quoted || ' DROP NOT NULL', '') AS statement
 FROM (SELECT *, '"' || replace(column_name, '"', '""') || '"' AS quoted FROM column_drift)
 WHERE drift IS NOT NULL

@@ -17,6 +17,7 @@ shared_tables AS (
 ),
 column_pairs AS (
     SELECT db_name, table_name, column_name, s.target_type,
+           t.is_nullable = 'NO' AND s.is_nullable <> 'NO' AS is_stricter,
            CASE
                WHEN t.data_type IS NULL THEN 'added'
                WHEN s.data_type IS NULL THEN 'dropped'
@@ -28,7 +29,7 @@ column_pairs AS (
                     AND (s.numeric_precision IS DISTINCT FROM t.numeric_precision
                          OR coalesce(s.numeric_scale, 0) <> coalesce(t.numeric_scale, 0))
                    THEN 'size'
-               WHEN t.is_nullable = 'NO' AND s.is_nullable <> 'NO' THEN 'stricter'
+               WHEN is_stricter THEN 'stricter'
            END AS drift
     FROM source_columns AS s FULL JOIN target_columns AS t USING (db_name, table_name, column_name)
 ),

@@ -127,7 +127,7 @@ def drifted_columns(columns: DataFrame) -> DataFrame:
     """The columns of tables on both sides whose target definition no longer fits the source.
 
     `drift` is the first that applies of added, dropped, type, size and stricter. `wanted_type` is
-    what the source's type maps to.
+    what the source's type maps to, and `is_stricter` says whether the last applies as well.
     """
 
     def side(belongs: Column, name: str, catalog_type: Column) -> DataFrame:
@@ -142,19 +142,21 @@ def drifted_columns(columns: DataFrame) -> DataFrame:
 
     source, target = F.col("source"), F.col("target")
     length_differs = ~source["length"].eqNullSafe(target["length"])
+    is_stricter = target["not_null"] & ~source["not_null"]
     drift = (
         F.when(target.isNull(), "added")
         .when(source.isNull(), "dropped")
         .when(source["type"] != target["type"], "type")
         .when((source["type"] == "character varying") & length_differs, "size")
         .when((source["type"] == "numeric") & (source["digits"] != target["digits"]), "size")
-        .when(target["not_null"] & ~source["not_null"], "stricter")
+        .when(is_stricter, "stricter")
     )
     on_both_sides = setup_actions(columns).where(F.col("in_source") & F.col("in_target"))
     return (
         side(in_source(), "source", type_map.target_catalog_type())
         .join(side(in_target(), "target", F.lower("data_type")), [*TABLE, "column_name"], "full")
-        .select(*TABLE, "column_name", drift.alias("drift"), source["mapped"].alias("wanted_type"))
+        .withColumns({"drift": drift, "wanted_type": source["mapped"], "is_stricter": is_stricter})
+        .drop("source", "target")
         .dropna(subset="drift")
         .join(on_both_sides, TABLE, "left_semi")
     )

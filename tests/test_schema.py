@@ -130,17 +130,24 @@ def test_each_kind_of_drift_gets_its_statement(spark):
         described("target", "longer", "character varying", 20),
         described("source", "optional", "datetime"),
         described("target", "optional", "timestamp without time zone", nullable="NO"),
+        described("source", "both", "nvarchar", 100),
+        described("target", "both", "character varying", 40, nullable="NO"),
+        described("source", "key", "bigint", nullable="NO"),
+        described("target", "key", "integer", nullable="NO"),
+    ]
+    relaxed = 'ALTER COLUMN "{}" DROP NOT NULL'.format
+    changes = [
+        ("added", 'ADD COLUMN "new" BOOLEAN'),
+        ("dropped", relaxed("old")),
+        ("type", 'ALTER COLUMN "key" TYPE BIGINT USING "key"::BIGINT'),
+        ("type", 'ALTER COLUMN "wider" TYPE BIGINT USING "wider"::BIGINT, ' + relaxed("wider")),
+        ("size", 'ALTER COLUMN "longer" TYPE VARCHAR(40)'),
+        ("size", 'ALTER COLUMN "both" TYPE VARCHAR(100), ' + relaxed("both")),
+        ("stricter", relaxed("optional")),
     ]
-    changes = {
-        "added": 'ADD COLUMN "new" BOOLEAN',
-        "dropped": 'ALTER COLUMN "old" DROP NOT NULL',
-        "type": 'ALTER COLUMN "wider" TYPE BIGINT USING "wider"::BIGINT',
-        "size": 'ALTER COLUMN "longer" TYPE VARCHAR(40)',
-        "stricter": 'ALTER COLUMN "optional" DROP NOT NULL',
-    }
     assert_rows(
         ddl.drift_statements(columns_of(spark, columns)).select("drift", "statement"),
-        [(drift, f'ALTER TABLE "t" {change}') for drift, change in changes.items()],
+        [(drift, f'ALTER TABLE "t" {change}') for drift, change in changes],
     )
 
 
