@@ -1,18 +1,23 @@
 """Target table definitions translated from a live source catalog."""
 
+import logging
 from collections.abc import Sequence
 
 from rowferry.frames import small_frame
+from rowferry.functions.type_map import is_fallback
 from rowferry.operators.ddl import column_definitions
 from rowferry.plans.preflight import TableSpec
 from rowferry.sources.jdbc import JdbcDatabase
 
+log = logging.getLogger(__name__)
+
 
 def translated_definitions(source: JdbcDatabase, tables: Sequence[TableSpec]) -> dict[str, str]:
     """The listed tables' columns in the target's terms, as a `JdbcDatabase` takes `definitions`.
 
     Without them a load creates tables from Spark's types, which know no lengths, UUIDs or XML.
-    Identity columns accept the copied ids, and primary keys are left until after the load.
+    Identity columns accept the copied ids, and primary keys are left until after the load. A type
+    without a translation becomes TEXT, with a warning.
     """
     wanted = [(spec.name, spec.identity) for spec in tables]
     columns = (
@@ -20,5 +25,7 @@ def translated_definitions(source: JdbcDatabase, tables: Sequence[TableSpec]) ->
         .join(small_frame(source.spark, wanted, "table_name string, identity string"), "table_name")
         .selectExpr("*", "int(column_name = identity) AS is_identity")
     )
+    for unmapped in columns.where(is_fallback())[["table_name", "column_name", "data_type"]].collect():
+        log.warning("%s.%s: type %s has no translation and becomes TEXT", *unmapped)
     translated = column_definitions(columns, "GENERATED BY DEFAULT AS IDENTITY", nullable=None)
     return dict(translated.select("table_name", "definition").collect())
