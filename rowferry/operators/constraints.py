@@ -39,6 +39,7 @@ class KeyCheck:
     null_keys: int
     surplus_rows: int
     incomplete_rows: int
+    max_identity: int | None = None
 
     @property
     def key_holds(self) -> bool:
@@ -53,8 +54,10 @@ class KeyCheck:
         return [f"{count:,} {problem}" for problem, count in counts.items() if count]
 
 
-def check_key(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> KeyCheck:
-    """Count rows, null keys, repeated keys and missing required values in one pass.
+def check_key(
+    rows: DataFrame, key: Sequence[str], required: Sequence[str] = (), identity: str | None = None
+) -> KeyCheck:
+    """Count rows, null and repeated keys and missing values, and find the top identity, at once.
 
     An integer key is shuffled as 64-bit masks of neighbouring values, so a dense identity column
     sends about one record for every 64 rows. The result is exact either way.
@@ -72,10 +75,11 @@ def check_key(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ())
     else:
         groups = [column(name).alias(f"part_{at}") for at, name in enumerate(key)]
         keys = F.max((~has_null_key).cast("int")) if key else F.count("*")
-    grouped = rows.groupBy(*groups).agg(*counts, keys.alias("keys"))
-    totals = grouped.groupBy().sum("rows", "null_keys", "keys", "incomplete").first()
-    total, null_keys, distinct_keys, incomplete = (count or 0 for count in totals)
-    return KeyCheck(total, null_keys, total - null_keys - distinct_keys, incomplete)
+    top = F.max(column(identity) if identity else F.lit(None).cast("bigint")).alias("top")
+    grouped = rows.groupBy(*groups).agg(*counts, keys.alias("keys"), top)
+    sums = (f"nvl(sum({name}), 0)" for name in ("rows", "null_keys", "keys", "incomplete"))
+    total, null_keys, distinct, incomplete, highest = grouped.selectExpr(*sums, "max(top)").first()
+    return KeyCheck(total, null_keys, total - null_keys - distinct, incomplete, highest)
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:

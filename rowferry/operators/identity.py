@@ -21,9 +21,11 @@ def high_water(rows: DataFrame, identity: str) -> DataFrame:
     )
 
 
-def align_identity(table: TargetTable, identity: str) -> int:
-    """Set a loaded table's counter from its stored rows and return the next id."""
-    next_id = high_water(table.read(), identity).first()["next_id"]
+def align_identity(table: TargetTable, identity: str, max_id: int | None = None) -> int:
+    """Set a loaded table's counter above `max_id`, found if not given, and return the next id."""
+    if max_id is None:
+        max_id = high_water(table.read(), identity).first()["max_id"]
+    next_id = max(max_id, 0) + 1
     table.restart_identity(identity, next_id)
     return next_id
 
