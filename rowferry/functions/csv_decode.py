@@ -90,9 +90,9 @@ def with_fields(records: DataFrame, count: int) -> DataFrame:
     """
     record = F.col("record")
     closed = F.concat(record, F.lit(FIELD_SEPARATOR))
-    raw = F.when(record.rlike(_WELL_QUOTED), F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"), 1))
+    raw = F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"), 1)
     fields = F.array(*(_unquoted(F.get("fields", at)) for at in range(count)))
-    split = records.withColumn("fields", raw)
+    split = records.withColumn("fields", F.when(record.rlike(_WELL_QUOTED), raw))
     return split.withColumns({"field_count": F.array_size("fields"), "fields": fields})
 
 

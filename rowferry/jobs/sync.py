@@ -50,7 +50,7 @@ def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold a synced replica's appended rows and delete markers into plain files, changing no row."""
+    """Fold a synced replica's new rows and delete markers into plain files, changing no row."""
     posts, table = _posts_and_stored_replica(spark, data_dir)
     merge.sync_since_watermark(table, posts, "id", ["created_at", "modified_at"])
     table.compact()

@@ -77,7 +77,8 @@ class ChunkLedger:
             (stop,) = chunks.agg(end).first()
             complete = chunks.where(F.col("chunk_no") < stop)
             entries = self._store().stage(complete.to(StructType.fromDDL(_LEDGER)))
-            reached = complete.agg(*(F.max(n).alias(n) for n in ("rows_copied", "last_key"))).first()
+            furthest = (F.max(name).alias(name) for name in ("rows_copied", "last_key"))
+            reached = complete.agg(*furthest).first()
         rest = f"{RUN_LABEL} = {facts['runs']} AND {CHUNK_LABEL} >= {stop}"
         target.commit_added(
             dataclasses.replace(run, discarded=() if stop == expected_chunks else (rest,)),
@@ -104,7 +105,8 @@ class ChunkLedger:
             plan.where(F.col("chunk_no") >= facts["chunks_copied"])
             .join(stored, "chunk_no", "left")
             .fillna(0, "stored_rows")
-            .withColumns({"run_no": F.lit(facts["runs"]), "percent_done": F.nvl(done, F.lit(100.0))})
+            .withColumn("run_no", F.lit(facts["runs"]))
+            .withColumn("percent_done", F.coalesce(done, F.lit(100.0)))
         )
 
     def _store(self) -> ParquetTable:

@@ -42,8 +42,8 @@ def copy_rows(
     A Parquet target shows the new rows all at once, and a database takes them in batched inserts.
     The stored rows must add up to `source_rows`, which is counted here unless it is known. A copy
     that does not is done again: a database keeps the inserts of a task whose executor was lost
-    just after it committed, and Spark then runs that task a second time. An `audit` that passes over
-    the stored rows anyway can spare their count by returning it as `rows_stored`.
+    just after it committed, and Spark then runs that task a second time. An `audit` that passes
+    over the stored rows anyway can spare their count by returning it as `rows_stored`.
     """
     rows_read = rows.count() if source_rows is None else source_rows
 

@@ -86,11 +86,9 @@ def _meeting(arriving: DataFrame, leaving: DataFrame, scratch: Scratch) -> DataF
     groups = arriving.groupBy(*via).agg(F.ceil(F.count("*") / PATHS_PER_GROUP).alias("groups"))
     hubs = Lookup(scratch.table(groups), via)
     leaving = hubs.join(leaving.toDF(*via, "emptied_table", "further"))
-    return (
-        hubs.join(arriving)
-        .withColumn("salt", F.pmod(F.xxhash64("table_name"), "groups"))
-        .join(leaving.withColumn("salt", F.expr("explode(sequence(0, groups - 1))")), [*via, "salt"])
-    )
+    leaving = leaving.withColumn("salt", F.expr("explode(sequence(0, groups - 1))"))
+    arriving = hubs.join(arriving).withColumn("salt", F.pmod(F.xxhash64("table_name"), "groups"))
+    return arriving.join(leaving, [*via, "salt"])
 
 
 def _summarised(bounds: DataFrame) -> DataFrame:

@@ -147,7 +147,8 @@ class KeyOrder:
     def with_cuts_before(self, cuts: DataFrame, name: str) -> DataFrame:
         """The rows, unsorted, with how many of the stored keys in `cuts` are not above theirs."""
         key = column(self._key)
-        buckets = self._rows.sparkSession.range(len(self._splits) + 1).selectExpr(f"int(id) {_BUCKET}")
+        numbers = self._rows.sparkSession.range(len(self._splits) + 1)
+        buckets = numbers.select(F.col("id").cast("int").alias(_BUCKET))
         # This window has one row per bucket.
         earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
         entries = (

@@ -25,7 +25,8 @@ def translated_definitions(source: JdbcDatabase, tables: Sequence[TableSpec]) ->
         .join(small_frame(source.spark, wanted, "table_name string, identity string"), "table_name")
         .selectExpr("*", "int(column_name = identity) AS is_identity")
     )
-    for unmapped in columns.where(is_fallback())[["table_name", "column_name", "data_type"]].collect():
+    fallbacks = columns.where(is_fallback()).select("table_name", "column_name", "data_type")
+    for unmapped in fallbacks.collect():
         log.warning("%s.%s: type %s has no translation and becomes TEXT", *unmapped)
     translated = column_definitions(columns, "GENERATED BY DEFAULT AS IDENTITY", nullable=None)
     return dict(translated.select("table_name", "definition").collect())

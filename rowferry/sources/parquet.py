@@ -163,7 +163,8 @@ class ParquetTable(TargetTable):
         for condition in contents.discarded:
             rows = rows.where(f"({condition}) IS NOT TRUE")
         if contents.deletions:
-            markers = self.spark.read.schema(_MARKER_SCHEMA).parquet(*self._paths(contents.deletions))
+            folders = self._paths(contents.deletions)
+            markers = self.spark.read.schema(_MARKER_SCHEMA).parquet(*folders)
             if contents.deleted_rows <= BROADCAST_MARKERS:
                 markers = F.broadcast(markers)
             rows = rows.join(markers, list(ROW_PLACE), "left_anti")
