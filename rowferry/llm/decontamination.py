@@ -249,7 +249,8 @@ def _retrieve(
         needed = min_cosine * np.minimum(passages.norms[near, None], queries.norms)
         row, query = np.nonzero(along[near] >= needed)
         at = passages.start[near[row]] - queries.start[query] + excerpts[query]
-        candidates = np.stack([passages.owner[near[row]], queries.owner[query], excerpts[query], at])
+        holder = passages.owner[near[row]]
+        candidates = np.stack([holder, queries.owner[query], excerpts[query], at])
 
         terms, bounds = items.decode(batch)
         leaks = {

@@ -54,7 +54,7 @@ def dedupe_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
-    """The documents with the text that `dedupe_lines` leaves, without those that it leaves blank."""
+    """The documents with the text that `dedupe_lines` leaves, unless it leaves only blanks."""
     has_content = F.btrim("text", F.lit(_PADDING + "\n")) != ""
     left = _deduped(docs, window).where((F.col("n_removed") == 0) | has_content)
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

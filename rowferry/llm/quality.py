@@ -114,7 +114,7 @@ def _counts(texts: Texts) -> list[np.ndarray]:
         return np.diff(np.searchsorted(np.flatnonzero(marked), texts.bounds))
 
     words, lines = texts.words(), texts.runs(texts.data != ord("\n"))
-    has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    has_word = words.starts.searchsorted(lines.ends) > words.starts.searchsorted(lines.starts)
     seen_before = pd.Index(lines.hashes() + lines.owner.view(np.uint64)).duplicated()
 
     starts = np.arange(len(words.owner))

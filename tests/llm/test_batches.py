@@ -72,7 +72,7 @@ def test_every_window_picks_its_least_hash(sequences, choices):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("rowferry.llm.arrays._WINDOWS_AT_ONCE", 7)
         runs = zip(*minimizers(values, bounds, length, choices))
-    found = [(owner, at, pick) for owner, first, last, pick in runs for at in range(first, last + 1)]
+    found = [(own, at, pick) for own, first, last, pick in runs for at in range(first, last + 1)]
     assert found == [
         (owner, at, at + np.argmin(values[at : at + choices] * GOLDEN))
         for owner in range(len(sequences))
@@ -89,7 +89,8 @@ def test_the_trie_agrees_with_a_list_of_all_segmentations(words):
 
     def segmentations(word):
         starts = [at for at, piece in enumerate(pieces) if word.startswith(piece)]
-        return [[at, *rest] for at in starts for rest in segmentations(word[len(pieces[at]) :])] or [[]]
+        paths = [[at, *rest] for at in starts for rest in segmentations(word[len(pieces[at]) :])]
+        return paths or [[]]
 
     trie, uses = PrefixTrie(texts_of(words), vocabulary), np.zeros(vocabulary.size)
     assert trie.size == 1 + len({word[: end + 1] for word in words for end in range(len(word))})
@@ -138,7 +139,8 @@ def test_bit_parallel_distances_equal_their_recurrences(a, b):
     def common(i, j):
         if not i or not j:
             return 0
-        return max(common(i - 1, j - 1) + (a[i - 1] == b[j - 1]), common(i - 1, j), common(i, j - 1))
+        matched = common(i - 1, j - 1) + (a[i - 1] == b[j - 1])
+        return max(matched, common(i - 1, j), common(i, j - 1))
 
     assert edit_distance(a, b) == distance(len(a), len(b))
     assert common_subsequence(a, b) == common(len(a), len(b))

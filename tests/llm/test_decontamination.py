@@ -28,7 +28,8 @@ def test_the_randomised_svd_finds_the_leading_singular_vectors(spark):
 
     packed = small_frame(spark, [(bytes(terms.tolist()),) for terms in topics[1:]], "text binary")
     queries = Passages(topics[0], np.array([0, 8]), 8, weights)
-    basis = latent_basis(packed.coalesce(3), passages_of, 1, queries, weights, 5, power_iterations=2)
+    rows = packed.coalesce(3)
+    basis = latent_basis(rows, passages_of, 1, queries, weights, rank=5, power_iterations=2)
     assert basis @ basis.T == pytest.approx(exact.T @ exact, abs=1e-3)
 
 
@@ -48,7 +49,8 @@ def test_paraphrases_are_recalled_in_a_space_smaller_than_the_benchmark(spark):
     prose = Prose(1)
     items = [(at, prose.text(15 + at % 45)) for at in range(300)]
     planted = [
-        (at, f"{prose.text(at)} {prose.edited(text, every=4)} {prose.text(99)}") for at, text in items
+        (at, f"{prose.text(at)} {prose.edited(text, every=4)} {prose.text(99)}")
+        for at, text in items
     ]
     clean = [(1000 + at, f"{prose.text(400)} {' '.join(text.split()[2:6])}") for at, text in items]
     flags = flag_contaminated(corpus(spark, planted + clean), benchmark_of(spark, items))
@@ -72,7 +74,7 @@ def test_odd_rows_and_an_item_in_most_documents(spark, monkeypatch, without_broa
     prose = Prose(3)
     item = prose.text(20)
     clean = [(1, None), (2, ""), (3, "yes"), (None, prose.text(50))]
-    leaking = [(4, item.upper()), (4, item.upper()), (None, item), (5, f"{prose.text(99_999)} {item}")]
+    leaking = [(4, item.upper())] * 2 + [(None, item), (5, f"{prose.text(99_999)} {item}")]
     leaking += [(at, f"{prose.text(9)} {item} {prose.text(9)}") for at in range(10, 60)]
     docs = corpus(spark, clean + leaking)
     benchmark = benchmark_of(spark, [(8, item), (7, item), (7, item), (None, None), (9, "yes")])
@@ -87,4 +89,5 @@ def test_odd_rows_and_an_item_in_most_documents(spark, monkeypatch, without_broa
 
 def test_empty_tables(spark):
     assert flag_contaminated(corpus(spark, []), benchmark_of(spark, [(1, "a b c d e")])).isEmpty()
-    assert drop_contaminated(corpus(spark, [(1, "a b c d e")]), benchmark_of(spark, [])).count() == 1
+    docs = corpus(spark, [(1, "a b c d e")])
+    assert drop_contaminated(docs, benchmark_of(spark, [])).count() == 1

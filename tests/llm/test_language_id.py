@@ -24,7 +24,8 @@ def models(training, vocabulary):
 def test_new_texts_get_their_language_from_all_their_words(spark, models):
     texts = {lang: Prose(2, syllables).text(12) for lang, syllables in SYLLABLES.items()}
     late_majority = texts["xa"] + " " + Prose(3, SYLLABLES["xb"]).text(200_000)
-    cases = [*texts.items(), ("xb", late_majority), ("xc", texts["xc"].upper()), ("xa", "ka" * 9999)]
+    cases = [*texts.items(), ("xb", late_majority), ("xc", texts["xc"].upper())]
+    cases.append(("xa", "ka" * 9999))
     docs = corpus(spark, [(at, text, "misleading") for at, (_, text) in enumerate(cases)])
     predicted = identify_languages(docs, models)
     assert models.languages == sorted(SYLLABLES) and "Exchange" not in plan_of(predicted)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rowferry.llm.mixing import mix_sources, repetition_rates
 from tests.llm.support import corpus
-from tests.support import assert_close
+from tests.support import assert_close, assert_rows
 
 
 def poisson_quantile(rate: float, uniform: float) -> int:
@@ -28,7 +28,7 @@ def test_counts_are_poisson_quantiles_and_meet_the_weights(docs):
     rates = {row.source: row.rate for row in repetition_rates(docs, weights, epochs=2).collect()}
     assert rates == pytest.approx({"big": 2002 / 3600, None: 2002 / 400, "tiny": 1001})
 
-    mixed = mix_sources(docs, weights, epochs=2, seed=7).select("doc_id", "source", "copy_no").collect()
+    mixed = mix_sources(docs, weights, epochs=2, seed=7)[["doc_id", "source", "copy_no"]].collect()
     draws = docs.select("doc_id", "source", F.xxhash64(F.lit(7), "doc_id", "text")).collect()
     assert sorted((row.doc_id, row.copy_no) for row in mixed) == [
         (doc_id, copy_no)
@@ -58,7 +58,7 @@ def test_odd_rows(spark):
     docs = corpus(spark, rows).withColumn("copy_no", F.lit("replaced"))
     mixed = mix_sources(docs, epochs=30)
     assert mixed.columns == [*docs.columns, "shuffle_key"]
-    assert Counter(row.doc_id for row in mixed.where("copy_no = 0").collect()) == {1: 2, None: 1, 2: 1}
+    assert_rows(mixed.where("copy_no = 0").select("doc_id"), [(1,), (1,), (None,), (2,)])
     assert mix_sources(corpus(spark, [])).isEmpty() and mix_sources(docs, {"absent": 1}).isEmpty()
     with pytest.raises(ValueError):
         mix_sources(docs, {"web": -1})

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from rowferry.llm import kneser_ney
 from rowferry.llm.jobs import document_quality, read_table
@@ -64,7 +65,8 @@ def test_seen_and_unseen_texts_score_as_in_the_textbook(spark, monkeypatch):
     scored = rows_of(kneser_ney.log_likelihoods(docs, model).select("doc_id", "log_likelihood"))
     for (text, lang), (_, found) in zip(rows, scored, strict=True):
         textbook = TextbookModel(training.get(lang, []), order=4)
-        assert sum(textbook.probability(b" ka" + bytes([b])) for b in range(256)) == pytest.approx(1)
+        after_ka = [textbook.probability(b" ka" + bytes([byte])) for byte in range(256)]
+        assert sum(after_ka) == pytest.approx(1)
         expected = sum(math.log(textbook.probability(gram)) for gram in textbook.grams(text))
         assert found == pytest.approx(expected)
 
@@ -73,8 +75,9 @@ def test_the_sample_keeps_good_documents_and_rejects_junk(spark, sample_dir):
     judged = document_quality(spark, sample_dir)
     expected = base_counts_by_sql(read_table(spark, sample_dir, "documents"))
     assert_rows(judged.select(judged.columns[:7]), expected)
-    labelled = judged.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
-    kept = dict(labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    labelled = judged.join(read_table(spark, sample_dir, "labels"), "doc_id")
+    by_label = labelled.where("NOT base_failed").groupBy("quality")
+    kept = dict(by_label.agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
@@ -95,7 +98,8 @@ def test_odd_rows_and_both_bands(spark):
     judged = judge_quality(docs, model, fixed_bands={"xb": (0.0, 0.1)})
     assert_rows(judged.select(judged.columns[:7]), base_counts_by_sql(docs))
     rejected = judged.where("NOT kept").select("doc_id", "base_failed")
-    assert_rows(rejected, [*((row[0], True) for row in failing), (3, False), (10, False), (11, False)])
+    out_of_band = [(3, False), (10, False), (11, False)]
+    assert_rows(rejected, [(doc_id, True) for doc_id, _ in failing] + out_of_band)
     twice = corpus(spark, [(None, good[0][1])] * 2)
     assert_rows(judge_quality(twice, model).select("doc_id", "kept"), [(None, True)] * 2)
 

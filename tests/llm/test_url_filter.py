@@ -46,14 +46,15 @@ def test_rules_equal_a_count_of_all_token_combinations(mined):
         for tokens, seen in labels.items()
         if sum(seen) >= max(mining.min_urls, mining.min_confidence * len(seen))
     }
-    minimal = {tokens: found for tokens, found in confident.items() if not any(map(tokens.__gt__, confident))}
+    minimal = {a: found for a, found in confident.items() if not any(b < a for b in confident)}
     assert {frozenset(tokens): tuple(found) for tokens, *found in rows_of(mined)} == minimal
     assert set(minimal) == {frozenset(["host:casino"]), frozenset(["host:free", "path:prize"])}
 
 
 def test_held_out_accuracy(spark, mined, without_broadcasts):
     urls, labels = zip(*labelled_urls(2))
-    judged = rows_of(judge_urls(pages_of(spark, enumerate(urls)), [], mined)[["page_id", "verdict"]])
+    pages = pages_of(spark, enumerate(urls))
+    judged = rows_of(judge_urls(pages, [], mined).select("page_id", "verdict"))
     assert sum((verdict == "block") == labels[at] for at, verdict in judged) > 0.94 * len(urls)
 
 
