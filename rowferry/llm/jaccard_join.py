@@ -2,8 +2,8 @@
 
 1. Exact copies collapse into one text, whose MinHash signature is cut into bands.
 2. A shuffle on the band hashes finds the buckets that hold several texts.
-3. Each such text joins the group of the first text that it shares a bucket with. Groups are cut
-   into blocks of bounded size, and two blocks form a tile if their groups meet in any bucket.
+3. Such texts gather in groups around their buckets, and groups are cut into blocks of bounded
+   size. Two blocks form a tile if they belong to one group or meet in any bucket.
 4. A task verifies a whole tile on the full n-gram sets with one matrix product. It returns a link
    count and a spanning edge for each text, so pairs are never listed, and none is seen twice.
 """
@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.arrays import GOLDEN, flatten, lists_of, mix, ragged, range_hashes, run_starts
@@ -63,7 +63,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     with scratch_for(docs) as scratch:
         join = _BandedJoin(docs, similarity, scratch)
-        verified = join.verify_all(join.candidates.withColumn("settled", F.lit(None).cast("long")))
+        verified = join.verify_all(join.candidates)
         links = verified.groupBy(F.col("node").alias("text_no")).agg(F.sum("links").alias("links"))
         names = join.texts.selectExpr("text_no AS component", "first_id AS class_id")
         members = scratch.table(connected_components(verified, scratch))
@@ -125,12 +125,10 @@ class _BandedJoin:
         self.texts = scratch.table(signed.where("size > 0"))
 
         bands = self.texts.select("text_no", "size", F.explode("bands").alias("band"))
-        buckets = bands.groupBy("band").agg(F.min("text_no").alias("leader"), F.count("*").alias("n"))
+        buckets = bands.groupBy("band").agg(F.min("text_no").alias("leader"), F.expr("count(*) n"))
         shared = scratch.table(buckets.where("n > 1").drop("n"))
         self._members = scratch.table(lookup(shared, "band").join(bands))
-        self.candidates = scratch.table(
-            self._members.groupBy("text_no", "size").agg(F.min("leader").alias("leader"))
-        )
+        self.candidates = scratch.table(self._gather())
         wanted = self.texts.join(self.candidates, "text_no", "left_semi")[["text_no", "copies"]]
         sets = partial(_shingle_sets, similarity.words)
         self._sets = scratch.table(describe_texts(corpus.fetch(wanted), sets, "set array<long>"))
@@ -141,47 +139,72 @@ class _BandedJoin:
         The blocks of a large group first meet only its first block. The large classes that this
         reveals are settled: their texts need no comparison with each other.
         """
-        unsettled = self.candidates.withColumn("settled", F.lit(None).cast("long"))
-        crowded = self._place(unsettled).where("parts > 1")
+        crowded = self._place(self.candidates).where("parts > 1")
         if crowded.isEmpty():
-            return self.verify_all(unsettled)
-        tiles = crowded.select(_block("group", F.lit(0)).alias("left"), F.col("block").alias("right"))
+            return self.verify_all(self.candidates)
+        tiles = crowded.select(_block(F.lit(0)).alias("left"), F.col("block").alias("right"))
         spokes = self._verify(crowded, tiles.distinct())
         members = self._scratch.table(connected_components(spokes, self._scratch))
         large = members.groupBy("component").count().where(F.col("count") > BLOCK_TEXTS // 4)
         settled = lookup(large.select("component"), "component").matching(members)
         settled = settled.selectExpr("node AS text_no", "component AS settled")
-        return spokes.union(self.verify_all(self.candidates.join(settled, "text_no", "left")))
+        candidates = self.candidates.drop("settled").join(settled, "text_no", "left")
+        return spokes.union(self.verify_all(candidates))
 
     def verify_all(self, candidates: DataFrame) -> DataFrame:
-        """Verify all tiles of groups that share a bucket, unless both are `settled` in one class."""
+        """Verify every tile, unless both its blocks are `settled` in the same class."""
         placed = self._place(candidates)
+        within = (
+            placed.where("settled IS NULL")
+            .select("group", "parts", "part", F.col("block").alias("left"))
+            .distinct()
+            .withColumn("later", F.explode(F.sequence("part", F.col("parts") - 1)))
+            .select("left", _block(F.col("later")).alias("right"))
+        )
+        # Blocks are paired through their groups, so a bucket's own group is never multiplied out.
         in_bucket = self._members.select("text_no", "band").join(placed, "text_no")
-        groups = in_bucket.select("band", F.struct("group", "parts", "settled").alias("a")).distinct()
-        meeting = (
-            groups.join(groups.withColumnRenamed("a", "b"), "band")
-            .where("a.group <= b.group AND (a.settled = b.settled) IS NOT TRUE")
-            .select("a", "b")
+        blocks = self._scratch.table(in_bucket[["band", "group", "settled", "block"]].distinct())
+        between = (
+            blocks.drop("block")
             .distinct()
+            .join(blocks.toDF("band", "other", "other_settled", "right"), "band")
+            .where("group < other AND (settled = other_settled) IS NOT TRUE")
+            .join(blocks.selectExpr("band", "group", "block AS left"), ["band", "group"])
+            .select("left", "right")
         )
-        tiles = (
-            meeting.withColumn("i", F.expr("explode(sequence(0, a.parts - 1))"))
-            .repartition("a", "b", "i")
-            .withColumn("j", F.expr("explode(sequence(if(a = b, i, 0), b.parts - 1))"))
-            .select(_block("a.group", "i").alias("left"), _block("b.group", "j").alias("right"))
+        return self._verify(placed, within.union(between.distinct()))
+
+    def _gather(self) -> DataFrame:
+        """Each candidate with the `leader` of its group.
+
+        A text first follows the earliest text in any of its buckets. It then moves to the largest
+        group that it meets there, so that stragglers do not each face that group's blocks alone.
+        """
+        members = self._members.drop("leader")
+        first = self._members.groupBy("text_no").agg(F.min("leader").alias("leader"))
+        first = self._scratch.table(first)
+        ranked = lookup(first.groupBy("leader").count(), "leader").join(first)
+        largest = F.max(F.struct("count", "leader")).alias("largest")
+        met = members.join(ranked, "text_no").groupBy("band").agg(largest)[["band", "largest.*"]]
+        return (
+            lookup(self._scratch.table(met), "band")
+            .join(members)
+            .groupBy("text_no", "size")
+            .agg(largest)
+            .selectExpr("text_no", "size", "largest.leader", "bigint(NULL) AS settled")
         )
-        return self._verify(placed, tiles)
 
     def _place(self, candidates: DataFrame) -> DataFrame:
-        """Each candidate with its `group`, that group's number of `parts`, and its own `block`."""
+        """Each candidate with its `group`, and which `part` of how many `parts` its `block` is."""
         grouped = candidates.withColumn("group", F.xxhash64("leader", "settled"))
         load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)
         parts = grouped.groupBy("group").agg(F.ceil(load).alias("parts"))
-        block = _block("group", F.pmod(F.xxhash64("text_no"), "parts"))
-        return self._scratch.table(lookup(parts, "group").join(grouped).withColumn("block", block))
+        placed = lookup(parts, "group").join(grouped)
+        placed = placed.withColumn("part", F.pmod(F.xxhash64("text_no"), "parts"))
+        return self._scratch.table(placed.withColumn("block", _block(F.col("part"))))
 
     def _verify(self, placed: DataFrame, tiles: DataFrame) -> DataFrame:
-        """For each tile and linked text (`node`): its `links` there, and an `other` of its class."""
+        """Per tile and linked text (`node`): its `links` there, and an `other` of its class."""
         blocks = F.explode(F.array_distinct(F.array("left", "right")))
         sets = self._sets.join(placed.select("text_no", "block"), "text_no")
         dealt = tiles.withColumn("block", blocks).join(sets, "block").groupBy("left", "right")
@@ -189,8 +212,8 @@ class _BandedJoin:
         return self._scratch.table(map_groups(dealt, verify, "node long, other long, links long"))
 
 
-def _block(group, part):
-    return F.xxhash64(group, (F.col(part) if isinstance(part, str) else part).cast("long"))
+def _block(part: Column) -> Column:
+    return F.xxhash64("group", part.cast("long"))
 
 
 def _shingles(width: int, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
