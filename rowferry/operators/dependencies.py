@@ -7,7 +7,7 @@ remain instead of walking one edge, so a chain of tables takes logarithmically m
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.operators.lookup import Lookup
+from rowferry.operators.lookup import Lookup, salted_join
 from rowferry.operators.schema import TABLE, in_source
 from rowferry.workspace import Scratch, materialise
 
@@ -69,8 +69,10 @@ def cascade_reach(tables: DataFrame) -> DataFrame:
     with Scratch(tables.sparkSession) as scratch:
         known, reach = scratch.table(children.withColumn("distance", F.lit(1))), 1
         while not (farthest := known.where(F.col("distance") == reach)).isEmpty():
+            arriving = farthest.withColumnRenamed("emptied_table", "via")
+            onward = known.toDF("db_name", "via", "emptied_table", "further")
             extended = (
-                _meeting(farthest, known, scratch)
+                salted_join(arriving, onward, ["db_name", "via"], PATHS_PER_GROUP)
                 .where(F.col("table_name") != F.col("emptied_table"))
                 .select(*pair, (F.col("further") + reach).alias("distance"))
             )
@@ -79,18 +81,6 @@ def cascade_reach(tables: DataFrame) -> DataFrame:
         return materialise(known)
 
 
-def _meeting(arriving: DataFrame, leaving: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each path that arrives at a table `via` with each that leaves it, in salted groups."""
-    via = ["db_name", "via"]
-    arriving = arriving.withColumnRenamed("emptied_table", "via")
-    groups = arriving.groupBy(*via).agg(F.ceil(F.count("*") / PATHS_PER_GROUP).alias("groups"))
-    hubs = Lookup(scratch.table(groups), via)
-    leaving = hubs.join(leaving.toDF(*via, "emptied_table", "further"))
-    leaving = leaving.withColumn("salt", F.expr("explode(sequence(0, groups - 1))"))
-    arriving = hubs.join(arriving).withColumn("salt", F.pmod(F.xxhash64("table_name"), "groups"))
-    return arriving.join(leaving, [*via, "salt"])
-
-
 def _summarised(bounds: DataFrame) -> DataFrame:
     has_parent = F.col("parent").isNotNull()
     return bounds.groupBy(*TABLE).agg(

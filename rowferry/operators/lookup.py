@@ -1,4 +1,4 @@
-"""Joins against a table with one row per key that stay balanced when one key is very frequent."""
+"""Joins that stay balanced when one key is very frequent."""
 
 from collections.abc import Sequence
 from functools import cached_property, reduce
@@ -112,6 +112,23 @@ class Lookup:
         return [key_hash for key_hash, count in frequent if count >= HOT_SHARE * total]
 
 
+def salted_join(rows: DataFrame, others: DataFrame, on: Sequence[str], most: int) -> DataFrame:
+    """An inner join in which both sides repeat keys, and no task meets much over `most` `rows`.
+
+    A key with more is dealt out over several salts, and its `others` are copied to each. `rows`
+    must be distinct, and is read several times.
+    """
+    salts = rows.groupBy(*on).agg(F.ceil(F.count("*") / most).alias("__salts"))
+    crowded = Lookup(salts.where("__salts > 1"), on)
+    if not crowded.size:
+        return rows.join(others, list(on))
+    count = F.coalesce("__salts", F.lit(1))
+    dealt = crowded.attach(rows).withColumn("__salts", F.pmod(F.xxhash64(*rows.columns), count))
+    every_salt = F.explode(F.sequence(F.lit(0), count - 1))
+    copied = crowded.attach(others).withColumn("__salts", every_salt)
+    return dealt.join(copied, [*on, "__salts"]).drop("__salts")
+
+
 def _varying_bytes(field: StructField) -> Column | None:
     """The bytes of a value beyond its fixed slot; None for nested values but lists of numbers."""
     kind, value = field.dataType, column(field.name)
