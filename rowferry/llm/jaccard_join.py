@@ -23,10 +23,12 @@ from rowferry.llm.components import connected_components
 from rowferry.llm.corpus import DistinctTexts, keyed_rows, lookup, scratch_for, text_key
 from rowferry.llm.tasks import describe_texts, map_groups
 from rowferry.llm.text import Texts
+from rowferry.operators.lookup import salted_join
 from rowferry.workspace import Scratch, materialise
 
 BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 500_000
+TILES_PER_KEY = 64
 
 _COLUMNS_AT_ONCE = 4096
 
@@ -207,7 +209,8 @@ class _BandedJoin:
         """Per tile and linked text (`node`): its `links` there, and an `other` of its class."""
         blocks = F.explode(F.array_distinct(F.array("left", "right")))
         sets = self._sets.join(placed.select("text_no", "block"), "text_no")
-        dealt = tiles.withColumn("block", blocks).join(sets, "block").groupBy("left", "right")
+        sides = self._scratch.table(tiles.withColumn("block", blocks))
+        dealt = salted_join(sides, sets, ["block"], TILES_PER_KEY).groupBy("left", "right")
         verify = partial(_verify_tile, self._similarity.threshold)
         return self._scratch.table(map_groups(dealt, verify, "node long, other long, links long"))
 
