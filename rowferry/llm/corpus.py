@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rowferry.llm.tasks import describe_texts
 from rowferry.llm.text import Texts
 from rowferry.operators.lookup import Lookup
-from rowferry.workspace import Scratch, releasing_shuffles
+from rowferry.workspace import Scratch, releasing_shuffles, setting
 
 BROADCAST_BYTES = 8 << 20
 
@@ -41,8 +41,10 @@ def lookup(entries: DataFrame, *on: str) -> Lookup:
 
 @contextmanager
 def scratch_for(rows: DataFrame) -> Iterator[Scratch]:
-    """Shared storage for an operator's steps. Each step frees its shuffle files once written."""
-    with releasing_shuffles(rows.sparkSession), Scratch(rows.sparkSession) as scratch:
+    """Shared storage for an operator's steps, which take small batches and free their shuffles."""
+    spark = rows.sparkSession
+    small_batches = setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    with small_batches, releasing_shuffles(spark), Scratch(spark) as scratch:
         yield scratch
 
 

@@ -88,9 +88,16 @@ def identify_languages(docs: DataFrame, models: PieceModels) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, models: PieceModels, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, that `identify_languages` gives a score above `min_score`."""
-    predicted = _predictions(docs.select(text_key(), text_bytes()), models)
-    rejected = materialise(predicted.where(F.col("score") <= min_score)[["text_key"]].distinct())
+    """The rows, unchanged, that `identify_languages` gives a score above `min_score`.
+
+    If no language was learned, only the texts without a letter go.
+    """
+    if not models.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    with scratch_for(docs):
+        predicted = _predictions(docs.select(text_key(), text_bytes()), models)
+        doubtful = predicted.where(F.col("score") <= min_score)
+        rejected = materialise(doubtful.select("text_key").distinct())
     return lookup(rejected, "text_key").others(keyed_rows(docs, text_key())).select("row.*")
 
 

@@ -49,6 +49,7 @@ def test_a_tie_goes_to_the_first_language_with_half_the_probability(spark, vocab
 def test_an_empty_table_teaches_nothing(spark, vocabulary, models):
     untrained = learn_languages(corpus(spark, []), vocabulary)
     assert_rows(identify_languages(corpus(spark, [(1, "word")]), untrained), [(1, "und", 0.0)])
+    assert keep_identified(corpus(spark, [(1, "word"), (2, "3")]), untrained).count() == 1
     assert identify_languages(corpus(spark, []), models).isEmpty()
 
 
