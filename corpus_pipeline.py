@@ -4,6 +4,8 @@ Each stage is a function of the session, the documents that its predecessor kept
 tables. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from rowferry.llm.jobs import language_models, read_table
 from rowferry.llm.language_id import keep_identified
 from rowferry.llm.line_dedup import remove_repeated_lines
 from rowferry.llm.mixing import mix_sources
+from rowferry.session import build_session
 from rowferry.workspace import Scratch, materialise, releasing_shuffles
 
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = scratch.table(stage(spark, docs, sf_dir))
         return materialise(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
