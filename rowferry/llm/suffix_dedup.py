@@ -20,6 +20,7 @@ from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ from rowferry.llm.tasks import (
 from rowferry.llm.text import Spans, Texts
 from rowferry.workspace import Scratch, materialise
 
-CROWDED_CORE = 1024
 RUN_SUFFIXES = 20_000
+# A core is crowded if its different snippets would fill two buckets, and are at least this many.
+MIN_CROWD = 1024
 
 _MIN_LENGTH = 20
 _SNIPPETS_AT_ONCE = 2048
@@ -83,10 +85,13 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         texts = scratch.table(texts.where(F.col("size") >= length))
         wanted = corpus.fetch(_anchors_of_shared_cores(texts, scratch))
         snippets = scratch.table(map_partitions(wanted, partial(_snippets, length), _SNIPPET))
-        suffixes = _spread_crowded_cores(snippets, length, scratch)
 
-        least = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        bucket = F.pmod("core", F.lit(max(least, suffixes.count() // RUN_SUFFIXES)))
+        count = snippets.count()
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(4 * tasks, count // RUN_SUFFIXES)
+        room = max(MIN_CROWD, 2 * count // buckets)
+        suffixes = _spread_crowded_cores(snippets, length, room, scratch)
+        bucket = F.pmod("core", F.lit(buckets))
         runs = map_partitions(suffixes.withColumn("bucket", bucket), _sorted_runs, _RUN)
         repeats = map_groups(
             runs.groupBy("core_bytes", "bucket"),
@@ -140,8 +145,10 @@ def _snippets(length: int, batches: Batches) -> Iterator[list]:
             yield [batch["text_no"].take(owner), start, lead, spans.take(chosen)]
 
 
-def _spread_crowded_cores(snippets: DataFrame, length: int, scratch: Scratch) -> DataFrame:
-    """Snippets for the same windows, with a `core` hash that few different snippets share.
+def _spread_crowded_cores(
+    snippets: DataFrame, length: int, room: int, scratch: Scratch
+) -> DataFrame:
+    """Snippets for the same windows, with a `core` hash that at most `room` different ones share.
 
     At the last level a core is a whole window, so all its snippets are the same.
     """
@@ -153,7 +160,7 @@ def _spread_crowded_cores(snippets: DataFrame, length: int, scratch: Scratch) ->
         variants = F.count_distinct(F.xxhash64("lead", "snippet")).alias("variants")
         cores = snippets.groupBy("core").agg(F.count("*").alias("times"), variants)
         cores = scratch.table(cores.where("times > 1"))
-        is_crowded = F.col("variants") > CROWDED_CORE
+        is_crowded = F.col("variants") > room
         crowded = lookup(cores.where(is_crowded).select("core"), "core")
         if levels:
             levels.append(lookup(cores.where(~is_crowded)[["core"]], "core").matching(snippets))
@@ -240,45 +247,24 @@ def _reaches(
 ) -> tuple[list[int], list[int]]:
     """How far back and ahead of each sorted suffix's anchor a repeat of `length` bytes reaches.
 
-    `prefixes` are the common prefixes of neighbours, and that of two suffixes further apart is the
-    least in between. No byte is compared here but to sort the leads.
+    `prefixes` are the common prefixes of neighbours. For each offset of a window, they divide the
+    suffixes into classes that agree after the anchor, and the leads in reversed order do the same
+    before it. A window is repeated if another is in both its classes. No pair is ever formed.
     """
-    common_ends = _CommonEnds(leads)
+    mirrored = [lead[::-1] for lead in leads]
+    order = sorted(range(len(leads)), key=mirrored.__getitem__)
+    endings, rank = np.array(front_code([mirrored[at] for at in order])[0]), np.argsort(order)
     back, ahead = np.zeros((2, len(leads)), np.int64)
-    prefixes = np.append(prefixes, 0)
-    first = second = np.arange(len(leads))
-    shared = np.full(len(leads), length)
-    while len(first):
-        shared = np.minimum(shared, prefixes[second + 1])
-        same_core = shared >= core_bytes
-        first, second, shared = first[same_core], second[same_core] + 1, shared[same_core]
-        before = common_ends.between(first, second)
-        repeat = before + shared >= length
-        for side in (first[repeat], second[repeat]):
-            back[side] = np.maximum(back[side], before[repeat])
-            ahead[side] = np.maximum(ahead[side], shared[repeat])
+    for offset in np.union1d(endings, length - prefixes[prefixes >= core_bytes]):
+        continues = prefixes >= length - offset
+        in_company = np.flatnonzero(continues | np.append(continues[1:], False))
+        after, before = np.cumsum(~continues[in_company]), np.cumsum(endings < offset)
+        classes, _ = pd.factorize(after << 32 | before[rank[in_company]])
+        repeated = in_company[np.bincount(classes)[classes] > 1]
+        back[repeated], ahead[repeated] = offset, np.maximum(ahead[repeated], length - offset)
     return back.tolist(), ahead.tolist()
 
 
-class _CommonEnds:
-    """How many bytes two strings share at their ends, by range minima over their reversed order."""
-
-    def __init__(self, strings: Sequence[bytes]):
-        mirrored = [string[::-1] for string in strings]
-        order = sorted(range(len(strings)), key=mirrored.__getitem__)
-        self._rank = np.argsort(order)
-        minima = [np.array(front_code([mirrored[at] for at in order])[0], np.int32)]
-        for level in range(len(strings).bit_length() - 1):
-            minima.append(np.minimum(minima[-1], np.roll(minima[-1], -(1 << level))))
-        self._minima = np.stack(minima)
-
-    def between(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        ranks = self._rank[first], self._rank[second]
-        start, end = np.minimum(*ranks) + 1, np.maximum(*ranks) + 1
-        level = np.frexp(end - start)[1] - 1
-        return np.minimum(self._minima[level, start], self._minima[level, end - (1 << level)])
-
-
 def _cut(texts: Texts, starts: pa.Array, ends: pa.Array) -> list[pa.Array]:
     (first, owner), (end, _) = flatten(starts), flatten(ends)
     origin = texts.bounds[owner]

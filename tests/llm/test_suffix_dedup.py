@@ -41,8 +41,8 @@ def test_texts_of_two_letters_repeat_in_every_possible_way(spark, without_broadc
 
 
 def test_crowded_cores_are_split_without_changing_the_result(spark, monkeypatch):
-    monkeypatch.setattr("rowferry.llm.suffix_dedup.CROWDED_CORE", 3)
-    monkeypatch.setattr("rowferry.llm.suffix_dedup.RUN_SUFFIXES", 50)
+    monkeypatch.setattr("rowferry.llm.suffix_dedup.MIN_CROWD", 3)
+    monkeypatch.setattr("rowferry.llm.suffix_dedup.RUN_SUFFIXES", 2)
     prose = Prose(1)
     passage, cut = prose.text(150), prose.random.randrange
     parts = [passage[cut(500) :][: 380 + cut(60)] for _ in range(150)] + [passage[:700]] * 9
