@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.functions.names import column
-from rowferry.operators.key_order import sketch_splits, with_bucket
+from rowferry.operators.key_order import even_splits, with_bucket
 from rowferry.operators.lookup import Lookup
 from rowferry.operators.merge import rewrite_keys
 from rowferry.sources.parquet import ParquetTable
@@ -81,7 +81,7 @@ def version_history(
         F.when(F.col("op") != DELETE_OP, state).alias("state"),
         F.col("committed_at").alias("at"),
     ).distinct()
-    splits = sketch_splits(feed, "change_seq")
+    splits = even_splits(feed, "change_seq")
     events = opening.unionByName(with_bucket(changes, "change_seq", splits, "stretch"))
     events = materialise(_changes_within_stretches(events))
     opens = F.col("state").isNotNull() & (F.col("is_inner") | F.col("first_changes"))

@@ -1,8 +1,8 @@
 """Exact positions in key order without sorting a table in one task.
 
-A quantile sketch cuts the keys into ordered buckets, and one aggregation counts each bucket. A
+A small sample cuts the keys into ordered buckets, and one aggregation counts each bucket. A
 row's position is then the size of all earlier buckets plus its place in its own, so only the
-buckets that a question touches are ever shuffled and sorted. The sketch affects balance alone;
+buckets that a question touches are ever shuffled and sorted. The sample affects balance alone;
 every answer is exact. The number of buckets follows the number of rows.
 """
 
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import inf
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from rowferry.operators.lookup import Lookup
 from rowferry.workspace import materialise
 
 BUCKET_ROWS = 250_000
+SAMPLES_PER_BUCKET = 64
 MAX_BUCKETS = 65_536
 MAX_PUSHED_RANGES = 128
 
@@ -67,19 +69,18 @@ def bucket_count(spark: SparkSession, rows: int) -> int:
     return min(wanted, MAX_BUCKETS)
 
 
-def sketch_splits(rows: DataFrame, key: str) -> list[float]:
+def even_splits(rows: DataFrame, key: str) -> list[float]:
     """Values that cut a numeric key into `bucket_count` nearly equal buckets.
 
-    The first sketch also counts the rows, and is taken again only if they call for a finer one.
+    They come from about `SAMPLES_PER_BUCKET` keys for each, however many tasks read the rows.
     """
-    spark, keys = rows.sparkSession, rows.select(column(key).cast("double").alias("key"))
-    count, total = 0, 0
-    while count < bucket_count(spark, total):
-        count = bucket_count(spark, total)
-        shares = ", ".join(f"{step / count}D" for step in range(1, count + 1))
-        sketch = f"percentile_approx(key, array({shares}), {4 * count})"
-        total, ends = keys.selectExpr("count(key)", sketch).first()
-    return sorted(set((ends or [])[:-1])) or [0.0]
+    keys = rows.select(column(key).cast("double").alias("key"))
+    total = keys.count()
+    count = bucket_count(rows.sparkSession, total)
+    share = min(1.0, SAMPLES_PER_BUCKET * count / max(total, 1))
+    sample = np.sort(keys.sample(share, seed=0).dropna().toArrow()["key"].to_numpy())
+    parts = np.array_split(sample, count)
+    return sorted({float(part[0]) for part in parts[1:] if len(part)}) or [0.0]
 
 
 def with_bucket(rows: DataFrame, key: str, splits: Sequence[float], name: str) -> DataFrame:
@@ -104,7 +105,7 @@ class KeyOrder:
         self._rows = rows.where(column(key).isNotNull())
         self._key = key
         self._weight = weight
-        self._splits = sketch_splits(self._rows, key)
+        self._splits = even_splits(self._rows, key)
         self.buckets = self._count_buckets()
         self.total = self.buckets[-1].end if self.buckets else 0
 
