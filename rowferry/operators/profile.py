@@ -1,17 +1,15 @@
 """Measurements of a table's contents, each from a single scan."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
-from operator import add
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType, StringType, StructField
 
-from rowferry.frames import by_table, row_per_struct, small_frame
+from rowferry.frames import by_table, row_per_struct, small_frame, stack
 from rowferry.functions.csv_encode import csv_record_bytes
 from rowferry.functions.digests import comparable
-from rowferry.functions.names import column
+from rowferry.functions.names import column, spark_name
 from rowferry.functions.values import TIMESTAMP_TYPES, normalised
 
 # 2**14 registers give a standard error of 0.8%.
@@ -35,18 +33,36 @@ def top_rows(rows: DataFrame, measure: str, key: str, count: int = 10) -> DataFr
     return rows.orderBy(*order).limit(count).select(place.alias("place"), "*")
 
 
-def content_summary(rows: DataFrame, moment: str) -> DataFrame:
-    """One row that shows at a glance whether a load lost rows, values, text or recent data."""
-    texts = [column(f.name) for f in rows.schema if isinstance(f.dataType, StringType)]
-    filled = _total(F.count(column(name)) for name in rows.columns)
-    latest = F.max(column(moment)) if moment in rows.columns else F.lit(None).cast("timestamp_ntz")
-    return rows.agg(
-        F.lit(len(rows.columns)).alias("column_count"),
-        F.count("*").alias("target_rows"),
-        (F.count("*") * len(rows.columns) - filled).alias("null_values"),
-        _total(F.coalesce(F.sum(F.octet_length(t)), F.lit(0)) for t in texts).alias("text_bytes"),
-        _total(F.count_if(text == "") for text in texts).alias("empty_strings"),
-        latest.alias(f"latest_{moment}"),
+def content_summaries(tables: Mapping[str, DataFrame], moment: str) -> DataFrame:
+    """A row per table that shows whether a load lost rows, values, text or recent data.
+
+    All tables share one aggregation, so their number does not add to the jobs.
+    """
+
+    def measured(rows: DataFrame) -> DataFrame:
+        texts = [spark_name(f.name) for f in rows.schema if isinstance(f.dataType, StringType)]
+        terms = {
+            "target_rows": ["1"],
+            "null_values": [f"int({spark_name(name)} IS NULL)" for name in rows.columns],
+            "text_bytes": [f"nvl(octet_length({text}), 0)" for text in texts],
+            "empty_strings": [f"int({text} <=> '')" for text in texts],
+        }
+        latest = spark_name(moment) if moment in rows.columns else "CAST(NULL AS timestamp_ntz)"
+        sums = (f"{' + '.join(['0L', *parts])} AS {name}" for name, parts in terms.items())
+        return rows.selectExpr(*sums, f"{latest} AS latest")
+
+    stacked = by_table({name: measured(rows) for name, rows in tables.items()})
+    counts = stacked.drop("table_name", "latest").columns
+    widths = [(name, len(rows.columns)) for name, rows in tables.items()]
+    listed = small_frame(stacked.sparkSession, widths, "table_name string, column_count int")
+    return (
+        stack(listed, stacked)
+        .groupBy("table_name")
+        .agg(
+            F.max("column_count").alias("column_count"),
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+            F.max("latest").alias(f"latest_{moment}"),
+        )
     )
 
 
@@ -208,10 +224,6 @@ def _sketches(
     return row_per_struct(_in_merge_groups(padded), parts).groupBy("column_name")
 
 
-def _total(terms: Iterable[Column]) -> Column:
-    return reduce(add, terms, F.lit(0).cast("bigint"))
-
-
 def _slot_type(field: StructField) -> str:
     if isinstance(field.dataType, IntegralType):
         return "bigint"
