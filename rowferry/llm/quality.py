@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.arrays import window_hashes
-from rowferry.llm.corpus import lookup, null_safe_key, text_bytes
+from rowferry.llm.corpus import lookup, null_safe_key, text_bytes, text_key
 from rowferry.llm.kneser_ney import NgramModel, log_likelihoods
 from rowferry.llm.text import NUMBER, Texts
 from rowferry.workspace import materialise
@@ -69,19 +69,19 @@ def judge_quality(
     `n_repeat_words`, the words in a window of three that occurs twice in the text. The base rules
     fail a text with too few words, null and empty ones included, or too many repeated ones.
 
-    Any other is kept if its `log_perplexity` is from `band_low` to `band_high`, both included.
-    Unless `fixed_bands` names the language, these are Tukey's fences over all its texts that pass
-    the base rules: the quartiles, moved out by `below` and `above` times their distance. Null is a
-    language of its own, and repeated rows count repeatedly.
+    Any other is kept if its `log_perplexity`, to three decimals, is from `band_low` to `band_high`,
+    both included. Unless `fixed_bands` names the language, these are Tukey's fences over all its
+    texts that pass the base rules: the quartiles, moved out by `below` and `above` times their
+    distance. Exact copies and repeated rows count once in that, and null is a language of its own.
     """
     counts = ", ".join(f"{name} long" for name in (*_COUNTS, "n_terms"))
-    texts = docs.select("doc_id", "lang", text_bytes())
+    texts = docs.select("doc_id", "lang", text_key(), text_bytes())
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     per_term = F.abs("log_likelihood") / F.greatest("n_terms", F.lit(1))
     scored = log_likelihoods(texts, model, also=(_counts, counts)).select(
         "*",
         ((words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)).alias("base_failed"),
-        F.round(per_term, 6).alias("log_perplexity"),
+        F.round(per_term, 3).alias("log_perplexity"),
         null_safe_key("lang"),
     )
     bands = materialise(_bands(scored.where("NOT base_failed"), below, above, fixed_bands or {}))
@@ -98,9 +98,12 @@ def _bands(scored: DataFrame, below: float, above: float, fixed: Mapping) -> Dat
         given = (F.when(F.col("lang").eqNullSafe(name), band[side]) for name, band in fixed.items())
         return F.coalesce(*given, fence)
 
+    # The quartiles are exact, yet a task holds only a histogram of the rounded values.
     return (
-        scored.groupBy("lang_key", "lang")
-        .agg(F.percentile_approx("log_perplexity", [0.25, 0.75]).alias("quartiles"))
+        scored.groupBy("lang_key", "lang", "log_perplexity")
+        .agg(F.count_distinct("text_key").alias("texts"))
+        .groupBy("lang_key", "lang")
+        .agg(F.percentile("log_perplexity", [0.25, 0.75], F.col("texts")).alias("quartiles"))
         .select(
             "lang_key",
             edge(0, lower - below * (upper - lower)).alias("band_low"),

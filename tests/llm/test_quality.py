@@ -100,6 +100,9 @@ def test_odd_rows_and_both_bands(spark):
     rejected = judged.where("NOT kept").select("doc_id", "base_failed")
     out_of_band = [(3, False), (10, False), (11, False)]
     assert_rows(rejected, [(doc_id, True) for doc_id, _ in failing] + out_of_band)
+    flooded = docs.union(corpus(spark, [(None, outliers[0][1])] * 40))
+    noise = rows_of(judged.where("doc_id = 10"))
+    assert_rows(judge_quality(flooded, model).where("doc_id = 10"), noise)
     twice = corpus(spark, [(None, good[0][1])] * 2)
     assert_rows(judge_quality(twice, model).select("doc_id", "kept"), [(None, True)] * 2)
 
