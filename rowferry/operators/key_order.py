@@ -26,6 +26,7 @@ from rowferry.workspace import materialise
 BUCKET_ROWS = 250_000
 SAMPLES_PER_BUCKET = 64
 MAX_BUCKETS = 65_536
+MAX_INLINE_SPLITS = 32
 MAX_PUSHED_RANGES = 128
 
 _BUCKET = "__bucket"
@@ -86,6 +87,9 @@ def even_splits(rows: DataFrame, key: str) -> list[float]:
 def with_bucket(rows: DataFrame, key: str, splits: Sequence[float], name: str) -> DataFrame:
     """Add the number of each row's bucket, which never falls as the key rises."""
     # Huge keys lose digits as doubles, which merges neighbours but never reorders them.
+    if len(splits) <= MAX_INLINE_SPLITS:
+        value = f"double({spark_name(key)})"
+        return rows.withColumn(name, F.expr(" + ".join(f"int({value} >= {at}D)" for at in splits)))
     as_double = f"{name}_key"
     bucketizer = Bucketizer(splits=[-inf, *splits, inf], inputCol=as_double, outputCol=name)
     bucketed = bucketizer.transform(rows.withColumn(as_double, column(key).cast("double")))

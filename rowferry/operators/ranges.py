@@ -6,10 +6,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rowferry.frames import ceil_div, small_frame
 from rowferry.functions.names import column, spark_name
-from rowferry.operators.key_order import KeyOrder, bounds_below
+from rowferry.operators.key_order import BUCKET_ROWS, KeyOrder, bounds_below
 from rowferry.workspace import materialise
 
 
@@ -26,20 +27,23 @@ KEY_RANGE_SCHEMA = "partition_num int, min_id bigint, max_id bigint, row_count b
 
 
 def balanced_ranges(rows: DataFrame, key: str, count: int) -> list[KeyRange]:
-    """The tiles that `ntile(count)` makes of the non-null keys, without its one-task sort.
+    """The tiles that `ntile(count)` makes of the non-null keys. No task sorts over a bucket.
 
     The first tiles get the odd rows, and fewer rows than tiles give fewer tiles. Neighbours share
     a bound where a key repeats; `range_number` still gives every row one range.
     """
     if count < 1:
         raise ValueError("a table needs at least one range")
-    order = KeyOrder(rows.select(column(key)), key)
+    keys = rows.select(column(key))
+    if isinstance(keys.schema[0].dataType, IntegralType) and keys.count() <= BUCKET_ROWS:
+        return _tiles_of_one_bucket(keys.toDF("key").dropna(), count)
+    order = KeyOrder(keys, key)
     size, larger = divmod(order.total, count)
     sizes = [size + (tile < larger) for tile in range(min(count, order.total))]
     ends = list(accumulate(sizes))
     firsts = [end - rows_in_tile for end, rows_in_tile in zip(ends, sizes, strict=True)]
-    keys = order.keys_at(firsts + [end - 1 for end in ends])
-    tiles = zip(keys[: len(sizes)], keys[len(sizes) :], sizes, strict=True)
+    bounds = order.keys_at(firsts + [end - 1 for end in ends])
+    tiles = zip(bounds[: len(sizes)], bounds[len(sizes) :], sizes, strict=True)
     return [KeyRange(number, *tile) for number, tile in enumerate(tiles, 1)]
 
 
@@ -92,6 +96,12 @@ def approximate_ranges(rows: DataFrame, key: str, count: int, error: float = 0.0
     )
 
 
+def _tiles_of_one_bucket(keys: DataFrame, count: int) -> list[KeyRange]:
+    tiled = keys.coalesce(1).selectExpr("key", f"ntile({count:d}) OVER (ORDER BY key) AS tile")
+    tiles = tiled.groupBy("tile").agg(F.min("key"), F.max("key"), F.count("*"))
+    return sorted(KeyRange(*tile) for tile in tiles.collect())
+
+
 def _measured(keys: DataFrame, bounds: Sequence[int]) -> list[tuple[int, int | None, int]]:
     """Each range's number, largest key and rows. An empty range ends where the one before did."""
     counted = keys.groupBy(range_number("key", bounds)).agg(F.max("key"), F.count("*"))

@@ -22,6 +22,12 @@ EXTREMES = [-(2**63), -(2**63) + 1, 2**63 - 2, 2**63 - 1]
 KEYS = st.integers(-20, 20) | st.integers(-(2**63), 2**63 - 1)
 
 
+@pytest.fixture(autouse=True)
+def as_if_large(monkeypatch):
+    """However few the keys, they are ranked across buckets, as those of a large table are."""
+    monkeypatch.setattr("rowferry.operators.ranges.BUCKET_ROWS", -1)
+
+
 def keyed(spark, keys):
     return small_frame(spark, [(key,) for key in keys], "id bigint")
 
