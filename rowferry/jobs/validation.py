@@ -22,6 +22,8 @@ from rowferry.jobs.forum import (
 )
 from rowferry.operators import compare, constraints, profile
 from rowferry.operators.identity import store_counters
+from rowferry.operators.lookup import Lookup
+from rowferry.operators.quality_gate import Rule, load_passing_tables
 from rowferry.operators.schema import in_target
 from rowferry.operators.statistics import against_expected
 
@@ -64,8 +66,39 @@ def find_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_column_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the source values that the existing target would refuse, before a reload meets them."""
     forum = Forum(spark, data_dir)
-    definitions = forum.read(CATALOG_COLUMNS).where(in_target() & (F.col("db_name") == DB_NAME))
-    return constraints.refused_values(forum.read_all(LARGE_TABLES), definitions, "id")
+    return constraints.refused_values(forum.read_all(LARGE_TABLES), _target_columns(forum), "id")
+
+
+def widen_target_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the narrowest target columns that would take the source values refused today."""
+    forum = Forum(spark, data_dir)
+    return constraints.widened_definitions(forum.read_all(LARGE_TABLES), _target_columns(forum))
+
+
+def quality_gated_load(
+    spark: SparkSession, data_dir: str, allowed_share: float = 0.02
+) -> DataFrame:
+    """Load the posts, comments and votes, each only if it passes its rules, and report on those.
+
+    Bodies must not be blank, review states must be known and bounties positive. No edit may precede
+    its post, and no comment or vote the day of its post.
+    """
+    tables, target = Forum(spark, data_dir).read_all((POSTS, COMMENTS, VOTES)), new_target(spark)
+    day = F.col("created_at").cast("date")
+    post = Lookup(tables[POSTS].select("id", day).toDF("post_id", "post_day"), ["post_id"])
+    is_filled = F.col("body").rlike(r"[^ \t\r\n]")
+    rules = [
+        Rule(POSTS, "body_filled", is_filled),
+        Rule(POSTS, "state_known", F.col("review_state").isin("approved", "open", "held")),
+        Rule(POSTS, "edit_order", F.col("modified_at") >= F.col("created_at")),
+        Rule(COMMENTS, "body_filled", is_filled),
+        Rule(COMMENTS, "after_post", day >= F.col("post_day"), parent=post),
+        Rule(VOTES, "bounty_positive", F.col("bounty") > 0),
+        Rule(VOTES, "after_post", day >= F.col("post_day"), parent=post),
+    ]
+    results = target.table("rule_results")
+    load_passing_tables(tables, rules, target, results, allowed_share=allowed_share)
+    return results.read()
 
 
 def top_users_by_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +147,9 @@ def missing_key_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.missing_runs(forum.read(POSTS), forum.read(REPLICA), "id")
 
 
+def _target_columns(forum: Forum) -> DataFrame:
+    return forum.read(CATALOG_COLUMNS).where(in_target() & (F.col("db_name") == DB_NAME))
+
+
 def _posts_and_replica(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return compare.as_loaded(*Forum(spark, data_dir).read_all((POSTS, REPLICA)).values())

@@ -20,6 +20,9 @@ from rowferry.workspace import materialise
 INTEGER_BITS = {"smallint": 16, "integer": 32}
 
 _RULES_SCHEMA = "column_name string, rule string, violations bigint, first_id bigint"
+_WIDENED_SCHEMA = (
+    "column_name string, refused_rows bigint, new_type string, new_length int, new_nullable string"
+)
 
 
 class ForeignKey(NamedTuple):
@@ -107,9 +110,7 @@ def refused_values(tables: Mapping[str, DataFrame], definitions: DataFrame, key:
     `definitions` are the catalog rows of one target schema. Only those of the given tables' own
     columns are collected, and each table is then scanned once for all its rules.
     """
-    names = {name for rows in tables.values() for name in rows.columns}
-    known = definitions.where(F.col("table_name").isin(*tables) & F.col("column_name").isin(*names))
-    defined = {(row.table_name, row.column_name): row for row in known.collect()}
+    defined = _defined_columns(tables, definitions)
 
     def violations(table: str, rows: DataFrame) -> DataFrame:
         results = [
@@ -130,6 +131,23 @@ def refused_values(tables: Mapping[str, DataFrame], definitions: DataFrame, key:
     return by_table({table: violations(table, rows) for table, rows in tables.items()})
 
 
+def widened_definitions(tables: Mapping[str, DataFrame], definitions: DataFrame) -> DataFrame:
+    """For each column with `refused_values`, the narrowest definition that takes all its values.
+
+    Only the type, length or null rule that refuses a value is changed. Each table is scanned once.
+    """
+    defined = _defined_columns(tables, definitions)
+
+    def widened(table: str, rows: DataFrame) -> DataFrame:
+        fields = [field for field in rows.schema if (table, field.name) in defined]
+        if not fields:
+            return small_frame(rows.sparkSession, [], _WIDENED_SCHEMA)
+        results = (_widened(field, defined[table, field.name]) for field in fields)
+        return row_per_struct(rows, results).where("refused_rows > 0")
+
+    return by_table({table: widened(table, rows) for table, rows in tables.items()})
+
+
 def count_orphans(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey]) -> DataFrame:
     """For each integer foreign key, its non-null rows, its orphan rows and their distinct values.
 
@@ -209,6 +227,40 @@ def _any_null(names: Sequence[str]) -> Column:
     return reduce(or_, (column(name).isNull() for name in names), F.lit(False))
 
 
+def _defined_columns(
+    tables: Mapping[str, DataFrame], definitions: DataFrame
+) -> dict[tuple[str, str], Row]:
+    names = {name for rows in tables.values() for name in rows.columns}
+    known = definitions.where(F.col("table_name").isin(*tables) & F.col("column_name").isin(*names))
+    return {(row.table_name, row.column_name): row for row in known.collect()}
+
+
+def _widened(field: StructField, definition: Row) -> Column:
+    value, refusals = column(field.name), _refusals(field, definition)
+    new_type = F.lit(definition.data_type)
+    new_length = F.lit(definition.character_maximum_length).cast("int")
+    new_nullable = F.lit(definition.is_nullable)
+    if "int_range" in refusals:
+        beyond_integer = F.bool_or(_overflows(value, INTEGER_BITS["integer"]))
+        wider = F.when(beyond_integer, "bigint").when(F.bool_or(refusals["int_range"]), "integer")
+        new_type = wider.otherwise(new_type)
+    if "max_length" in refusals:
+        new_length = F.greatest(new_length, F.max(F.length(value)))
+    if "not_null" in refusals:
+        new_nullable = F.when(F.bool_or(refusals["not_null"]), "YES").otherwise(new_nullable)
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        F.count_if(reduce(or_, refusals.values(), F.lit(False))).alias("refused_rows"),
+        new_type.alias("new_type"),
+        new_length.alias("new_length"),
+        new_nullable.alias("new_nullable"),
+    )
+
+
+def _overflows(value: Column, bits: int) -> Column:
+    return ~value.between(-(1 << (bits - 1)), (1 << (bits - 1)) - 1)
+
+
 def _refusals(field: StructField, definition: Row) -> dict[str, Column]:
     value = column(field.name)
     is_text = isinstance(field.dataType, StringType)
@@ -220,5 +272,5 @@ def _refusals(field: StructField, definition: Row) -> dict[str, Column]:
     if is_text and max_length > 0:
         refusals["max_length"] = F.length(value) > max_length
     if isinstance(field.dataType, IntegralType) and bits:
-        refusals["int_range"] = ~value.between(-(1 << (bits - 1)), (1 << (bits - 1)) - 1)
+        refusals["int_range"] = _overflows(value, bits)
     return refusals

@@ -9,6 +9,7 @@ from rowferry.operators.constraints import (
     count_orphans,
     key_violations,
     refused_values,
+    widened_definitions,
 )
 from rowferry.operators.identity import store_counters
 from tests.support import assert_rows
@@ -89,3 +90,30 @@ def test_counters_continue_above_the_largest_positive_id(spark, target):
         counters.read(),
         [("empty", 0, False, 1), ("negative", -3, False, 1), ("gaps", 2**31 - 1, True, 2**31)],
     )
+
+
+def test_a_column_is_widened_only_where_and_as_far_as_its_values_need(spark):
+    rows = [(32_768, -(2**31) - 1, 2**31 - 1, "\U0001f600b ", " "), (None, 1, 0, "", "a")]
+    table = small_frame(spark, rows, "a int, b bigint, c bigint, d string, e string")
+    definitions = small_frame(
+        spark,
+        [
+            ("t", "a", "SmallInt", None, "NO"),
+            ("t", "b", "smallint", None, "NO"),
+            ("t", "c", "integer", None, "NO"),
+            ("t", "d", "character varying", 2, "NO"),
+            ("t", "e", "text", -1, "NO"),
+            ("t", "A", "smallint", None, "NO"),
+        ],
+        "table_name string, column_name string, data_type string, character_maximum_length int, "
+        "is_nullable string",
+    )
+    assert_rows(
+        widened_definitions({"t": table, "unknown": table}, definitions),
+        [
+            ("t", "a", 2, "integer", None, "YES"),
+            ("t", "b", 1, "bigint", None, "NO"),
+            ("t", "d", 2, "character varying", 3, "YES"),
+        ],
+    )
+    assert widened_definitions({"t": table.limit(0)}, definitions).isEmpty()
