@@ -71,6 +71,9 @@ FOREIGN_KEYS = (
     ForeignKey(LINKS, "related_post_id", POSTS),
     ForeignKey(LINKS, "link_type_id", "link_types"),
 )
+OPTIONAL_KEYS = tuple(
+    key for key in FOREIGN_KEYS if key.child_column not in _REQUIRED[key.child_table]
+)
 
 COMMENT_LAYOUT = RecordLayout(
     schema=T.StructType()

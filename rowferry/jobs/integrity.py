@@ -10,6 +10,7 @@ from rowferry.jobs.forum import (
     FOREIGN_KEYS,
     LARGE_TABLES,
     LINKS,
+    OPTIONAL_KEYS,
     POSTS,
     STACKED_LOOKUPS,
     TABLES,
@@ -22,6 +23,7 @@ from rowferry.operators.ancestry import nearest_marked, with_ancestors
 from rowferry.operators.constraints import count_orphans, flag_orphans
 from rowferry.operators.copy import copy_without_orphans
 from rowferry.operators.lookup import Lookup
+from rowferry.operators.references import load_consistently
 from rowferry.workspace import materialise
 
 
@@ -44,6 +46,17 @@ def quarantine_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def restore_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replicate all nine tables so that every foreign key holds, and return the log of repairs.
+
+    A broken reference is cleared if its column may be null. Otherwise its row is quarantined.
+    """
+    tables, target = Forum(spark, data_dir).read_all(TABLES), new_target(spark)
+    quarantine, repair_log = new_target(spark), target.table("repair_log")
+    load_consistently(tables, FOREIGN_KEYS, OPTIONAL_KEYS, target, quarantine, repair_log)
+    return repair_log.read()
+
+
 def orphan_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every post that must go, with its comments and votes, before keys can be enforced.
 
