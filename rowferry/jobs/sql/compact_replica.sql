@@ -1,7 +1,6 @@
 WITH
 -- include loaded_posts
-,
--- include recent_posts
-SELECT * FROM wanted_replica SEMI JOIN recent USING (id)
+, edited AS (FROM wanted_replica WHERE modified_at IS NOT NULL)
+SELECT * FROM edited
 UNION ALL
-SELECT * FROM replica_posts ANTI JOIN recent USING (id)
+SELECT * FROM replica_posts SEMI JOIN forum_posts USING (id) ANTI JOIN edited USING (id)

@@ -17,9 +17,10 @@ from rowferry.jobs.forum import (
     seeded,
 )
 from rowferry.operators import changes, merge
+from rowferry.operators.compaction import FILE_BYTES, compact
 from rowferry.operators.deliveries import upsert_sound_files
-from rowferry.operators.project import normalise
-from rowferry.sources.parquet import ParquetTable
+from rowferry.operators.project import align, normalise
+from rowferry.sources.parquet import SLICE_LABEL, ParquetTable
 
 
 def dedupe_replica(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +50,27 @@ def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.with_actions(table, actions, "id")
 
 
-def compact_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold a synced replica's new rows and delete markers into plain files, changing no row."""
-    posts, table = _posts_and_stored_replica(spark, data_dir)
-    merge.sync_since_watermark(table, posts, "id", ["created_at", "modified_at"])
-    table.compact()
+def compact_replica(
+    spark: SparkSession, data_dir: str, file_bytes: int = FILE_BYTES, appends: int = 12
+) -> DataFrame:
+    """Fold a replica's many appends and merges into few files, without changing a row.
+
+    The replica arrives in `appends` commits. One merge then removes the deleted posts, and another
+    brings in the edited ones. The files that compaction retires are listed for a retention job.
+    """
+    posts, replica = Forum(spark, data_dir).read_all((POSTS, REPLICA)).values()
+    target = new_target(spark)
+    table = target.table(POSTS)
+    batched = replica.withColumn(SLICE_LABEL, F.pmod(F.hash("id"), F.lit(appends)))
+    batches = table.stage(batched, [SLICE_LABEL], partition_by=SLICE_LABEL)
+    for batch in range(appends):
+        table.commit_added(batches.partition(batch), appends=batch + 1)
+    merge.delete_absent(table, posts, "id")
+    edited = posts.where(F.col("modified_at").isNotNull())
+    merge.upsert(table, normalise(align(edited, table.schema)), "id")
+
+    compact(target.table(POSTS), file_bytes)
+    target.table("retired_files").replace(table.unused_files())
     return table.read()
 
 

@@ -55,6 +55,12 @@ def upsert(table: ParquetTable, rows: DataFrame, key: str, **facts: Any) -> Data
     return actions.fillna("inserted", "action").select(column(key), "action", *others)
 
 
+def delete_absent(table: ParquetTable, source: DataFrame, key: str) -> None:
+    """Delete the stored rows whose key the source lacks. Rows without a key stay."""
+    absent = table.read().select(column(key)).distinct().join(source, [key], "left_anti")
+    rewrite_keys(table, Lookup(materialise(absent), [key]), lambda deleted: deleted.limit(0))
+
+
 def with_actions(table: ParquetTable, actions: DataFrame, key: str) -> DataFrame:
     """The stored rows with what a merge did to them; `kept` where it did nothing."""
     return Lookup(materialise(actions), [key]).attach(table.read()).fillna("kept", "action")

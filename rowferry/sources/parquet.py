@@ -163,8 +163,7 @@ class ParquetTable(TargetTable):
         for condition in contents.discarded:
             rows = rows.where(f"({condition}) IS NOT TRUE")
         if contents.deletions:
-            folders = self._paths(contents.deletions)
-            markers = self.spark.read.schema(_MARKER_SCHEMA).parquet(*folders)
+            markers = self._markers(contents)
             if contents.deleted_rows <= BROADCAST_MARKERS:
                 markers = F.broadcast(markers)
             rows = rows.join(markers, list(ROW_PLACE), "left_anti")
@@ -252,24 +251,37 @@ class ParquetTable(TargetTable):
             kept = tuple(folder for folder in current.folders if not folder.endswith(leaves))
             self.commit(dataclasses.replace(current, folders=kept).plus(staged), based_on=current)
 
-    def compact(self) -> None:
-        """Rewrite the rows as one load in files of even size, without markers. Facts stay.
+    def files(self, folders: Sequence[str]) -> DataFrame:
+        """The `path`, `file_name` and `bytes` of the files in some folders, and their `load`."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(self._paths(folders)).select(
+            "path",
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("length").alias("bytes"),
+            F.regexp_extract("path", f".*/data/({_LOAD}=[^/]+)/", 1).alias("load"),
+        )
 
-        Reads slow down as appends and merges pile up. This undoes that, and turns the folders of
-        replaced rows into `unused_folders`.
-        """
-        contents = self.contents
-        rows = self.open(contents, *contents.labels)
-        gathered = rows.hint("rebalance", *filter(None, [contents.partition_by]))
-        self.commit(self.stage(gathered, contents.labels, contents.partition_by), based_on=contents)
+    def marked_files(self, contents: Contents) -> DataFrame:
+        """The `file_name` of each file that holds a deleted row."""
+        file, _ = ROW_PLACE
+        name = F.substring_index(file, "/", -1).alias("file_name")
+        return self._markers(contents).select(name).distinct()
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and failed loads, and of any load that is running now."""
+        return self._paths(self._unused())
+
+    def unused_files(self) -> DataFrame:
+        """The `files` in the `unused_folders`."""
+        return self.files(self._unused())
+
+    def _unused(self) -> list[str]:
         current, _ = self._current()
-        used = current.folders + current.deletions
-        loads = {folder.split("/")[1] for folder in used}
-        unused = (name for name in self._folder.names("data") if name not in loads)
-        return [f"{self.location}/data/{name}" for name in unused]
+        loads = {folder.split("/")[1] for folder in current.folders + current.deletions}
+        return [f"data/{name}" for name in self._folder.names("data") if name not in loads]
+
+    def _markers(self, contents: Contents) -> DataFrame:
+        return self.spark.read.schema(_MARKER_SCHEMA).parquet(*self._paths(contents.deletions))
 
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [f"{self.location}/{folder}" for folder in folders]

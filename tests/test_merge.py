@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rowferry.errors import ConcurrentCommit, ConstraintViolation, SchemaMismatch
 from rowferry.frames import small_frame
 from rowferry.operators import merge
+from rowferry.operators.compaction import compact
 from rowferry.operators.copy import copy_by_month
 from rowferry.operators.identity import align_identity
 from rowferry.operators.lookup import Lookup
@@ -53,7 +54,7 @@ def test_a_merge_writes_only_what_it_changes(spark, target, monkeypatch, broadca
     assert_rows(table.read().groupBy("note").count(), notes)
 
     assert not table.unused_folders() and table.contents.deleted_rows == 80
-    table.compact()
+    compact(table)
     assert len(table.unused_folders()) == 5 and table.contents.deleted_rows == 0
     assert_rows(table.read().groupBy("note").count(), notes)
 
