@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegralType, StringType, StructField
+from pyspark.sql.types import BinaryType, IntegralType, StringType, StructField, StructType
 
 from rowferry.frames import by_table, row_per_struct, small_frame, stack
 from rowferry.functions.csv_encode import csv_record_bytes
@@ -25,6 +25,15 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return by_table({n: rows.agg(F.count("*").alias("row_count")) for n, rows in tables.items()})
 
 
+def content_totals(schema: StructType) -> list[Column]:
+    """Aggregates over rows of this schema: their `null_values` and their UTF-8 `text_bytes`."""
+    zero = F.lit(0).cast("bigint")
+    nulls = (F.count_if(column(name).isNull()) for name in schema.names)
+    texts = (column(field.name) for field in schema if isinstance(field.dataType, StringType))
+    sizes = (F.coalesce(F.sum(F.octet_length(text)), zero) for text in texts)
+    return [sum(nulls, zero).alias("null_values"), sum(sizes, zero).alias("text_bytes")]
+
+
 def top_rows(rows: DataFrame, measure: str, key: str, count: int = 10) -> DataFrame:
     """The rows of highest `measure` with their `place`; ties go to the smaller key."""
     order = [column(measure).desc_nulls_first(), column(key)]

@@ -1,17 +1,20 @@
 """Whole-table projections, chosen by column type. None of them shuffles."""
 
+import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from rowferry.errors import SchemaMismatch
-from rowferry.functions.csv_encode import render
+from rowferry.functions.csv_encode import render, unsupported_columns
 from rowferry.functions.names import column
 from rowferry.functions.values import normalised
 
+log = logging.getLogger(__name__)
+
 type TypeFilter = type[DataType] | tuple[type[DataType], ...]
 
 
@@ -27,6 +30,20 @@ def stringify(
     return _convert(rows, render, only, keep)
 
 
+def with_relational_types(rows: DataFrame, table: str) -> DataFrame:
+    """Turn each column that databases have no common type for into text, with a warning.
+
+    Arrays, maps and structs become JSON. Times of day keep their fractions.
+    """
+    as_text = {}
+    for name in unsupported_columns(rows.schema):
+        kind = rows.schema[name].dataType
+        log.warning("%s.%s: type %s falls back to text", table, name, kind.simpleString())
+        is_nested = isinstance(kind, (ArrayType, MapType, StructType))
+        as_text[name] = F.to_json(column(name)) if is_nested else column(name).cast("string")
+    return rows.withColumns(as_text)
+
+
 def select_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Exactly these columns in this order. Names are matched with their case."""
     if not names:
