@@ -6,7 +6,7 @@ it is DataFrame code that runs in the JVM.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -15,11 +15,17 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.frames import ceil_div, count_each, union_all
 from rowferry.llm.corpus import lookup, scratch_for
+from rowferry.operators.lookup import salted_join
 from rowferry.workspace import Scratch, materialise
 
 ALLOW, BLOCK = "allow", "block"
 
+# FP-growth lists frequent combinations of every length, which is up to 2 ** n for n tokens.
+TREE_DEPTH = 8
+URLS_PER_TASK = 100_000
+
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
 
@@ -39,16 +45,14 @@ class SiteRule(NamedTuple):
 class RuleMining:
     """Which token combinations become rules.
 
-    A rule must hold for `min_support` of the blocked URLs and for `min_urls` of them, and at least
-    `min_confidence` of the labelled URLs that it matches must be blocked. Each blocked URL proposes
-    the combinations of its `tokens_per_url` most telling tokens, so there are never more than
-    2 ** tokens_per_url / min_support of them. Support, confidence and matching use all tokens.
+    A rule is any combination of up to `max_tokens` tokens that `min_support` of the blocked URLs
+    hold, and `min_urls` of them, if `min_confidence` of the labelled URLs that hold it are blocked.
     """
 
     min_support: float = 0.005
     min_urls: int = 10
     min_confidence: float = 0.8
-    tokens_per_url: int = 6
+    max_tokens: int = 4
 
 
 def mine_rules(labelled: DataFrame, mining: RuleMining = RuleMining()) -> DataFrame:
@@ -61,12 +65,14 @@ def mine_rules(labelled: DataFrame, mining: RuleMining = RuleMining()) -> DataFr
     with scratch_for(labelled) as scratch:
         baskets = known.select(url_tokens(F.col("url")).alias("held"), "blocked")
         baskets = scratch.table(baskets.withColumn("basket", F.monotonically_increasing_id()))
-        candidates = _frequent_combinations(baskets, mining, scratch)
+        blocked = baskets.where("blocked").count()
+        least = max(mining.min_urls, math.ceil(mining.min_support * blocked), 1)
+        candidates = _candidates(baskets, least, mining, scratch)
         confident = scratch.table(
             _matching(baskets, candidates)
             .groupBy("tokens")
             .agg(*_evidence())
-            .where(F.col("confidence") >= mining.min_confidence)
+            .where((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence))
         )
         within = _matching(confident.selectExpr("tokens AS held"), confident)
         redundant = within.where("size(tokens) < size(held)").selectExpr("held AS tokens")
@@ -117,34 +123,71 @@ def _evidence() -> list[Column]:
     return [support.alias("support"), (support / F.count("*")).alias("confidence")]
 
 
-def _frequent_combinations(baskets: DataFrame, mining: RuleMining, scratch: Scratch) -> DataFrame:
-    """The combinations of `tokens` with enough support among blocked URLs, rarest token first."""
-    blocked = baskets.where("blocked")
-    least = max(mining.min_urls, math.ceil(mining.min_support * blocked.count()))
-    tokens = baskets.select(F.explode("held").alias("token"), "blocked").groupBy("token")
-    frequent = scratch.table(tokens.agg(*_evidence()).where(F.col("support") >= least))
+def _candidates(baskets: DataFrame, least: int, mining: RuleMining, scratch: Scratch) -> DataFrame:
+    """Combinations of `tokens`, rarest first, among which is every rule with `least` support.
 
-    # An item sorts by how many URLs hold its token, and a basket by how telling its tokens are.
+    URLs too long for the FP-tree are mined level by level. What is frequent overall is frequent
+    among the short URLs or among the long ones (Savasere, Omiecinski and Navathe, 1995).
+    """
+    held = baskets.select("basket", F.explode("held").alias("token"), "blocked")
+    counted = held.groupBy("token").agg(*_evidence())
+    frequent = scratch.table(counted.where(F.col("support") >= least))
+    # A token that is a rule by itself would make any longer rule redundant.
+    is_rule = F.col("confidence") >= mining.min_confidence
     item = F.struct(F.round(F.col("support") / F.col("confidence")).alias("urls"), "token")
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", item.alias("item"))), asc=False)
     transactions = scratch.table(
-        lookup(frequent, "token")
-        .join(blocked.select("basket", F.explode("held").alias("token")))
+        lookup(frequent.where(~is_rule), "token")
+        .join(held.where("blocked"))
         .groupBy("basket")
-        .agg(F.slice(ranked["item"], 1, mining.tokens_per_url).alias("items"))
+        .agg(F.sort_array(F.collect_list(item)).alias("items"))
     )
-    share = (least - 0.5) / max(transactions.count(), least)
-    itemsets = FPGrowth(minSupport=share).fit(transactions).freqItemsets
-    return scratch.table(itemsets.select(F.sort_array("items")["token"].alias("tokens")))
+    fits_tree = F.size("items") <= TREE_DEPTH
+    short, long = transactions.where(fits_tree), transactions.where(~fits_tree)
+    n_short, n_long = count_each(short, long)
+    least_long = ceil_div(least, 2)
+    least_short = least - min(n_long, least_long - 1)
+
+    share = (least_short - 0.5) / max(n_short, least_short)
+    itemsets = FPGrowth(minSupport=share).fit(short).freqItemsets
+    found = [
+        frequent.where(is_rule).select(F.array("token").alias("tokens")),
+        itemsets.select(F.sort_array("items")["token"].alias("tokens")),
+    ]
+    if n_long >= least_long:
+        found += _by_levels(long, least_long, mining.max_tokens, scratch)
+    return scratch.table(union_all(found).where(F.size("tokens") <= mining.max_tokens).distinct())
+
+
+def _by_levels(
+    transactions: DataFrame, least: int, max_tokens: int, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The frequent `tokens` of each length, grown by one later token from the frequent before."""
+    alike = transactions.groupBy(F.col("items")["token"].alias("later")).count()
+    stems = alike.withColumn("tokens", F.array().cast("array<string>"))
+    key = F.xxhash64("tokens").alias("key")
+    for _ in range(max_tokens):
+        grown = stems.select("*", F.posexplode("later").alias("at", "token")).select(
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("later", F.col("at") + 2, F.size("later")).alias("later"),
+            "count",
+        )
+        counted = grown.groupBy("tokens").agg(F.sum("count").alias("support"))
+        frequent = scratch.table(counted.where(F.col("support") >= least).select("tokens"))
+        yield frequent
+        stems = lookup(frequent.select(key), "key").matching(grown.select("*", key))
 
 
 def _matching(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Rows with each rule whose `tokens` they all hold in `held`.
+    """Rows with each rule whose `tokens` they all hold in `held`. Repeated rows may come once.
 
-    The index files a rule under its rarest token only. `RuleMining` bounds its size.
+    The index files a rule under its rarest token only, and is broadcast if it measures small.
     """
-    index = F.broadcast(rules.withColumn("token", F.col("tokens")[0]))
-    found = rows.withColumn("token", F.explode("held")).join(index, "token")
+    index = rules.withColumn("token", F.col("tokens")[0])
+    asking = rows.withColumn("token", F.explode("held"))
+    if lookup(index.withColumn("tokens", F.to_json("tokens")), "tokens").fits_broadcast:
+        found = asking.join(F.broadcast(index), "token")
+    else:
+        found = salted_join(asking.distinct(), index, ["token"], URLS_PER_TASK)
     return found.where(F.size(F.array_except("tokens", "held")) == 0)
 
 

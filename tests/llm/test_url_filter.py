@@ -33,24 +33,48 @@ def mined(spark):
     return mine_rules(small_frame(spark, rows, "url string, blocked boolean"))
 
 
-def test_rules_equal_a_count_of_all_token_combinations(mined):
+def rules_by_brute_force(labelled: list[tuple[str, bool]]) -> dict[frozenset, tuple]:
     labels, mining = {}, RuleMining()
-    for url, blocked in labelled_urls(1):
-        host, path = re.findall("[a-z]+", url)[1::2]
-        tokens = (f"host:{host}", "host:test", f"path:{path}", "path:0")
-        for size in range(1, 5):
+    for url, blocked in labelled:
+        host, *path = re.sub("[0-9]+", "0", url).split("/")[2:]
+        tokens = {f"host:{word}" for word in host.split(".")} | {f"path:{word}" for word in path}
+        for size in range(1, mining.max_tokens + 1):
             for combination in combinations(tokens, size):
                 labels.setdefault(frozenset(combination), []).append(blocked)
     confident = {
         tokens: (sum(seen), sum(seen) / len(seen))
         for tokens, seen in labels.items()
-        if sum(seen) >= max(mining.min_urls, mining.min_confidence * len(seen))
+        if sum(seen) >= mining.min_urls and sum(seen) / len(seen) >= mining.min_confidence
     }
-    minimal = {a: found for a, found in confident.items() if not any(b < a for b in confident)}
-    assert {frozenset(tokens): tuple(found) for tokens, *found in rows_of(mined)} == minimal
+    return {a: found for a, found in confident.items() if not any(b < a for b in confident)}
+
+
+def rules_of(mined) -> dict[frozenset, tuple]:
+    return {frozenset(tokens): tuple(found) for tokens, *found in rows_of(mined)}
+
+
+def test_rules_equal_a_count_of_all_token_combinations(mined):
+    minimal = rules_by_brute_force(labelled_urls(1))
+    assert rules_of(mined) == minimal
     assert set(minimal) == {frozenset(["host:casino"]), frozenset(["host:free", "path:prize"])}
 
 
+def test_long_urls_are_mined_on_all_their_tokens(spark, without_broadcasts):
+    choose, labelled = random.Random(3), []
+    for _ in range(400):
+        path = choose.sample("abcdefghijklmn", choose.randint(3, 11))
+        is_bad = {"a", "b", "c"} <= set(path) or choose.random() < 0.45
+        labelled.append((f"http://site.test/{'/'.join(path)}", is_bad))
+    # This pair has just enough support, half of it from short URLs and half from long ones.
+    for path in ("x/y", "x/y/d/e/f/g/h/i/j"):
+        labelled += [(f"http://site.test/{path}", True)] * 5
+    labelled += [("http://site.test/x", False), ("http://site.test/y", False)] * 90
+    expected = rules_by_brute_force(labelled)
+    assert expected[frozenset(["path:x", "path:y"])] == (10, 1.0)
+    mined = mine_rules(small_frame(spark, labelled, "url string, blocked boolean"))
+    assert rules_of(mined) == expected
+
+
 def test_held_out_accuracy(spark, mined, without_broadcasts):
     urls, labels = zip(*labelled_urls(2))
     pages = pages_of(spark, enumerate(urls))
