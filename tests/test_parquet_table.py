@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowferry.errors import ConcurrentCommit, MissingTable, SameTable, SchemaMismatch
 from rowferry.frames import concurrently
-from rowferry.operators.compaction import compact
+from rowferry.operators.compaction import FILE_BYTES, compact
 from rowferry.sources.files import Folder, Pointer
 from rowferry.sources.parquet import ParquetFiles, ParquetTable
 from rowferry.sources.tables import refuse_same
@@ -68,9 +68,11 @@ def test_concurrent_appends_all_arrive_and_can_be_compacted(spark, target):
     table = target.table("t")
     concurrently(spark, lambda n: table.append(spark.range(n, n + 1)), range(6))
     table.record(watermark="kept")
-    compact(table)
+    outcome = compact(table)
     assert_rows(table.read(), [(n,) for n in range(6)])
-    assert len(table.contents.folders) == 1 and table.facts == {"watermark": "kept"}
+    (folder,) = table.contents.folders
+    recorded = {"compaction": outcome._asdict(), "compacted": [FILE_BYTES, folder]}
+    assert table.facts == {"watermark": "kept", **recorded}
 
 
 def test_the_loser_of_a_race_between_writers_is_told(spark, tmp_path, monkeypatch):
