@@ -8,8 +8,9 @@ exactly the same repeats:
    Suffixes start at anchors only, and those whose core is unique in the corpus need no sorting.
 2. A suffix is cut off where the last of its windows ends, and carries the *lead*, the bytes from
    the first of them up to the anchor. Lead and suffix together are its *snippet*.
-3. Tasks sort their suffixes into runs and exchange them front-coded, so that equal cores meet. The
-   suffixes of a crowded core are first split into ones with longer cores, which spreads them.
+3. Tasks sort their suffixes into runs and exchange them front-coded, so that equal cores meet. A
+   frequent snippet takes part only once, and the suffixes of a core that is still crowded are first
+   split into ones with longer cores, which spreads them.
 4. Loser trees merge the runs and yield the common prefixes of neighbours. Two suffixes mark a
    repeat if their common prefix and the common end of their leads add up to the minimum length.
 """
@@ -42,7 +43,9 @@ from rowferry.llm.text import Spans, Texts
 from rowferry.workspace import Scratch, materialise
 
 RUN_SUFFIXES = 20_000
-# A core is crowded if its different snippets would fill two buckets, and are at least this many.
+# A snippet in more places than this is repeated in all of them, and is sorted only for its first.
+FREQUENT_ABOVE = 64
+# A core is crowded if its snippets to be sorted would fill two buckets, and are at least this many.
 MIN_CROWD = 1024
 
 _MIN_LENGTH = 20
@@ -89,8 +92,8 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         count = snippets.count()
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         buckets = max(4 * tasks, count // RUN_SUFFIXES)
-        room = max(MIN_CROWD, 2 * count // buckets)
-        suffixes = _spread_crowded_cores(snippets, length, room, scratch)
+        room = max(MIN_CROWD, FREQUENT_ABOVE, 2 * count // buckets)
+        suffixes, frequent = _spread_crowded_cores(snippets, length, room, scratch)
         bucket = F.pmod("core", F.lit(buckets))
         runs = map_partitions(suffixes.withColumn("bucket", bucket), _sorted_runs, _RUN)
         repeats = map_groups(
@@ -99,7 +102,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
             "text_no long, start int, end int",
         )
         copied = texts.where("copies > 1").select("text_no", F.lit(0), "size")
-        merged = merge_spans(scratch.table(repeats).union(copied), "text_no")
+        merged = merge_spans(scratch.table(repeats.union(frequent)).union(copied), "text_no")
         return materialise(merged.join(corpus.catalogue, "text_no")[["text_key", "starts", "ends"]])
 
 
@@ -147,20 +150,20 @@ def _snippets(length: int, batches: Batches) -> Iterator[list]:
 
 def _spread_crowded_cores(
     snippets: DataFrame, length: int, room: int, scratch: Scratch
-) -> DataFrame:
-    """Snippets for the same windows, with a `core` hash that at most `room` different ones share.
+) -> tuple[DataFrame, DataFrame]:
+    """Snippets to sort, with a `core` hash that at most `room` share, and the frequent ones' spans.
 
-    At the last level a core is a whole window, so all its snippets are the same.
+    Together they cover the same windows. At the last level a core is a whole window, so all its
+    snippets are the same, and it is never crowded.
     """
-    levels = []
+    levels, spans = [], []
     for choices, finer in pairwise([*_anchor_choices(length), None]):
         core_bytes = F.lit(length - choices + 1)
         core = F.xxhash64(F.substring("snippet", F.col("lead") + 1, core_bytes))
         snippets = snippets.withColumns({"core": core, "core_bytes": core_bytes})
-        variants = F.count_distinct(F.xxhash64("lead", "snippet")).alias("variants")
-        cores = snippets.groupBy("core").agg(F.count("*").alias("times"), variants)
-        cores = scratch.table(cores.where("times > 1"))
-        is_crowded = F.col("variants") > room
+        snippets, cores, frequent = _collapse_frequent(snippets, scratch)
+        spans.append(frequent)
+        is_crowded = F.col("times") > room
         crowded = lookup(cores.where(is_crowded).select("core"), "core")
         if levels:
             levels.append(lookup(cores.where(~is_crowded)[["core"]], "core").matching(snippets))
@@ -169,7 +172,33 @@ def _spread_crowded_cores(
         if not crowded.size:
             break
         snippets = _split(crowded.matching(snippets), length, finer)
-    return union_all(levels)
+    return union_all(levels), union_all(spans)
+
+
+def _collapse_frequent(
+    snippets: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Keep only the first occurrence of each frequent snippet.
+
+    Returns the snippets that are left, how many `times` each shared `core` occurs among them, and
+    the spans of all occurrences of the frequent ones.
+    """
+    snippets = snippets.withColumn("variant", F.xxhash64("lead", "snippet"))
+    place = F.struct(F.col("text_no").alias("first_text"), F.col("start").alias("first_start"))
+    variants = scratch.table(
+        snippets.groupBy("core", "variant")
+        .agg(F.count("*").alias("times"), F.min(place).alias("first"))
+        .select("core", "variant", "times", "first.*")
+    )
+    is_frequent = F.col("times") > FREQUENT_ABOVE
+    left = F.sum(F.when(is_frequent, 1).otherwise(F.col("times"))).alias("times")
+    cores = scratch.table(variants.groupBy("core").agg(left).where("times > 1"))
+
+    frequent = lookup(variants.where(is_frequent).drop("times"), "core", "variant")
+    stays = F.col("first_text").isNull() | (place == F.struct("first_text", "first_start"))
+    places = snippets.withColumn("end", F.col("start") + F.length("snippet")).drop("snippet")
+    spans = frequent.matching(places).select("text_no", "start", "end")
+    return frequent.attach(snippets).where(stays).select(*snippets.columns), cores, spans
 
 
 def _split(snippets: DataFrame, length: int, choices: int) -> DataFrame:
@@ -206,11 +235,6 @@ def _sorted_runs(batches: Batches) -> Iterator[list]:
 
 def _front_coded(places: dict[tuple, list[int]]) -> list[Sequence]:
     """Runs of distinct snippets, each with its places as alternating text numbers and anchors."""
-    for (core_bytes, bucket, suffix, lead), held in list(places.items()):
-        # Many equal snippets prove each other repeated in any bucket; only one has to go to theirs.
-        if len(held) > RUN_SUFFIXES // 256 + 4:
-            places[core_bytes, bucket, suffix, lead] = held[:2]
-            places[core_bytes, -1 - held[0], suffix, lead] = held
     runs = []
     for destination, keys in groupby(sorted(places), key=lambda key: key[:2]):
         keys = list(keys)

@@ -4,7 +4,9 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
+from rowferry.llm import suffix_dedup
 from rowferry.llm.jobs import read_table, repeated_bytes
 from rowferry.llm.suffix_dedup import remove_repeats
 from tests.llm.support import Prose, corpus
@@ -42,6 +44,7 @@ def test_texts_of_two_letters_repeat_in_every_possible_way(spark, without_broadc
 
 def test_crowded_cores_are_split_without_changing_the_result(spark, monkeypatch):
     monkeypatch.setattr("rowferry.llm.suffix_dedup.MIN_CROWD", 3)
+    monkeypatch.setattr("rowferry.llm.suffix_dedup.FREQUENT_ABOVE", 3)
     monkeypatch.setattr("rowferry.llm.suffix_dedup.RUN_SUFFIXES", 2)
     prose = Prose(1)
     passage, cut = prose.text(150), prose.random.randrange
@@ -50,6 +53,23 @@ def test_crowded_cores_are_split_without_changing_the_result(spark, monkeypatch)
     assert_rows(remove_repeats(corpus(spark, docs)), by_counting_windows(docs, 400))
 
 
+def test_a_passage_in_every_text_is_cut_without_flooding_a_bucket(spark, monkeypatch):
+    merge, fullest = suffix_dedup.map_groups, []
+
+    def measured_merge(buckets, *arguments):
+        places = buckets.agg(F.expr("sum(size(flatten(places))) div 2 AS places"))
+        fullest.extend(places.agg(F.max("places")).first())
+        return merge(buckets, *arguments)
+
+    monkeypatch.setattr(suffix_dedup, "map_groups", measured_merge)
+    monkeypatch.setattr(suffix_dedup, "RUN_SUFFIXES", 100)
+    prose = Prose(3)
+    passage = prose.text(200)
+    docs = [(at, f"{at} {passage}") for at in range(3000)] + [(3000, f"<{passage[500:900]}>")]
+    assert_rows(remove_repeats(corpus(spark, docs)), by_counting_windows(docs, 400))
+    assert 0 < fullest[0] <= suffix_dedup.MIN_CROWD
+
+
 def test_odd_rows(spark):
     prose = Prose(2, "ka lo mi ren tu vas po")
     a, b, c, d, long = (prose.text(size) for size in (200, 200, 200, 200, 200_000))
