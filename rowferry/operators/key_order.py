@@ -70,13 +70,13 @@ def bucket_count(spark: SparkSession, rows: int) -> int:
     return min(wanted, MAX_BUCKETS)
 
 
-def even_splits(rows: DataFrame, key: str) -> list[float]:
+def even_splits(rows: DataFrame, key: str, row_count: int | None = None) -> list[float]:
     """Values that cut a numeric key into `bucket_count` nearly equal buckets.
 
     They come from about `SAMPLES_PER_BUCKET` keys for each, however many tasks read the rows.
     """
     keys = rows.select(column(key).cast("double").alias("key"))
-    total = keys.count()
+    total = keys.count() if row_count is None else row_count
     count = bucket_count(rows.sparkSession, total)
     share = min(1.0, SAMPLES_PER_BUCKET * count / max(total, 1))
     sample = np.sort(keys.sample(share, seed=0).dropna().toArrow()["key"].to_numpy())
@@ -100,16 +100,18 @@ class KeyOrder:
     """A table laid out along an integer key. Rows with a null key have no position.
 
     Each row takes one position, or as many as its `weight` column says. The rows are read several
-    times, so they must not change meanwhile.
+    times, so they must not change meanwhile. A known `row_count` spares one of those passes.
     """
 
-    def __init__(self, rows: DataFrame, key: str, weight: str | None = None):
+    def __init__(
+        self, rows: DataFrame, key: str, weight: str | None = None, row_count: int | None = None
+    ):
         if not isinstance(rows.schema[key].dataType, IntegralType):
             raise UnsupportedType(f"{key} must be an integer column to order a table by it")
         self._rows = rows.where(column(key).isNotNull())
         self._key = key
         self._weight = weight
-        self._splits = even_splits(self._rows, key)
+        self._splits = even_splits(self._rows, key, row_count)
         self.buckets = self._count_buckets()
         self.total = self.buckets[-1].end if self.buckets else 0
 

@@ -34,10 +34,11 @@ def balanced_ranges(rows: DataFrame, key: str, count: int) -> list[KeyRange]:
     """
     if count < 1:
         raise ValueError("a table needs at least one range")
-    keys = rows.select(column(key))
-    if isinstance(keys.schema[0].dataType, IntegralType) and keys.count() <= BUCKET_ROWS:
-        return _tiles_of_one_bucket(keys.toDF("key").dropna(), count)
-    order = KeyOrder(keys, key)
+    keys = rows.select(column(key)).where(column(key).isNotNull())
+    row_count = keys.count()
+    if isinstance(keys.schema[0].dataType, IntegralType) and row_count <= BUCKET_ROWS:
+        return _tiles_of_one_bucket(keys.toDF("key"), count)
+    order = KeyOrder(keys, key, row_count=row_count)
     size, larger = divmod(order.total, count)
     sizes = [size + (tile < larger) for tile in range(min(count, order.total))]
     ends = list(accumulate(sizes))

@@ -42,8 +42,9 @@ def test_the_buckets_of_a_ranking_follow_the_number_of_rows(spark, monkeypatch):
     assert plan_of(order.between(9_000, 99_000, "at")).count("Exchange") == 1
 
 
-def test_chunks_by_key_shuffle_their_rows_once_and_never_sort_them(spark, sample):
-    plan = plan_of(chunks_by_key(forum.Forum(spark, sample).read(forum.VOTES), "id", 999).rows)
+@pytest.mark.parametrize("size", [999, 9])
+def test_chunks_by_key_shuffle_their_rows_once_and_never_sort_them(spark, sample, size):
+    plan = plan_of(chunks_by_key(forum.Forum(spark, sample).read(forum.VOTES), "id", size).rows)
     assert plan.count("Exchange") == plan.count("BroadcastExchange") + 1 and "Sort" not in plan
 
 
