@@ -5,6 +5,7 @@ of copies is the Poisson quantile, at that mean, of a hash of the document. The
 therefore give the same mix in the same order, however it is partitioned or retried.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from rowferry.llm.corpus import keyed_rows, lookup, null_safe_key
 from rowferry.workspace import materialise
 
 COPIES_PER_ROW = 256
+CHARS_PER_TASK = 128 << 20
 
 # Counts further than this many standard deviations from the mean are rarer than a double resolves.
 _REACH = 9
@@ -37,6 +39,7 @@ def mix_sources(
     texts are copied like their source's others. Repeated rows draw the same count each.
     """
     rates = repetition_rates(docs, weights, temperature, epochs)
+    top_rate, chars = rates.selectExpr("max(rate)", "sum(rate * size)").first()
     identity = F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity")
     source_key = null_safe_key("source")
     entries = rates.select(source_key, "rate", *_poisson_terms(F.col("rate")))
@@ -45,14 +48,14 @@ def mix_sources(
     counted = rows.select("row", "identity", _poisson_quantile(uniform).alias("copies"))
 
     parts = counted.withColumn("first", F.explode(_below("copies", F.lit(0), COPIES_PER_ROW)))
-    if not rates.where(F.col("rate") > COPIES_PER_ROW).isEmpty():
+    if (top_rate or 0) > COPIES_PER_ROW:
         # One document's many copies are made by many tasks.
         parts = parts.repartition(docs.sparkSession.sparkContext.defaultParallelism * 4)
     end = F.least("copies", F.col("first") + COPIES_PER_ROW)
     copies = parts.withColumn("copy_no", F.explode(_below(end, F.col("first"), 1)))
     row = F.col("row").withField("copy_no", F.col("copy_no"))
     row = row.withField("shuffle_key", F.xxhash64("identity", "copy_no"))
-    return copies.select(row.alias("row")).select("row.*").orderBy("shuffle_key")
+    return _in_shuffled_order(copies.select(row.alias("row")).select("row.*"), chars or 0)
 
 
 def repetition_rates(
@@ -77,6 +80,19 @@ def repetition_rates(
     return wanted.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
+def _in_shuffled_order(rows: DataFrame, chars: float) -> DataFrame:
+    """Rows sorted globally by `shuffle_key`, in as many tasks as their characters need.
+
+    The key is uniform, so ranges of equal width are balanced. `orderBy` would compute all the rows
+    twice, the first time only to sample its ranges.
+    """
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, math.ceil(chars / CHARS_PER_TASK))
+    upper_half = F.shiftright("shuffle_key", 32) + (1 << 31)
+    task = F.shiftright(upper_half * tasks, 32).cast("int")
+    return rows.repartitionById(tasks, task).sortWithinPartitions("shuffle_key")
+
+
 def _below(end: Column | str, start: Column, step: int) -> Column:
     """The numbers from `start` in steps, up to but without `end`; null if there are none."""
     end = F.col(end) if isinstance(end, str) else end

@@ -53,6 +53,14 @@ def test_the_order_is_shuffled_but_depends_only_on_rows_and_seed(docs, without_b
     assert 0.45 < sum(a < b for a, b in zip(first, first[1:])) / len(first) < 0.55
 
 
+def test_the_mix_is_sorted_across_even_tasks_whose_number_follows_its_size(docs, monkeypatch):
+    monkeypatch.setattr("rowferry.llm.mixing.CHARS_PER_TASK", 5_000)
+    mixed = mix_sources(docs).select("shuffle_key", F.spark_partition_id()).collect()
+    keys, tasks = zip(*mixed, strict=True)
+    assert list(keys) == sorted(keys)
+    assert Counter(tasks) == pytest.approx(dict.fromkeys(range(9), len(keys) / 9), rel=0.2)
+
+
 def test_odd_rows(spark):
     rows = [(1, "text"), (1, "text"), (None, None), (2, ""), (3, None, None, "no characters")]
     docs = corpus(spark, rows).withColumn("copy_no", F.lit("replaced"))
