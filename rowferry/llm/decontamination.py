@@ -45,7 +45,8 @@ class LeakSearch:
     Words are lower-cased runs of letters and digits. A passage is a candidate if its latent cosine
     with an item's passage is `min_cosine` of what a verbatim copy of that passage would reach.
     It is a leak if it holds `min_lcs` of the item's words in order, or `min_lcs_with_answer` of
-    them and `min_answer` of the answer's. Longer items are judged by excerpts of `excerpt_words`.
+    them and `min_answer` of the answer's, or if it quotes `min_quote_words` of them without a gap.
+    Longer items are judged by excerpts of `excerpt_words`.
     Terms in over `stop_share` of the passages are not searched by, unless an item has few others.
     """
 
@@ -58,6 +59,7 @@ class LeakSearch:
     min_lcs: float = 0.7
     min_lcs_with_answer: float = 0.5
     min_answer: float = 0.8
+    min_quote_words: int = 13
 
 
 def flag_contaminated(
@@ -133,6 +135,15 @@ def common_subsequence(wanted: Sequence[int], text: Sequence[int]) -> int:
     return len(wanted) - unmatched.bit_count()
 
 
+def shares_run(wanted: Sequence[int], text: Sequence[int], length: int) -> bool:
+    """Whether the two have `length` consecutive terms in common."""
+
+    def runs(terms: Sequence[int]) -> Iterator[tuple[int, ...]]:
+        return zip(*(terms[skipped:] for skipped in range(length)), strict=False)
+
+    return not set(runs(wanted)).isdisjoint(runs(text))
+
+
 def _words(texts: Texts) -> Spans:
     lower = texts.lower()
     return lower.runs(lower.classes() >= NUMBER)
@@ -186,12 +197,15 @@ class _Items:
         excerpt = self._texts[item][start : start + search.excerpt_words]
         slack = search.passage_words + len(excerpt) // 4
         first, end = max(at - slack, 0), at + len(excerpt) + slack
-        share = common_subsequence(excerpt, text[first:end].tolist()) / len(excerpt)
-        if share < min(search.min_lcs, search.min_lcs_with_answer):
+        nearby, quote = text[first:end].tolist(), search.min_quote_words
+        common = common_subsequence(excerpt, nearby)
+        share = common / len(excerpt)
+        leaks = share >= search.min_lcs or (common >= quote and shares_run(excerpt, nearby, quote))
+        if not leaks and share < search.min_lcs_with_answer:
             return None
         around = text[first : end + len(answer)].tolist()
         has_answer = common_subsequence(answer, around) >= search.min_answer * len(answer)
-        return (share, has_answer) if has_answer or share >= search.min_lcs else None
+        return (share, has_answer) if leaks or has_answer else None
 
     def _numbers(self, words: Spans) -> np.ndarray:
         return (self._vocabulary.get_indexer(words.hashes()) + 1).astype(self._type)

@@ -58,6 +58,22 @@ def test_paraphrases_are_recalled_in_a_space_smaller_than_the_benchmark(spark):
     assert all(doc_id == item_id for doc_id, item_id in found) and len(found) >= 0.97 * len(items)
 
 
+def test_a_quote_of_a_third_of_an_item_is_a_leak_but_a_phrase_is_not(spark):
+    prose = Prose(4)
+    items = [prose.words(60) for _ in range(150)]
+
+    def quoting(at, words):
+        quote = " ".join(items[at][at % 41 :][:words])
+        return f"{prose.text(50 + at)} quote {quote} unquote {prose.text(99)}"
+
+    quotes = [(at, quoting(at, 20)) for at in range(len(items))]
+    phrases = [(1000 + at, quoting(at, 12)) for at in range(len(items))]
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
+    flags = flag_contaminated(corpus(spark, quotes + phrases), benchmark)
+    found = rows_of(flags.where("contaminated").select("doc_id", "item_id"))
+    assert all(doc_id == item_id for doc_id, item_id in found) and len(found) >= 0.97 * len(items)
+
+
 def test_an_answer_convicts_a_looser_paraphrase(spark):
     prose = Prose(2)
     question, long_item = prose.text(30), prose.words(400)
