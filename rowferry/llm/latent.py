@@ -67,11 +67,17 @@ class Passages:
     def add_transposed(self, total: np.ndarray, by_row: np.ndarray) -> None:
         """Add the product of the transposed matrix and `by_row` to `total`."""
         row, term = self.entries()
-        order = np.argsort(term)
-        firsts = run_starts(term[order])
-        terms = term[order[firsts]]
-        sums = np.add.reduceat(by_row.take(row[order], axis=0), firsts, axis=0)
-        total[terms] += sums * self._weights[terms, None]
+        term, row = np.divmod(np.sort(term.astype(np.int64) << 32 | row), 1 << 32)
+        firsts = run_starts(term)
+        sizes = np.diff(firsts, append=len(term))
+        # As in `sums`, by layers: with the commonest terms first, their n-th rows are contiguous.
+        order = np.argsort(-sizes)
+        reach = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)))
+        firsts, sums = firsts[order], np.zeros((len(firsts), by_row.shape[1]), np.float32)
+        for nth, count in enumerate(reach.tolist()):
+            sums[:count] += by_row.take(row[nth:].take(firsts[:count]), axis=0)
+        sums *= self._weights[term[firsts], None]
+        total[term[firsts]] += sums
 
 
 def latent_basis(
