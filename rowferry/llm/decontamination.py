@@ -3,7 +3,8 @@
 1. The corpus is read once and stored as the numbers of the benchmark's terms.
 2. Documents and items are cut into overlapping TF-IDF passages. A randomised SVD over all of them,
    with both sides weighing the same in total, gives a latent space.
-3. Every corpus passage is compared with the items' passages there, by cosine.
+3. Every corpus passage is compared with the items' passages there, by cosine. A short quote
+   weighs too little in a passage for that, so the items' runs of that length are looked up too.
 4. Each candidate is checked by the longest common subsequence of words, and for the item's answer.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.frames import small_frame, union_all
+from rowferry.llm.arrays import bounds_of, ragged, range_hashes
 from rowferry.llm.corpus import keyed_rows, lookup, scratch_for, text_bytes, text_key
 from rowferry.llm.latent import BATCH_BYTES, Passages, latent_basis
 from rowferry.llm.tasks import (
@@ -45,8 +47,8 @@ class LeakSearch:
     Words are lower-cased runs of letters and digits. A passage is a candidate if its latent cosine
     with an item's passage is `min_cosine` of what a verbatim copy of that passage would reach.
     It is a leak if it holds `min_lcs` of the item's words in order, or `min_lcs_with_answer` of
-    them and `min_answer` of the answer's, or if it quotes `min_quote_words` of them without a gap.
-    Longer items are judged by excerpts of `excerpt_words`.
+    them and `min_answer` of the answer's. A quote of `min_quote_words` without a gap is a leak
+    whatever its cosine. Longer items are judged by excerpts of `excerpt_words`.
     Terms in over `stop_share` of the passages are not searched by, unless an item has few others.
     """
 
@@ -149,6 +151,18 @@ def _words(texts: Texts) -> Spans:
     return lower.runs(lower.classes() >= NUMBER)
 
 
+def _known_runs(
+    terms: np.ndarray, bounds: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, the sequence and the start of every run of `length` terms of the vocabulary."""
+    unknown = bounds_of(terms == 0)
+    at = np.flatnonzero(unknown[length:] == unknown[:-length])
+    owner = np.searchsorted(bounds, at, side="right") - 1
+    fits = at + length <= bounds[owner + 1]
+    at, owner = at[fits], owner[fits]
+    return range_hashes(terms.astype(np.uint64), at, at + length), owner, at - bounds[owner]
+
+
 class _Items:
     """A block of benchmark items and the vocabulary of their words, numbered from 1."""
 
@@ -168,6 +182,9 @@ class _Items:
             answer.tolist() or text[-max(len(text) // 4, search.min_item_words) :]
             for text, answer in zip(self._texts, given, strict=True)
         ]
+        hashes, item, start = _known_runs(self._terms, self._bounds, search.min_quote_words)
+        _, once = np.unique(np.rec.fromarrays([hashes, item]), return_index=True)
+        self._quotes = hashes[once], item[once], start[once]
 
     def encode(self, texts: Texts) -> list[pa.Array]:
         """Each text as the packed numbers of its words, 0 for those outside the vocabulary."""
@@ -191,6 +208,18 @@ class _Items:
         centred = passages.start - (words - self._search.passage_words) // 2
         return np.clip(centred, 0, np.maximum(lengths - words, 0))
 
+    def quoted(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """A column for each quote: its text, its item, and where its excerpt starts in either."""
+        words, length = self._search.excerpt_words, self._search.min_quote_words
+        quotes, item, start = self._quotes
+        hashes, holder, at = _known_runs(terms, bounds, length)
+        first = np.searchsorted(quotes, hashes)
+        run, nth = ragged(np.searchsorted(quotes, hashes, side="right") - first)
+        item, start = item[first[run] + nth], start[first[run] + nth]
+        last = np.maximum(np.diff(self._bounds)[item] - words, 0)
+        excerpt = np.clip(start - (words - length) // 2, 0, last)
+        return np.unique(np.stack([holder[run], item, excerpt, at[run] - start + excerpt]), axis=1)
+
     def check(self, item: int, start: int, text: np.ndarray, at: int) -> tuple[float, bool] | None:
         """The LCS share and the answer's presence, if the item's excerpt leaks near word `at`."""
         search, answer = self._search, self._answers[item]
@@ -267,6 +296,7 @@ def _retrieve(
         candidates = np.stack([holder, queries.owner[query], excerpts[query], at])
 
         terms, bounds = items.decode(batch)
+        candidates = np.hstack([candidates, items.quoted(terms, bounds)])
         leaks = {
             (batch["text_key"][text].as_py(), items.ids[item], *leak)
             for text, item, start, at in candidates.T.tolist()

@@ -74,6 +74,18 @@ def test_a_quote_of_a_third_of_an_item_is_a_leak_but_a_phrase_is_not(spark):
     assert all(doc_id == item_id for doc_id, item_id in found) and len(found) >= 0.97 * len(items)
 
 
+def test_every_quote_of_the_least_length_is_a_leak_even_of_common_words(spark):
+    prose, common = Prose(5), "ka lo mi ren tu vas po ile dor nu sha bé".split()
+    quotes = [prose.random.choices(common, k=13) if at % 2 else prose.words(13) for at in range(99)]
+    items = [" ".join([*prose.words(at), *run, *prose.words(40)]) for at, run in enumerate(quotes)]
+    texts = [" ".join([*prose.words(at), *run, *prose.words(at)]) for at, run in enumerate(quotes)]
+    halves = [" ".join(quotes[0][:6]), " ".join(quotes[0][6:])]
+    benchmark = benchmark_of(spark, enumerate(items))
+    flags = flag_contaminated(corpus(spark, enumerate(texts + halves)), benchmark)
+    found = flags.where("contaminated").select("doc_id", "item_id")
+    assert_rows(found, [(at, at) for at in range(len(items))])
+
+
 def test_an_answer_convicts_a_looser_paraphrase(spark):
     prose = Prose(2)
     question, long_item = prose.text(30), prose.words(400)
