@@ -45,14 +45,13 @@ class SiteRule(NamedTuple):
 class RuleMining:
     """Which token combinations become rules.
 
-    A rule is any combination of up to `max_tokens` tokens that `min_support` of the blocked URLs
-    hold, and `min_urls` of them, if `min_confidence` of the labelled URLs that hold it are blocked.
+    A rule is a combination of any number of tokens that `min_support` of the blocked URLs hold,
+    and `min_urls` of them, if `min_confidence` of the labelled URLs that hold it are blocked.
     """
 
     min_support: float = 0.005
     min_urls: int = 10
     min_confidence: float = 0.8
-    max_tokens: int = 4
 
 
 def mine_rules(labelled: DataFrame, mining: RuleMining = RuleMining()) -> DataFrame:
@@ -137,13 +136,14 @@ def _candidates(baskets: DataFrame, least: int, mining: RuleMining, scratch: Scr
     item = F.struct(F.round(F.col("support") / F.col("confidence")).alias("urls"), "token")
     transactions = scratch.table(
         lookup(frequent.where(~is_rule), "token")
-        .join(held.where("blocked"))
-        .groupBy("basket")
+        .join(held)
+        .groupBy("basket", "blocked")
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
     )
-    fits_tree = F.size("items") <= TREE_DEPTH
-    short, long = transactions.where(fits_tree), transactions.where(~fits_tree)
-    n_short, n_long = count_each(short, long)
+    is_long = F.col("blocked") & (F.size("items") > TREE_DEPTH)
+    transactions = transactions.withColumn("is_long", is_long)
+    short = transactions.where("blocked AND NOT is_long")
+    n_short, n_long = count_each(short, transactions.where("is_long"))
     least_long = ceil_div(least, 2)
     least_short = least - min(n_long, least_long - 1)
 
@@ -154,27 +154,44 @@ def _candidates(baskets: DataFrame, least: int, mining: RuleMining, scratch: Scr
         itemsets.select(F.sort_array("items")["token"].alias("tokens")),
     ]
     if n_long >= least_long:
-        found += _by_levels(long, least_long, mining.max_tokens, scratch)
-    return scratch.table(union_all(found).where(F.size("tokens") <= mining.max_tokens).distinct())
+        found += _by_levels(transactions, least, least_long, mining.min_confidence, scratch)
+    return scratch.table(union_all(found).distinct())
 
 
 def _by_levels(
-    transactions: DataFrame, least: int, max_tokens: int, scratch: Scratch
+    transactions: DataFrame, least: int, least_long: int, min_confidence: float, scratch: Scratch
 ) -> Iterator[DataFrame]:
-    """The frequent `tokens` of each length, grown by one later token from the frequent before."""
-    alike = transactions.groupBy(F.col("items")["token"].alias("later")).count()
-    stems = alike.withColumn("tokens", F.array().cast("array<string>"))
+    """For each length, the `tokens` of rules that `least_long` of the long blocked URLs hold.
+
+    Frequent stems grow by one later token until none is left. A rule is not grown, and neither is
+    a stem whose last token shut out no allowed URL: any rule with it is also one without it.
+    """
+    alike = transactions.groupBy(F.col("items")["token"].alias("later"), "blocked", "is_long")
+    empty = {"tokens": F.array().cast("array<string>"), "stem_allowed": F.lit(math.inf)}
+    stems = alike.count().withColumns(empty)
     key = F.xxhash64("tokens").alias("key")
-    for _ in range(max_tokens):
+    is_rule = F.col("support") / (F.col("support") + F.col("allowed")) >= min_confidence
+    kinds = {"support": "blocked", "allowed": "NOT blocked", "long_support": "is_long"}
+    counts = [F.expr(f"sum(if({kind}, count, 0))").alias(name) for name, kind in kinds.items()]
+    while not stems.isEmpty():
         grown = stems.select("*", F.posexplode("later").alias("at", "token")).select(
             F.array_append("tokens", F.col("token")).alias("tokens"),
             F.slice("later", F.col("at") + 2, F.size("later")).alias("later"),
+            "blocked",
+            "is_long",
             "count",
+            "stem_allowed",
+        )
+        frequent = scratch.table(
+            grown.groupBy("tokens", "stem_allowed")
+            .agg(*counts)
+            .where((F.col("support") >= least) & (F.col("long_support") >= least_long))
+            .where("allowed < stem_allowed")
         )
-        counted = grown.groupBy("tokens").agg(F.sum("count").alias("support"))
-        frequent = scratch.table(counted.where(F.col("support") >= least).select("tokens"))
-        yield frequent
-        stems = lookup(frequent.select(key), "key").matching(grown.select("*", key))
+        yield frequent.where(is_rule).select("tokens")
+        growing = lookup(frequent.where(~is_rule).select(key, "allowed"), "key")
+        stems = growing.join(grown.where("size(later) > 0").select("*", key))
+        stems = scratch.table(stems.withColumn("stem_allowed", F.col("allowed")))
 
 
 def _matching(rows: DataFrame, rules: DataFrame) -> DataFrame:

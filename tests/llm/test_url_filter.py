@@ -38,7 +38,7 @@ def rules_by_brute_force(labelled: list[tuple[str, bool]]) -> dict[frozenset, tu
     for url, blocked in labelled:
         host, *path = re.sub("[0-9]+", "0", url).split("/")[2:]
         tokens = {f"host:{word}" for word in host.split(".")} | {f"path:{word}" for word in path}
-        for size in range(1, mining.max_tokens + 1):
+        for size in range(1, len(tokens) + 1):
             for combination in combinations(tokens, size):
                 labels.setdefault(frozenset(combination), []).append(blocked)
     confident = {
@@ -75,6 +75,15 @@ def test_long_urls_are_mined_on_all_their_tokens(spark, without_broadcasts):
     assert rules_of(mined) == expected
 
 
+@pytest.mark.parametrize("padding", [0, 40])
+def test_a_rule_may_need_many_tokens(spark, padding):
+    common = ["".join(letters) for letters in combinations("klmnopqrst", 2)][:padding]
+    paths = [("abcde", True), *((fewer, False) for fewer in combinations("abcde", 4))]
+    labelled = [(f"http://site.test/{'/'.join([*path, *common])}", bad) for path, bad in paths]
+    mined = mine_rules(small_frame(spark, labelled * 10, "url string, blocked boolean"))
+    assert rules_of(mined) == {frozenset(f"path:{word}" for word in "abcde"): (10, 1.0)}
+
+
 def test_held_out_accuracy(spark, mined, without_broadcasts):
     urls, labels = zip(*labelled_urls(2))
     pages = pages_of(spark, enumerate(urls))
