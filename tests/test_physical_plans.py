@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from rowferry.jobs import forum, previews, validation
 from rowferry.operators.chunks import chunks_as_scanned, chunks_by_key
+from rowferry.operators.copy import copy_without_orphans
 from rowferry.operators.key_order import KeyOrder
 from rowferry.operators.lookup import Lookup
 from rowferry.operators.project import normalise
-from tests.support import plan_of
+from rowferry.sources.parquet import ParquetTarget
+from tests.support import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -78,3 +80,18 @@ def test_a_lookup_too_large_to_broadcast_never_gathers_a_hot_key(
     tasks = joined.groupBy("task").agg(F.count_if(F.col("key") == 7).alias("hot"), F.count("*"))
     _, hot_rows, all_rows = zip(*tasks.collect())
     assert sum(all_rows) == 30_000 and max(hot_rows) < 2_000
+
+
+def test_orphans_are_set_aside_without_a_sort_in_any_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    target = ParquetTarget(session, str(tmp_path))
+    flags = {"missing": ("id", session.range(2))}
+    copy_without_orphans(session.range(3), flags, target.table("kept"), target.table("orphans"))
+    assert_rows(target.table("orphans").read(), [(2, True)])
+
+    history = session._jsparkSession.sharedState().statusStore()
+    latest = history.executionsList(max(history.executionsCount() - 8, 0), 8)
+    plans = [latest.apply(at).physicalPlanDescription() for at in range(latest.size())]
+    writes = [plan for plan in plans if "WriteFiles" in plan and "__orphan" in plan]
+    assert writes and not any("Sort " in plan for plan in writes)
