@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.frames import by_table
+from rowferry.frames import by_table, for_each_table
 from rowferry.jobs.forum import (
     BADGES,
     CATALOG_COLUMNS,
@@ -110,7 +110,7 @@ def top_users_by_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every column of the large tables: nulls, distinct values, ranges and text lengths."""
     tables = Forum(spark, data_dir).read_all(LARGE_TABLES)
-    return by_table({name: profile.profile_columns(rows) for name, rows in tables.items()})
+    return for_each_table(spark, lambda name: profile.profile_columns(tables[name]), tables)
 
 
 def normalisation_loss(spark: SparkSession, data_dir: str) -> DataFrame:

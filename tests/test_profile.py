@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from rowferry.frames import small_frame
 from rowferry.operators import profile
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 
 def test_profiles_tell_similar_values_apart(spark):
@@ -41,3 +41,17 @@ def test_sketches_of_many_splits_merge_within_their_error(spark, monkeypatch):
     ((count, total, median, p99),) = rows_of(profile.staging_size(texts))
     assert (count, total) == (300_000, 300 * sum(range(3, 1_003)))
     assert abs(median - 502) <= 5 and abs(p99 - 992) <= 5
+
+
+def test_a_large_table_is_profiled_exactly_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("rowferry.operators.grouping.TASK_ROWS", 1_000)
+    rows = spark.range(9_000, numPartitions=1)
+    profiled = profile.profile_columns(rows.selectExpr("id", "if(id < 6000, '', string(id)) AS s"))
+    assert "shufflepartitionidpassthrough" in plan_of(profiled).lower()
+    assert_rows(
+        profiled,
+        [
+            ("id", 9_000, 0, 9_000, 0, 8_999, None, None),
+            ("s", 9_000, 0, 3_001, None, None, 6_000, 4),
+        ],
+    )
