@@ -13,10 +13,12 @@ exactly the same repeats:
    split into ones with longer cores, which spreads them.
 4. Loser trees merge the runs and yield the common prefixes of neighbours. Two suffixes mark a
    repeat if their common prefix and the common end of their leads add up to the minimum length.
+
+Repeated passages of words are found by the same sort, on texts that spell each word as its hash.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 
@@ -49,6 +51,8 @@ FREQUENT_ABOVE = 64
 MIN_CROWD = 1024
 
 _MIN_LENGTH = 20
+_MIN_WORDS = 3
+_WORD_BYTES = 8
 _SNIPPETS_AT_ONCE = 2048
 _SNIPPET = "text_no long, start int, lead int, snippet binary"
 _RUN = (
@@ -56,21 +60,34 @@ _RUN = (
     " places array<array<long>>"
 )
 
+_Spelling = Callable[[Texts], Texts]
+
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, passage_words: int | None = None
+) -> DataFrame:
     """Cut out every byte within a string of `length` bytes that also starts anywhere else.
 
     Returns for every row its `doc_id`, its former `n_bytes`, the `starts` and `ends` of the maximal
     removed runs, and the `kept` bytes, which a cut may have left invalid as UTF-8. All occurrences
     go, within one document too, and they may overlap; none crosses documents. Null is an empty
     text, and repeated rows are copies of each other.
+
+    A long passage escapes the cut if its words are short or its copies are wrapped differently.
+    With `passage_words`, each row therefore also has `n_passage_words`, the words of its input that
+    lie in `repeated_passages` of that many words. Nothing more is cut.
     """
-    rows = docs.select("doc_id", text_key(), text_bytes())
-    rows = lookup(repeated_spans(docs, length), "text_key").attach(rows)
+    rows, spans = docs.select("doc_id", text_key(), text_bytes()), repeated_spans(docs, length)
+    if passage_words is None:
+        rows, counts = lookup(spans, "text_key").attach(rows), []
+    else:
+        rows = _attach_both(rows, spans, _word_counts(repeated_passages(docs, passage_words)))
+        counts = [F.coalesce("n_passage_words", F.lit(0)).alias("n_passage_words")]
     none = F.array().cast("array<int>")
     rows = rows.select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
+        *counts,
         *(F.coalesce(name, none).alias(name) for name in ("starts", "ends")),
         "text",
     )
@@ -82,12 +99,54 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """For each text (`text_key`) with repeats, the `starts` and `ends` of the runs they cover."""
     if length < _MIN_LENGTH:
         raise ValueError(f"repeats must be at least {_MIN_LENGTH} bytes long")
+    return _covered_runs(docs, length, lambda texts: texts)
+
+
+def repeated_passages(docs: DataFrame, words: int) -> DataFrame:
+    """For each text (`text_key`), the runs covered by strings of `words` words that occur twice.
+
+    `word_starts` and the exclusive `word_ends` count words from 0. Words are what lies between
+    blanks, and are compared by their 64-bit hashes. Repeats within one document count too.
+    """
+    if words < _MIN_WORDS:
+        raise ValueError(f"passages must be at least {_MIN_WORDS} words long")
+    # Rounded inwards, because the hashes of the words beside a passage may agree in some bytes.
+    return _covered_runs(docs, words * _WORD_BYTES, _hashed_words).selectExpr(
+        "text_key",
+        f"transform(starts, at -> int(ceil(at / {_WORD_BYTES}))) AS word_starts",
+        f"transform(ends, at -> int(floor(at / {_WORD_BYTES}))) AS word_ends",
+    )
+
+
+def _word_counts(passages: DataFrame) -> DataFrame:
+    sizes = F.zip_with("word_starts", "word_ends", lambda start, end: end - start)
+    words = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    return passages.select("text_key", words.alias("n_passage_words"))
+
+
+def _attach_both(rows: DataFrame, spans: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every row with its text's entries in both tables. The texts are shuffled once at most."""
+    of_spans, of_counts = lookup(spans, "text_key"), lookup(counts, "text_key")
+    if of_spans.fits_broadcast or of_counts.fits_broadcast:
+        return of_counts.attach(of_spans.attach(rows))
+    return lookup(materialise(spans.join(counts, "text_key", "full")), "text_key").attach(rows)
+
+
+def _hashed_words(texts: Texts) -> Texts:
+    words = texts.words()
+    buffers = map(pa.py_buffer, (words.bounds * _WORD_BYTES, words.hashes()))
+    return Texts(pa.Array.from_buffers(pa.large_binary(), len(texts), [None, *buffers]))
+
+
+def _covered_runs(docs: DataFrame, length: int, spell: _Spelling) -> DataFrame:
+    """The runs that repeats of `length` bytes cover in the texts as `spell` writes them."""
     with scratch_for(docs) as scratch:
         corpus = DistinctTexts(docs, scratch)
-        texts = corpus.describe(partial(_core_hashes, length), "size int, cores array<long>")
+        texts = corpus.describe(partial(_core_hashes, length, spell), "size int, cores array<long>")
         texts = scratch.table(texts.where(F.col("size") >= length))
         wanted = corpus.fetch(_anchors_of_shared_cores(texts, scratch))
-        snippets = scratch.table(map_partitions(wanted, partial(_snippets, length), _SNIPPET))
+        snippets = map_partitions(wanted, partial(_snippets, length, spell), _SNIPPET)
+        snippets = scratch.table(snippets)
 
         count = snippets.count()
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -121,7 +180,8 @@ def _anchors(length: int, texts: Texts) -> Minimizers:
     return minimizers(texts.octets, texts.bounds, length, _anchor_choices(length)[0])
 
 
-def _core_hashes(length: int, texts: Texts) -> list:
+def _core_hashes(length: int, spell: _Spelling, texts: Texts) -> list:
+    texts = spell(texts)
     anchors, core_bytes = _anchors(length, texts), length - _anchor_choices(length)[0] + 1
     cores = Spans(texts, anchors.pick, anchors.pick + core_bytes).hashes()
     return [np.diff(texts.bounds), lists_of(cores, anchors.owner, len(texts))]
@@ -135,9 +195,9 @@ def _anchors_of_shared_cores(texts: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.table(wanted.groupBy("text_no").agg(F.collect_list("anchor").alias("anchors")))
 
 
-def _snippets(length: int, batches: Batches) -> Iterator[list]:
+def _snippets(length: int, spell: _Spelling, batches: Batches) -> Iterator[list]:
     for batch in text_batches(batches):
-        texts = Texts(batch["text"])
+        texts = spell(Texts(batch["text"]))
         anchors = _anchors(length, texts)
         spans = Spans(texts, anchors.first, anchors.last + length)
         nth, owners = flatten(batch["anchors"])

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowferry.llm import suffix_dedup
+from rowferry.llm.corpus import text_key
 from rowferry.llm.jobs import read_table, repeated_bytes
-from rowferry.llm.suffix_dedup import remove_repeats
+from rowferry.llm.suffix_dedup import remove_repeats, repeated_passages
 from tests.llm.support import Prose, corpus
 from tests.support import assert_rows, rows_of
 
@@ -27,15 +28,60 @@ def by_counting_windows(docs: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def by_counting_passages(docs: list[tuple], length: int) -> list[tuple]:
+    texts = [tuple((text or "").encode().split()) for _, text in docs]
+    hashes = [[hash(t[at : at + length]) for at in range(len(t) - length + 1)] for t in texts]
+    times, results = Counter(window for windows in hashes for window in windows), []
+    for (doc_id, _), words, windows in zip(docs, texts, hashes):
+        covered = bytearray(len(words))
+        for at in (at for at, window in enumerate(windows) if times[window] > 1):
+            covered[at : at + length] = b"x" * length
+        runs = [run.span() for run in re.finditer(b"x+", covered)]
+        results.append((doc_id, [s for s, _ in runs], [e for _, e in runs]))
+    return results
+
+
 def test_the_sample_equals_a_count_of_all_windows(spark, sample_dir):
     docs = rows_of(read_table(spark, sample_dir, "documents").select("doc_id", "text"))
+    words = [sum(ends) - sum(starts) for _, starts, ends in by_counting_passages(docs, 51)]
     expected = [
-        (doc_id, size, size - len(kept), len(starts), sha256(kept).hexdigest())
-        for doc_id, size, starts, _, kept in by_counting_windows(docs, 400)
+        (doc_id, size, size - len(kept), len(starts), sha256(kept).hexdigest(), repeated)
+        for (doc_id, size, starts, _, kept), repeated in zip(by_counting_windows(docs, 400), words)
     ]
     assert_rows(repeated_bytes(spark, sample_dir), expected)
 
 
+def test_a_passage_of_over_50_words_is_reported_even_if_too_short_to_cut(spark, tmp_path):
+    passage, shorter = (" ".join(f"{c}{at}" for at in range(n)) for c, n in (("a", 51), ("b", 50)))
+    texts = [f"ka {passage} lo", f"mi ren {passage}", f"tu {shorter} vas", f"po {shorter} ile"]
+    corpus(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, len(text), 0, 0, sha256(text.encode()).hexdigest(), repeated)
+        for doc_id, (text, repeated) in enumerate(zip(texts, (51, 51, 0, 0)))
+    ]
+    assert_rows(repeated_bytes(spark, str(tmp_path)), expected)
+
+
+def test_passages_are_located_whatever_their_blanks_ids_and_frequency(spark, without_broadcasts):
+    prose = Prose(4)
+    a, b, c, common = (prose.words(size) for size in (12, 30, 11, 40))
+    docs = [
+        (1, None), (2, " \n"), (3, " ".join(a)), (3, "\t\r\n".join(["é", *a, "ü"])),
+        (None, " ".join(b)), (None, " ".join(b)), (4, " ".join(c)), (5, " ".join(c)),
+        (6, "z " * 12), (7, "y " * 13),
+        *((8, " ".join(prose.words(at % 7) + common + [str(at)])) for at in range(200)),
+        *((9, " ".join(prose.random.choices("ab", k=size))) for size in range(0, 120, 3)),
+    ]
+    table, runs = corpus(spark, docs), by_counting_passages(docs, 12)
+    located = table.select("doc_id", text_key()).join(repeated_passages(table, 12), "text_key")
+    assert_rows(located.drop("text_key"), [row for row in runs if row[1]])
+    expected = [
+        (doc_id, size, sum(ends) - sum(starts), *cut)
+        for (doc_id, size, *cut), (_, starts, ends) in zip(by_counting_windows(docs, 400), runs)
+    ]
+    assert_rows(remove_repeats(table, passage_words=12), expected)
+
+
 def test_texts_of_two_letters_repeat_in_every_possible_way(spark, without_broadcasts):
     choices = random.Random(1).choices
     docs = [(size, "".join(choices("ab", (3, 1), k=size))) for size in range(0, 600, 7)]
